@@ -139,3 +139,29 @@ SELECT raw.company_id, raw.rows, count(*) AS txns, raw.rows - count(*) AS repeat
        count(*) FILTER (WHERE unmatched) AS open
 FROM d JOIN raw USING (company_id) GROUP BY raw.company_id, raw.rows
 """
+
+LOOKUP_FROM_RESPONSES_SQL = """
+WITH r AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS j FROM lookup_responses),
+o AS (
+  SELECT response_id, request_id, j,
+         CASE WHEN status <> 200 THEN 'http_error'
+              WHEN j IS NULL THEN 'bad_json'
+              WHEN json_type(j) <> 'ARRAY' THEN 'not_list'
+              WHEN json_array_length(j) = 0 THEN 'empty'
+              WHEN json_type(j, '$[0]') <> 'OBJECT' OR json_type(j, '$[0].invoiceNumber') IS NULL THEN 'no_field'
+              WHEN json_type(j, '$[0].invoiceNumber') = 'NULL' THEN 'null_field'
+              WHEN json_type(j, '$[0].invoiceNumber') = 'VARCHAR' THEN 'found'
+              ELSE 'no_field' END AS outcome
+  FROM r)
+SELECT response_id, request_id, outcome,
+       CASE WHEN outcome = 'http_error' THEN NULL WHEN outcome = 'found' THEN j ->> '$[0].invoiceNumber'
+            ELSE '' END AS invoice_number
+FROM o
+"""
+
+RECONCILE_LOOKUP_RESPONSES_SQL = f"""
+WITH a AS ({LOOKUP_FROM_RESPONSES_SQL}), t AS ({INVOICE_LOOKUP_SQL})
+SELECT a.request_id, a.invoice_number AS response_invoice, t.invoice_number AS table_invoice, a.outcome
+FROM a JOIN t ON a.request_id = t.request_id
+WHERE a.outcome <> 'http_error' AND a.invoice_number IS DISTINCT FROM t.invoice_number
+"""

@@ -99,3 +99,27 @@ def score_house_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = _checked(spark, tables_dir)
     write_table(checked.filter(~F.col("valid")), f"{run}/invalid_forms")
     return score_checked(checked, model)
+
+
+# -- reference SQL (DuckDB dialect) over the stored tables, registered as views -----
+
+VALIDATE_HOUSE_FORMS_SQL = """
+WITH f AS (SELECT DISTINCT form_id, coalesce(Size, 500) AS Size, coalesce(Bedrooms, 1) AS Bedrooms,
+                  coalesce(Age, 0) AS Age FROM house_forms),
+v AS (SELECT *, list_filter([
+        CASE WHEN NOT (Size BETWEEN 500 AND 3500 AND (Size - 500) % 50 = 0) THEN 'Size' END,
+        CASE WHEN Bedrooms NOT BETWEEN 1 AND 5 THEN 'Bedrooms' END,
+        CASE WHEN Age NOT BETWEEN 0 AND 30 THEN 'Age' END], lambda x: x IS NOT NULL) AS violations
+      FROM f)
+SELECT form_id, Size, Bedrooms, Age, len(violations) = 0 AS valid, violations FROM v
+"""
+
+PREDICT_HOUSE_PRICES_SQL = f"""
+SELECT form_id, 50000.0 + 150.0 * Size + 10000.0 * Bedrooms - 1000.0 * Age AS prediction_label
+FROM ({VALIDATE_HOUSE_FORMS_SQL}) WHERE valid
+"""
+
+FORMAT_PRICE_LABELS_SQL = f"""
+SELECT form_id, prediction_label, '$' || format('{{:,.2f}}', prediction_label) AS price_text
+FROM ({PREDICT_HOUSE_PRICES_SQL})
+"""

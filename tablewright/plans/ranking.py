@@ -226,3 +226,21 @@ def export_refreshed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("source", "export_name", parsed.alias("j")).select(
         "source", "export_name", "j.position", "j.record"
     )
+
+
+# -- reference SQL (DuckDB dialect) over the stored tables, registered as views -----
+
+LOAD_SNAPSHOTS_SQL = "SELECT DISTINCT * FROM snapshots"
+
+ROUTE_BY_STATUS_SQL = """
+SELECT DISTINCT page_id, page_type, status, status = 200 AND html IS NOT NULL AS accepted FROM snapshots
+"""
+
+LATE_SNAPSHOT_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT page_id, source, page_type, snapshot_ts, ingested_ts FROM snapshots)
+SELECT a.page_id, a.source, a.page_type, a.snapshot_ts, a.ingested_ts,
+       CAST(floor(date_diff('microsecond', a.snapshot_ts, a.ingested_ts) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM p a
+WHERE EXISTS (SELECT 1 FROM p b WHERE b.source = a.source AND b.page_type = a.page_type
+              AND b.snapshot_ts > a.snapshot_ts AND b.ingested_ts < a.ingested_ts)
+"""

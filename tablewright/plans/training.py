@@ -192,3 +192,90 @@ def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "houses"), "house_id", ("Size", "Bedrooms", "Age", "Price"), "houses"
     )
     return students.unionByName(houses)
+
+
+# -- reference SQL (DuckDB dialect) over the stored tables, registered as views -----
+
+LABEL_STUDENTS_SQL = """
+SELECT student_id, Attendance, Assignment_Scores, Midterm_Scores,
+       CAST(CASE WHEN Attendance IS NULL OR Assignment_Scores IS NULL OR Midterm_Scores IS NULL THEN NULL
+                 WHEN Attendance >= 70 AND Assignment_Scores >= 50 AND Midterm_Scores >= 50 THEN 1
+                 ELSE 0 END AS INTEGER) AS Pass_Fail
+FROM (SELECT DISTINCT * FROM students)
+"""
+
+GENERATE_STUDENTS_SQL = """
+WITH ids AS (SELECT DISTINCT student_id FROM students),
+g AS (
+  SELECT student_id,
+         50 + ('0x' || substr(md5('42:Attendance:' || student_id), 1, 8))::BIGINT % 50 AS Attendance,
+         0 + ('0x' || substr(md5('42:Assignment_Scores:' || student_id), 1, 8))::BIGINT % 100 AS Assignment_Scores,
+         0 + ('0x' || substr(md5('42:Midterm_Scores:' || student_id), 1, 8))::BIGINT % 100 AS Midterm_Scores
+  FROM ids)
+SELECT *, CAST(CASE WHEN Attendance >= 70 AND Assignment_Scores >= 50 AND Midterm_Scores >= 50
+                    THEN 1 ELSE 0 END AS INTEGER) AS Pass_Fail
+FROM g
+"""
+
+DESCRIBE_STUDENTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS "count", avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std,
+       min({c})::DOUBLE AS "min", quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50,
+       quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c})::DOUBLE AS "max"
+FROM ({LABEL_STUDENTS_SQL})"""
+    for c in ("Attendance", "Assignment_Scores", "Midterm_Scores", "Pass_Fail")
+)
+
+PASS_FAIL_COUNTS_SQL = f"""
+SELECT Pass_Fail, count(*) AS n FROM ({LABEL_STUDENTS_SQL})
+WHERE Pass_Fail IS NOT NULL GROUP BY Pass_Fail ORDER BY n DESC, Pass_Fail
+"""
+
+FIRST_STUDENTS_SQL = f"""
+SELECT * FROM ({LABEL_STUDENTS_SQL})
+ORDER BY student_id, Attendance NULLS FIRST, Assignment_Scores NULLS FIRST, Midterm_Scores NULLS FIRST
+LIMIT 5
+"""
+
+SPLIT_SHAPE_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM ({LABEL_STUDENTS_SQL})
+           WHERE Attendance IS NOT NULL AND Assignment_Scores IS NOT NULL AND Midterm_Scores IS NOT NULL)
+SELECT 'train' AS split, n - CAST(ceil(0.2 * n) AS BIGINT) AS n_rows, 3 AS n_features FROM n
+UNION ALL
+SELECT 'test', CAST(ceil(0.2 * n) AS BIGINT), 3 FROM n
+"""
+
+VALIDATE_STUDENT_FORMS_SQL = """
+WITH f AS (SELECT DISTINCT form_id, coalesce(Attendance, 50) AS Attendance,
+                  coalesce(Assignment_Scores, 50) AS Assignment_Scores,
+                  coalesce(Midterm_Scores, 50) AS Midterm_Scores FROM student_forms),
+v AS (SELECT *, list_filter([
+        CASE WHEN Attendance NOT BETWEEN 0 AND 100 THEN 'Attendance' END,
+        CASE WHEN Assignment_Scores NOT BETWEEN 0 AND 100 THEN 'Assignment_Scores' END,
+        CASE WHEN Midterm_Scores NOT BETWEEN 0 AND 100 THEN 'Midterm_Scores' END], lambda x: x IS NOT NULL) AS violations
+      FROM f)
+SELECT form_id, Attendance, Assignment_Scores, Midterm_Scores, len(violations) = 0 AS valid, violations FROM v
+"""
+
+RECORD_CONFLICTS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM students), h AS (SELECT DISTINCT * FROM houses),
+sd AS (
+  SELECT student_id AS id, count(*) AS n_versions,
+         count(DISTINCT Attendance) + max(CASE WHEN Attendance IS NULL THEN 1 ELSE 0 END) > 1 AS a,
+         count(DISTINCT Assignment_Scores) + max(CASE WHEN Assignment_Scores IS NULL THEN 1 ELSE 0 END) > 1 AS b,
+         count(DISTINCT Midterm_Scores) + max(CASE WHEN Midterm_Scores IS NULL THEN 1 ELSE 0 END) > 1 AS c
+  FROM s GROUP BY student_id HAVING count(*) >= 2),
+hd AS (
+  SELECT house_id AS id, count(*) AS n_versions,
+         count(DISTINCT Size) + max(CASE WHEN Size IS NULL THEN 1 ELSE 0 END) > 1 AS a,
+         count(DISTINCT Bedrooms) + max(CASE WHEN Bedrooms IS NULL THEN 1 ELSE 0 END) > 1 AS b,
+         count(DISTINCT Age) + max(CASE WHEN Age IS NULL THEN 1 ELSE 0 END) > 1 AS c,
+         count(DISTINCT Price) + max(CASE WHEN Price IS NULL THEN 1 ELSE 0 END) > 1 AS d
+  FROM h GROUP BY house_id HAVING count(*) >= 2)
+SELECT 'students' AS source_table, id, n_versions,
+       list_filter([CASE WHEN a THEN 'Attendance' END, CASE WHEN b THEN 'Assignment_Scores' END,
+                    CASE WHEN c THEN 'Midterm_Scores' END], lambda x: x IS NOT NULL) AS differing FROM sd
+UNION ALL
+SELECT 'houses', id, n_versions,
+       list_filter([CASE WHEN a THEN 'Size' END, CASE WHEN b THEN 'Bedrooms' END, CASE WHEN c THEN 'Age' END,
+                    CASE WHEN d THEN 'Price' END], lambda x: x IS NOT NULL) FROM hd
+"""

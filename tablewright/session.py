@@ -8,6 +8,7 @@ every executor and a restarted job see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,14 +33,22 @@ def build_session(app_name: str = "tablewright", master: str | None = None, **co
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; fails when none is configured."""
+    """The session's checkpoint directory.
+
+    On a cluster it must be configured (a shared folder every executor can reach).
+    Only a local-mode session without one gets a fresh folder of its own, which is
+    then set as the session's checkpoint directory.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "no checkpoint directory is configured: set spark.checkpoint.dir to a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint directory is configured: set spark.checkpoint.dir to a shared folder"
+            )
+        found = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 
