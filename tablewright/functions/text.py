@@ -25,13 +25,16 @@ def strip_text(col: Column | str) -> Column:
 
 
 def month_name(ts: Column | str) -> Column:
-    """Full English month name of a timestamp, without the year."""
-    return F.date_format(ts, "MMMM")
+    """Full English month name of a timestamp, without the year.
+
+    Taken from the month field, so a zone-less timestamp never passes through the
+    session time zone."""
+    return F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(ts))
 
 
 def year_month(ts: Column | str) -> Column:
-    """'YYYY-MM' of a timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    """'YYYY-MM' of a timestamp, from its year and month fields."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
 
 
 def parse_units(col: Column | str) -> Column:

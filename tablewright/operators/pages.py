@@ -94,18 +94,24 @@ def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def parse_pages(snapshots: DataFrame) -> DataFrame:
-    """One row per distinct page_id with the page's rows and layout flags.
+def parse_pages(snapshots: DataFrame, page_type: str | None = None, collapse: bool = True) -> DataFrame:
+    """One row per capture with the page's rows and layout flags.
 
     Only status-200 bodies are parsed; other captures keep their identity and status
-    so that they can be reported.
+    so that they can be reported.  ``page_type`` restricts the pass to one kind of
+    page (the filter runs before the Python pass).  With ``collapse`` replayed copies
+    are reduced to one row per page_id; consumers that take a maximum over pages are
+    unaffected by copies and skip that shuffle.
     """
+    if page_type is not None:
+        snapshots = snapshots.filter(F.col("page_type") == page_type)
     projected = snapshots.select(
         "page_id", "source", "page_type", "snapshot_ts", "ingested_ts", "status",
         F.col("html").isNotNull().alias("has_html"),
         F.when(F.col("status") == 200, F.col("html")).alias("html"),
     )
-    return distinct_pages(projected.mapInPandas(_scan_batches, PARSED_SCHEMA))
+    parsed = projected.mapInPandas(_scan_batches, PARSED_SCHEMA)
+    return distinct_pages(parsed) if collapse else parsed
 
 
 # -- layout predicates over parsed pages (all Column expressions) -----------

@@ -21,8 +21,13 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "snapshots")
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.parse_pages(_snapshots(spark, tables_dir))
+def _parsed(spark: SparkSession, tables_dir: str, page_type: str | None = None, collapse: bool = True) -> DataFrame:
+    return P.parse_pages(_snapshots(spark, tables_dir), page_type, collapse)
+
+
+def _rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed ranking pages for jobs that take a maximum over pages (copies are harmless)."""
+    return _parsed(spark, tables_dir, "top20", collapse=False)
 
 
 def load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,33 +47,33 @@ def reject_malformed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_container_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.extract_container_rows(_parsed(spark, tables_dir))
+    return P.extract_container_rows(_parsed(spark, tables_dir, "top20"))
 
 
 def extract_top20_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.extract_top20_rows(_parsed(spark, tables_dir))
+    return P.extract_top20_rows(_parsed(spark, tables_dir, "top20"))
 
 
 def current_month_block(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.current_month_block(_parsed(spark, tables_dir))
+    return P.current_month_block(_parsed(spark, tables_dir, "top20"))
 
 
 def extract_today_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.extract_today_rows(_parsed(spark, tables_dir))
+    return P.extract_today_rows(_parsed(spark, tables_dir, "today"))
 
 
 def today_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.today_headers(_parsed(spark, tables_dir))
+    return P.today_headers(_parsed(spark, tables_dir, "today"))
 
 
 def today_header_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.today_header_versions(_parsed(spark, tables_dir))
+    return P.today_header_versions(_parsed(spark, tables_dir, "today"))
 
 
 def top20_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Top20 table with its latest valid page's rows."""
     path = f"{new_run_dir(spark, 'top20_state')}/top20"
-    replace_partitions(P.top20_sheet_state(_parsed(spark, tables_dir)), path, ["source"])
+    replace_partitions(P.top20_sheet_state(_rankings(spark, tables_dir)), path, ["source"])
     return spark.read.parquet(path).select(
         "source", "page_id", "snapshot_ts", "row_pos", "Rank", "Model", "Sales"
     )
@@ -77,19 +82,19 @@ def top20_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def today_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Today table unless its latest daily pages failed."""
     path = f"{new_run_dir(spark, 'today_state')}/today"
-    replace_partitions(P.today_sheet_state(_parsed(spark, tables_dir)), path, ["source"])
+    replace_partitions(P.today_sheet_state(_parsed(spark, tables_dir, "today", collapse=False)), path, ["source"])
     return spark.read.parquet(path).select("source", "page_id", "row_pos", "col_pos", "header", "value")
 
 
 def build_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-keyed history from all captures (no stored state)."""
-    return H.build_history(_parsed(spark, tables_dir), "month")
+    return H.build_history(_rankings(spark, tables_dir), "month")
 
 
 def history_backfill_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full history keyed by year and month, written partitioned by source and year_month."""
     path = f"{new_run_dir(spark, 'history_year_month')}/history"
-    hist = H.build_history(_parsed(spark, tables_dir), "year_month")
+    hist = H.build_history(_rankings(spark, tables_dir), "year_month")
     replace_partitions(hist, path, ["source", "year_month"])
     return spark.read.parquet(path).select(
         "source", "year_month", "slot", "Model", "Sales", "snapshot_ts", "page_id"
@@ -105,7 +110,7 @@ def history_short_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.model_month_series(H.build_history(_parsed(spark, tables_dir), "year_month"))
+    return H.model_month_series(H.build_history(_rankings(spark, tables_dir), "year_month"))
 
 
 def rank_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def rank_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.history_change_log(_parsed(spark, tables_dir))
+    return H.history_change_log(_parsed(spark, tables_dir, "top20"))
 
 
 def late_snapshot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +147,7 @@ def snapshot_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct Model strings per source (HyperLogLog++, 2% relative error)."""
-    parsed = _parsed(spark, tables_dir).filter(P.top20_valid())
+    parsed = _rankings(spark, tables_dir).filter(P.top20_valid())
     models = parsed.select("source", F.inline(P._bind_top20(F.col("container_rows")))).filter(
         F.col("Model").isNotNull()
     )
