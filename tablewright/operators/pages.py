@@ -110,10 +110,23 @@ def parse_pages(snapshots: DataFrame, page_type: str | None = None, collapse: bo
         F.col("html").isNotNull().alias("has_html"),
         F.when(F.col("status") == 200, F.col("html")).alias("html"),
     )
-    parsed = projected.mapInPandas(_scan_batches, PARSED_SCHEMA)
+    parsed = spread_for_python(projected, "page_id").mapInPandas(_scan_batches, PARSED_SCHEMA)
     return distinct_pages(parsed) if collapse else parsed
 
 
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """Give a Python pass at least one partition per core.
+
+    A large input already scans as many splits and is left alone, so raw bodies are
+    not shuffled.  A small one (a single Parquet row group scans as one partition) is
+    hash-partitioned by ``key`` so the pass does not run in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 # -- layout predicates over parsed pages (all Column expressions) -----------
 
 def _accepted() -> Column:
