@@ -180,3 +180,14 @@ def late_snapshot_audit(pages: DataFrame) -> DataFrame:
     return late.select(
         "page_id", "source", "page_type", "snapshot_ts", "ingested_ts", lag.cast("bigint").alias("lag_seconds")
     )
+
+
+def model_month_units_total(series: DataFrame) -> DataFrame:
+    """Registrations per model and calendar month over all sources: year_month, Model,
+    units (sum of the known counts, null when none is known), sources (sources listing
+    the model that month) and best_slot (its highest ranking)."""
+    return series.groupBy("year_month", "Model").agg(
+        F.sum("units").alias("units"),
+        F.countDistinct("source").alias("sources"),
+        F.min("slot").alias("best_slot"),
+    )

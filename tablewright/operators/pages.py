@@ -121,10 +121,12 @@ def spread_for_python(df: DataFrame, key: str) -> DataFrame:
     not shuffled.  A small one (a single Parquet row group scans as one partition) is
     hash-partitioned by ``key`` so the pass does not run in a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    return df.repartition(cores, key) if partitions < cores else df
 
 
 # -- layout predicates over parsed pages (all Column expressions) -----------

@@ -113,6 +113,11 @@ def model_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.model_month_series(H.build_history(_rankings(spark, tables_dir), "year_month"))
 
 
+def model_month_units_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations per model and calendar month summed over every source."""
+    return H.model_month_units_total(model_month_series(spark, tables_dir))
+
+
 def rank_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.rank_movements(model_month_series(spark, tables_dir))
 
@@ -223,6 +228,12 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, tables_dir)["history"]
 
 
+def refresh_publish_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the refresh and return its publish status: source, export_name, target,
+    status, attempts, error."""
+    return refresh(spark, tables_dir)["publish"]
+
+
 def export_refreshed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh and return the exported records: source, export_name, position, record."""
     out = refresh(spark, tables_dir)

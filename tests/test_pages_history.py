@@ -120,3 +120,14 @@ def test_month_report_layout(captures):
     assert report.columns[-1] == "December_Sales" and len(report.columns) == 26
     row = report.filter(F.col("slot") == 1).first()
     assert row.March_Model == "B 1" and row.May_Model == "Y24 1" and row.January_Model is None
+
+
+def test_units_total_sums_over_sources(spark):
+    # made-up series rows for the test
+    series = spark.createDataFrame(
+        [("a", "2024-01", 1, "X", 10), ("b", "2024-01", 3, "X", None), ("b", "2024-01", 2, "X", 5),
+         ("a", "2024-01", 2, "Y", None)],
+        "source string, year_month string, slot int, Model string, units bigint",
+    )
+    got = {r.Model: (r.units, r.sources, r.best_slot) for r in H.model_month_units_total(series).collect()}
+    assert got == {"X": (15, 2, 1), "Y": (None, 1, 2)}
