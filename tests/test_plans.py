@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tablewright.operators.pages import spread_for_python
 from tablewright.plans import lookup, ranking, training, workbooks
 
 
@@ -29,16 +30,27 @@ def test_relational_jobs_stay_in_the_jvm(spark, small, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_html_is_parsed_before_any_shuffle(spark, small):
+def test_html_is_parsed_before_the_aggregation_shuffle(spark, small):
     text = plan(ranking.build_history(spark, small))
-    # the executed plan prints the root first: the parse sits below every exchange,
-    # and the raw body column appears only between the parse and the scan
+    # the executed plan prints the root first: only the small-input spread by page_id
+    # may sit between the parse and the scan, and the raw body never reaches the
+    # aggregation exchange above the parse
     parse_at = text.index("MapInPandas")
-    assert parse_at > text.rindex("Exchange")
-    assert re.search(r"\bhtml#", text[:parse_at]) is None
+    above, below = text[:parse_at], text[parse_at:]
+    assert above.count("Exchange") == 1
+    assert re.search(r"\bhtml#", above) is None
+    assert below.count("Exchange") == below.count("Exchange hashpartitioning(page_id")
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread_for_python(many, "id") is many
+    few = spark.range(1000).coalesce(1)
+    assert spread_for_python(few, "id").rdd.getNumPartitions() == cores
 
 
 def test_history_shuffles_once_and_parses_ranking_pages_only(spark, small):
     text = plan(ranking.build_history(spark, small))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning(source") == 1
     assert "PushedFilters: [IsNotNull(page_type), EqualTo(page_type,top20)]" in text
