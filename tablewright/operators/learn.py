@@ -193,7 +193,8 @@ def regression_errors(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline to a new path (an existing one is an error)."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

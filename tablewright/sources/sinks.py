@@ -24,12 +24,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Commit ``df`` as a Parquet table and return it read back.
+    """Commit ``df`` as a new Parquet table (the path must not exist) and return it
+    read back.
 
     Reading the committed files back cuts the lineage, so later steps of a job reuse
     the result instead of recomputing it, and a restarted job can start from it.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -47,14 +48,22 @@ def export_json(records: DataFrame, root: str, by: Sequence[str] = ("workbook",
     line = F.concat(
         F.lit('{"position":'), F.col("position").cast("string"), F.lit(',"record":'), F.col("record"), F.lit("}")
     )
-    records.select(*by, line.alias("value")).write.mode("overwrite").partitionBy(*by).text(root)
+    records.select(*by, line.alias("value")).write.mode("errorifexists").partitionBy(*by).text(root)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
 def _write_with_retries(write, attempts: int) -> tuple[bool, int, str | None]:
+    """Run ``write(mode)`` up to ``attempts`` times.  The first try refuses an
+    existing target; later tries may replace what an earlier try of this call left."""
     error = None
     for attempt in range(1, attempts + 1):
         try:
-            write()
+            write("errorifexists" if attempt == 1 else "overwrite")
             return True, attempt, None
         except Exception as exc:  # any failure of the write is retried
             error = f"{type(exc).__name__}: {exc}"[:500]
@@ -77,16 +86,25 @@ def publish(
     status ('ok', 'failed' or 'skipped'), attempts and error.
     """
     def copy(src: str, dst: str):
-        def run():
-            spark.read.text(src).write.mode("overwrite").partitionBy(*by).text(dst)
+        def run(mode: str):
+            spark.read.text(src).write.mode(mode).partitionBy(*by).text(dst)
         return run
 
-    ok_primary, n_primary, err_primary = _write_with_retries(copy(exports_root, primary), attempts)
+    def refuse(target: str) -> tuple[bool, int, str]:
+        return False, 0, f"target {target} already exists; it is left untouched"
+
+    if path_exists(spark, primary):
+        ok_primary, n_primary, err_primary = refuse(primary)
+    else:
+        ok_primary, n_primary, err_primary = _write_with_retries(copy(exports_root, primary), attempts)
     results = [("primary", "ok" if ok_primary else "failed", n_primary, err_primary)]
     if mirror is not None:
         if ok_primary:
             # The mirror is filled from the committed primary copy.
-            ok_mirror, n_mirror, err_mirror = _write_with_retries(copy(primary, mirror), attempts)
+            if path_exists(spark, mirror):
+                ok_mirror, n_mirror, err_mirror = refuse(mirror)
+            else:
+                ok_mirror, n_mirror, err_mirror = _write_with_retries(copy(primary, mirror), attempts)
             results.append(("mirror", "ok" if ok_mirror else "failed", n_mirror, err_mirror))
         else:
             results.append(("mirror", "skipped", 0, None))

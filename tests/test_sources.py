@@ -54,3 +54,15 @@ def test_failed_primary_skips_the_mirror(spark, scratch):
     got = {r.target: (r.status, r.attempts) for r in status.collect()}
     assert got == {"primary": ("failed", 3), "mirror": ("skipped", 0)}
     assert not os.path.exists(f"{scratch}/mirror")
+
+
+def test_publish_leaves_an_existing_target_untouched(spark, scratch):
+    # made-up export and a pre-existing primary folder
+    records = spark.createDataFrame([("w1", "top20.json", 0, "{}")], "workbook string, export_name string, position int, record string")
+    export_json(records, f"{scratch}/export")
+    os.makedirs(f"{scratch}/primary")
+    with open(f"{scratch}/primary/keep.txt", "w") as fh:
+        fh.write("kept")
+    status = publish(spark, f"{scratch}/export", ("workbook", "export_name"), f"{scratch}/primary", f"{scratch}/mirror")
+    assert {r.target: r.status for r in status.collect()} == {"primary": "failed", "mirror": "skipped"}
+    assert open(f"{scratch}/primary/keep.txt").read() == "kept"
