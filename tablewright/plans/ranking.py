@@ -119,7 +119,10 @@ def model_month_units_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.rank_movements(model_month_series(spark, tables_dir))
+    """Movements against the previous month.  The series is committed first: the
+    self-join would otherwise plan (and run) the HTML pass once per side."""
+    series = write_table(model_month_series(spark, tables_dir), f"{new_run_dir(spark, 'rank_movements')}/series")
+    return H.rank_movements(series)
 
 
 def history_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,3 +144,18 @@ def test_quality_report_laws(spark, tables, pages):
         assert r.rows == pages[1][key] and r.captures == captures[key]
         assert r.accepted + r.rejected == r.captures and r.failed_status + r.bad_layout == r.rejected
         assert r.failed_status == sum(1 for p in pages[0].values() if (p["source"], p["page_type"]) == key and not p["ok"])
+
+
+def test_upsert_overwrites_only_months_with_a_new_block(spark, tables, pages):
+    from tablewright.operators import history as H
+    from tablewright.operators import workbooks as W
+    from tablewright.plans import workbooks
+    from tablewright.sources.tables import read_table
+
+    got = workbooks.upsert_month_history(spark, tables)
+    stored = W.current_workbook_history(read_table(spark, tables, "workbook_cells"))
+    new = ranking.build_history(spark, tables)
+    assert rows_of(got) == rows_of(H.upsert_month_history(stored, new))
+    new_keys = {(s, m) for (s, m, *_rest) in history(pages[0], month_of)}
+    for r in got.collect():
+        assert (r.page_id is not None) == ((r.source, r.month) in new_keys)
