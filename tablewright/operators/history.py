@@ -137,7 +137,7 @@ def history_change_log(parsed: DataFrame) -> DataFrame:
         keys=["source", "month"],
         order=["ingested_ts", "page_id"],
         value=F.struct("snapshot_ts", "page_id", "block"),
-        bucket=F.date_trunc("hour", "ingested_ts"),
+        bucket=F.date_trunc("minute", "ingested_ts"),
         out="prev",
     )
     wins = scanned.filter(
@@ -169,7 +169,7 @@ def late_snapshot_audit(pages: DataFrame) -> DataFrame:
     arrivals = pages.groupBy(*keys, "ingested_ts").agg(F.max("snapshot_ts").alias("newest"))
     scanned = prior_max(
         arrivals, keys=keys, order=["ingested_ts"], value=F.col("newest"),
-        bucket=F.date_trunc("hour", "ingested_ts"), out="newest_before",
+        bucket=F.date_trunc("minute", "ingested_ts"), out="newest_before",
     ).select(*keys, "ingested_ts", "newest_before")
     late = pages.join(scanned, [*keys, "ingested_ts"]).filter(
         F.col("newest_before") > F.col("snapshot_ts")

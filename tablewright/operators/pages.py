@@ -110,23 +110,25 @@ def parse_pages(snapshots: DataFrame, page_type: str | None = None, collapse: bo
         F.col("html").isNotNull().alias("has_html"),
         F.when(F.col("status") == 200, F.col("html")).alias("html"),
     )
-    parsed = spread_for_python(projected, "page_id").mapInPandas(_scan_batches, PARSED_SCHEMA)
+    parsed = spread_for_python(projected).mapInPandas(_scan_batches, PARSED_SCHEMA)
     return distinct_pages(parsed) if collapse else parsed
 
 
-def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+def spread_for_python(df: DataFrame) -> DataFrame:
     """Give a Python pass at least one partition per core.
 
     A large input already scans as many splits and is left alone, so raw bodies are
     not shuffled.  A small one (a single Parquet row group scans as one partition) is
-    hash-partitioned by ``key`` so the pass does not run in a single task.
+    spread round-robin, so not even a large group of replayed copies of one page can
+    land in a single task; Spark sorts before a round-robin repartition, so a retried
+    task sees the same rows.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access keep the scan's own splits
         return df
-    return df.repartition(cores, key) if partitions < cores else df
+    return df.repartition(cores) if partitions < cores else df
 
 
 # -- layout predicates over parsed pages (all Column expressions) -----------

@@ -4,7 +4,7 @@
 come strictly earlier in a unique order.  A single window partitioned by the key
 would put a hot key (one source holding a large share of the captures) into one
 task.  Instead the order is cut into buckets that grow with the order (for example
-the hour of arrival): a window runs inside each (key, bucket), one row per bucket
+the minute of arrival): a window runs inside each (key, bucket), one row per bucket
 summarises it, a small window over those summaries carries the maximum across
 buckets, and a join adds the carry back.  This is the two-level parallel prefix
 scan; every shuffle is keyed by (key, bucket) except the one over bucket summaries.

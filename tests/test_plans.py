@@ -39,15 +39,15 @@ def test_html_is_parsed_before_the_aggregation_shuffle(spark, small):
     above, below = text[:parse_at], text[parse_at:]
     assert above.count("Exchange") == 1
     assert re.search(r"\bhtml#", above) is None
-    assert below.count("Exchange") == below.count("Exchange hashpartitioning(page_id")
+    assert below.count("Exchange") == below.count("Exchange RoundRobinPartitioning")
 
 
 def test_spread_leaves_split_inputs_alone(spark):
     cores = spark.sparkContext.defaultParallelism
     many = spark.range(1000).repartition(cores * 2)
-    assert spread_for_python(many, "id") is many
+    assert spread_for_python(many) is many
     few = spark.range(1000).coalesce(1)
-    assert spread_for_python(few, "id").rdd.getNumPartitions() == cores
+    assert spread_for_python(few).rdd.getNumPartitions() == cores
 
 
 def test_history_shuffles_once_and_parses_ranking_pages_only(spark, small):
