@@ -186,12 +186,6 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, names: dict[int
     )
 
 
-def regression_errors(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """rmse and mae of ``prediction`` against ``label`` in one pass."""
-    err = F.col(prediction) - F.col(label)
-    return df.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"))
-
-
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a fitted pipeline to a new path (an existing one is an error)."""
     model.write().save(path)

@@ -203,7 +203,7 @@ def extract_container_rows(parsed: DataFrame) -> DataFrame:
     ).select("page_id", F.col("row_pos").cast("int").alias("row_pos"), "cells")
 
 
-def _bind_top20(rows: Column) -> Column:
+def bind_top20(rows: Column) -> Column:
     """Container rows after the first as structs of row_pos and Rank, Model, Sales."""
     return F.transform(
         _body_rows_expr(rows),
@@ -222,7 +222,7 @@ def _body_rows_expr(rows: Column) -> Column:
 def extract_top20_rows(parsed: DataFrame) -> DataFrame:
     """Rank, Model and Sales of every container row after the first, valid pages only."""
     pages = parsed.filter(top20_valid())
-    return pages.select("page_id", F.inline(_bind_top20(F.col("container_rows")))).select(
+    return pages.select("page_id", F.inline(bind_top20(F.col("container_rows")))).select(
         "page_id", "row_pos", *TOP20_COLUMNS
     )
 
@@ -265,7 +265,7 @@ def top20_sheet_state(parsed: DataFrame) -> DataFrame:
     )
     return latest.select(
         "source", F.col("w.page_id").alias("page_id"), F.col("w.snapshot_ts").alias("snapshot_ts"),
-        F.inline(_bind_top20(F.col("w.container_rows"))),
+        F.inline(bind_top20(F.col("w.container_rows"))),
     ).select("source", "page_id", "snapshot_ts", "row_pos", *TOP20_COLUMNS)
 
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import record_json
+from tablewright.functions.text import MONTHS
 from tablewright.operators import history as H
 from tablewright.operators import pages as P
+from tablewright.operators import workbooks as W
 from tablewright.session import new_run_dir
 from tablewright.sources.sinks import export_json, publish, replace_partitions, write_table
 from tablewright.sources.tables import read_table
@@ -156,7 +157,7 @@ def snapshot_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct Model strings per source (HyperLogLog++, 2% relative error)."""
     parsed = _rankings(spark, tables_dir).filter(P.top20_valid())
-    models = parsed.select("source", F.inline(P._bind_top20(F.col("container_rows")))).filter(
+    models = parsed.select("source", F.inline(P.bind_top20(F.col("container_rows")))).filter(
         F.col("Model").isNotNull()
     )
     return models.groupBy("source").agg(
@@ -166,37 +167,55 @@ def approx_distinct_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the whole refresh -------------------------------------------------------------
 
-def _dedupe_names(entries):
-    """Make column names unique the way spreadsheet readers do: v, v.1, v.2 ..."""
-    def rename(x, i):
-        earlier = F.size(F.filter(F.slice(entries, 1, i), lambda y: y["header"] == x["header"]))
-        name = F.when(earlier > 0, F.concat(x["header"], F.lit("."), earlier.cast("string"))).otherwise(x["header"])
-        return F.struct(name.alias("key"), x["value"].alias("value"))
-    return F.transform(entries, rename)
+def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
+    """Each source's refreshed Top20, Today and Data tables laid out as sheet cells
+    (workbook = source), so they export exactly like stored workbooks.
 
-
-def refreshed_exports(top20: DataFrame, today: DataFrame, report: DataFrame) -> DataFrame:
-    """JSON records of each source's Top20, Today and Data tables.
-
-    Columns: source, export_name, position, record.
+    Top20: row 1 Rank, Model, Sales; sheet row = row_pos + 1.  Today: row 1 the
+    headers; sheet row = row_pos + 1.  Data: row 1 each month name above its
+    Model/Sales column pair (columns 2m-1, 2m); row 2 untouched; slot k in row k + 2.
     """
-    top = top20.select(
-        "source", F.lit("top20.json").alias("export_name"),
-        (F.col("row_pos") - 1).alias("position"), record_json("Rank", "Model", "Sales").alias("record"),
-    )
-    cells = today.groupBy("source", "row_pos").agg(
-        F.sort_array(F.collect_list(F.struct("col_pos", "header", "value"))).alias("cells")
-    )
-    day = cells.select(
-        "source", F.lit("today.json").alias("export_name"), (F.col("row_pos") - 1).alias("position"),
-        F.to_json(F.map_from_entries(_dedupe_names(F.col("cells")))).alias("record"),
-    )
-    data_cols = [c for c in report.columns if c not in ("source", "slot")]
-    data = report.select(
-        "source", F.lit("data.json").alias("export_name"), (F.col("slot") - 1).alias("position"),
-        record_json(*data_cols).alias("record"),
+    def cell(workbook, sheet, row, col, value):
+        return F.struct(
+            workbook.alias("workbook"), F.lit(sheet).alias("sheet"), row.cast("int").alias("row"),
+            col.cast("int").alias("col"), value.alias("value"), F.lit("s").alias("kind"),
+        )
+
+    sources = top20.select("source").distinct()
+    top_head = sources.select(F.inline(F.array(*[
+        cell(F.col("source"), "Top20", F.lit(1), F.lit(i + 1), F.lit(name)) for i, name in enumerate(P.TOP20_COLUMNS)
+    ])))
+    top_body = top20.select(F.inline(F.array(*[
+        cell(F.col("source"), "Top20", F.col("row_pos") + 1, F.lit(i + 1), F.col(name))
+        for i, name in enumerate(P.TOP20_COLUMNS)
+    ])))
+    day_head = today.select("source", "col_pos", "header").distinct().select(
+        F.inline(F.array(cell(F.col("source"), "Today", F.lit(1), F.col("col_pos") + 1, F.col("header"))))
     )
-    return top.unionByName(day).unionByName(data)
+    day_body = today.select(F.inline(F.array(
+        cell(F.col("source"), "Today", F.col("row_pos") + 1, F.col("col_pos") + 1, F.col("value"))
+    )))
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.col("month"))
+    data_head = history.select("source", "month").distinct().select(F.inline(F.array(
+        cell(F.col("source"), "Data", F.lit(1), month_no * 2 - 1, F.col("month"))
+    )))
+    data_body = history.select(F.inline(F.array(
+        cell(F.col("source"), "Data", F.col("slot") + 2, month_no * 2 - 1, F.col("Model")),
+        cell(F.col("source"), "Data", F.col("slot") + 2, month_no * 2, F.col("Sales")),
+    )))
+    parts = [top_head, top_body, day_head, day_body, data_head, data_body]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.filter(F.col("value").isNotNull())
+
+
+def refreshed_exports(top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
+    """JSON records of each source's refreshed tables, typed and named as a re-read
+    sheet would be: source, export_name ('top20.json', 'today.json', 'data.json'),
+    position, record."""
+    records = W.export_tables_json(refreshed_sheet_cells(top20, today, history))
+    return records.withColumnRenamed("workbook", "source")
 
 
 def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dict[str, DataFrame]:
@@ -217,7 +236,7 @@ def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dic
     top20 = spark.read.parquet(f"{run}/top20")
     today = spark.read.parquet(f"{run}/today")
     history = spark.read.parquet(f"{run}/history").select(*H.HISTORY_COLUMNS)
-    exports = refreshed_exports(top20, today, H.month_report(history))
+    exports = refreshed_exports(top20, today, history)
     export_json(exports, f"{run}/export", by=("source", "export_name"))
     status = publish(spark, f"{run}/export", ("source", "export_name"), f"{run}/primary", f"{run}/mirror")
     return {

@@ -51,7 +51,7 @@ def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str |
     model = ML.load_model(model_path)
     stream = S.read_stream(spark, tables_dir, "student_forms")
     query = S.score_forms_stream(
-        stream, V.STUDENT_FORM, lambda b: training.score_forms_narrow(b, model), f"{run}/out", f"{run}/checkpoint"
+        stream, V.STUDENT_FORM, lambda b: training.score_forms(b, model), f"{run}/out", f"{run}/checkpoint"
     )
     S.run_until_done(query)
     return S.read_batches(spark, f"{run}/out/answers", ["form_id", "valid", "prediction", "result"])

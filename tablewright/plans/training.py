@@ -155,19 +155,9 @@ def validate_student_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_forms(checked: DataFrame, model) -> DataFrame:
-    """form_id, valid, prediction (null when invalid) and result PASS/FAIL."""
-    scored = ML.predict_with_model(model, checked.filter(F.col("valid"))).select(
-        "form_id", F.col("prediction").cast("int").alias("prediction")
-    )
-    return checked.select("form_id", "valid").join(scored, "form_id", "left").select(
-        "form_id", "valid", "prediction", decode_label("prediction").alias("result")
-    )
-
-
-def score_forms_narrow(checked: DataFrame, model) -> DataFrame:
-    """As :func:`score_forms` without a join: invalid forms get a null prediction.
+    """form_id, valid, prediction (null when invalid) and result PASS/FAIL.
 
-    Scoring is a narrow map, so this form also runs inside a streaming query.
+    Scoring is a narrow map with no join, so it also runs inside a streaming query.
     """
     scored = ML.predict_with_model(model, checked)
     prediction = F.when(F.col("valid"), F.col("prediction").cast("int"))
@@ -183,7 +173,7 @@ def score_student_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ML.load_model(model_path)
     checked = V.validate_forms(read_table(spark, tables_dir, "student_forms"), V.STUDENT_FORM)
     write_table(checked.filter(~F.col("valid")), f"{run}/invalid_forms")
-    return score_forms_narrow(checked, model)
+    return score_forms(checked, model)
 
 
 def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
