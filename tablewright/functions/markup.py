@@ -22,6 +22,7 @@ Rules that differ from a browser and are relied on downstream:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag (HTML void elements).
@@ -31,7 +32,33 @@ VOID_ELEMENTS = frozenset(
 )
 _RAW_TEXT = frozenset(("script", "style"))
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
-CONTAINER_CLASSES = frozenset(("row", "justify-content-center"))
+
+
+@dataclass(frozen=True)
+class Selector:
+    """The first element matching ``parent > tag.class1.class2`` (class tokens in any
+    order, others allowed) is the container; its ``row_tag`` descendants are rows and
+    their ``cell_tag`` descendants are cells."""
+
+    tag: str
+    classes: frozenset[str] = frozenset()
+    parent: str | None = None
+    row_tag: str = "tr"
+    cell_tag: str = "td"
+
+    @classmethod
+    def parse(cls, selector: str, row_tag: str = "tr", cell_tag: str = "td") -> "Selector":
+        """Read 'tag.class...' or 'parent > tag.class...'."""
+        parts = [p.strip() for p in selector.split(">")]
+        if len(parts) > 2 or not all(parts):
+            raise ValueError(f"unsupported selector {selector!r}: use 'tag.class' or 'parent > tag.class'")
+        tag, *classes = parts[-1].split(".")
+        return cls(tag.lower(), frozenset(classes), parts[0].lower() if len(parts) == 2 else None,
+                   row_tag.lower(), cell_tag.lower())
+
+
+# The ranking container of a top20 page: rows are tr, cells td.
+RANKING_CONTAINER = Selector("div", frozenset(("row", "justify-content-center")), "body")
 
 
 class _Cell:
@@ -44,20 +71,22 @@ class _Cell:
 class _Open:
     """An open element on the stack and what it collects."""
 
-    __slots__ = ("tag", "cell", "header", "row", "container", "target")
+    __slots__ = ("tag", "cell", "header", "row", "table_row", "container", "target")
 
     def __init__(self, tag: str) -> None:
         self.tag = tag
-        self.cell: _Cell | None = None      # an open td collects text here
-        self.header: _Cell | None = None    # an open th of the third table
-        self.row: list[_Cell] | None = None  # an open tr collects its td cells
+        self.cell: _Cell | None = None       # an open cell collects text here
+        self.header: _Cell | None = None     # an open th of the third table
+        self.row: list[_Cell] | None = None  # an open container row collects its cells
+        self.table_row: list[_Cell] | None = None  # an open tr of the third table
         self.container = False
-        self.target = False                 # the third table
+        self.target = False                  # the third table
 
 
 class _PageScan(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, selector: Selector) -> None:
         super().__init__(convert_charrefs=True)
+        self.selector = selector
         self.stack: list[_Open] = []
         self.found_container = False
         self.in_container = 0
@@ -101,34 +130,39 @@ class _PageScan(HTMLParser):
         if tag in VOID_ELEMENTS:
             return
         node = _Open(tag)
-        if tag == "div" and not self.found_container and self.stack and self.stack[-1].tag == "body":
+        sel = self.selector
+        if (
+            tag == sel.tag and not self.found_container
+            and (sel.parent is None or (self.stack and self.stack[-1].tag == sel.parent))
+        ):
             classes = set()
             for name, value in attrs:
                 if name == "class" and value:
                     classes.update(value.split())
-            if CONTAINER_CLASSES <= classes:
+            if sel.classes <= classes:
                 node.container = True
                 self.found_container = True
                 self.in_container += 1
-        elif tag == "table":
+        if tag == "table":
             self.n_tables += 1
             if self.n_tables == 3:
                 node.target = True
                 self.in_target += 1
-        elif tag == "tr":
-            if self.in_container or self.in_target:
-                node.row = []
-                if self.in_container:
-                    self.container_rows.append(node.row)
-                if self.in_target:
-                    self.target_rows.append(node.row)
-        elif tag == "td":
+        if tag == sel.row_tag and self.in_container:
+            node.row = []
+            self.container_rows.append(node.row)
+        if tag == "tr" and self.in_target:
+            node.table_row = []
+            self.target_rows.append(node.table_row)
+        if tag == sel.cell_tag or tag == "td":
             cell = _Cell()
             node.cell = cell
             for open_node in self.stack:
-                if open_node.row is not None:
+                if tag == sel.cell_tag and open_node.row is not None:
                     open_node.row.append(cell)
-        elif tag == "th" and self.in_target:
+                if tag == "td" and open_node.table_row is not None:
+                    open_node.table_row.append(cell)
+        if tag == "th" and self.in_target:
             node.header = _Cell()
             self.target_headers.append(node.header)
         self.stack.append(node)
@@ -167,14 +201,14 @@ def each_text(cell: _Cell) -> str:
     return "".join(part.strip() for part in cell.parts)
 
 
-def scan_page(html: str) -> dict:
-    """Rows of the ranking container and of the third table of one document.
+def scan_page(html: str, selector: Selector = RANKING_CONTAINER) -> dict:
+    """Rows of the container and of the third table of one document.
 
     Returns a dict with ``has_container``, ``container_rows`` (list of lists of
     ``outer`` texts), ``n_tables``, ``third_headers`` and ``third_rows`` (``each``
     texts; both None when the document has fewer than three tables).
     """
-    scan = _PageScan()
+    scan = _PageScan(selector)
     scan.feed(html)
     scan.close()
     third = scan.n_tables >= 3

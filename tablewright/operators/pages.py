@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.markup import scan_page
+from tablewright.functions.markup import Selector, scan_page
 
 PARSED_SCHEMA = (
     "page_id bigint, source string, page_type string, snapshot_ts timestamp_ntz, "
@@ -131,6 +131,56 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partitions < cores else df
 
 
+# -- any stored documents ----------------------------------------------------------
+
+DOCUMENT_SCHEMA = (
+    "page_id bigint, has_container boolean, container_rows array<array<string>>, "
+    "n_tables int, third_headers array<string>, third_rows array<array<string>>"
+)
+
+
+def scan_documents(pages: DataFrame, selector: Selector) -> DataFrame:
+    """One HTML pass over any (page_id, html) table with a given container selector."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = [scan_page(h, selector) if h is not None else None for h in pdf["html"]]
+            yield pd.DataFrame({
+                "page_id": pdf["page_id"],
+                "has_container": pd.Series([f and f["has_container"] for f in found], dtype=object),
+                "container_rows": pd.Series([f and f["container_rows"] for f in found], dtype=object),
+                "n_tables": pd.Series([f and f["n_tables"] for f in found], dtype="Int32"),
+                "third_headers": pd.Series([f and f["third_headers"] for f in found], dtype=object),
+                "third_rows": pd.Series([f and f["third_rows"] for f in found], dtype=object),
+            })
+    return spread_for_python(pages.select("page_id", "html")).mapInPandas(scan, DOCUMENT_SCHEMA)
+
+
+def extract_rows(
+    pages: DataFrame,
+    selector: str = "body > div.row.justify-content-center",
+    row_tag: str = "tr",
+    cell_tag: str = "td",
+) -> DataFrame:
+    """Every ``row_tag`` below the first element matching ``selector``, in document
+    order: page_id, row_pos (0-based, the first row included), cells (texts of the
+    row's ``cell_tag`` descendants, joined then stripped).  Pages without a match give
+    no rows."""
+    scanned = scan_documents(pages, Selector.parse(selector, row_tag, cell_tag))
+    return scanned.filter(F.col("has_container")).select(
+        "page_id", F.posexplode("container_rows").alias("row_pos", "cells")
+    ).select("page_id", F.col("row_pos").cast("int").alias("row_pos"), "cells")
+
+
+def extract_table(pages: DataFrame) -> DataFrame:
+    """Rows of the third table of each document (nested tables count): page_id,
+    row_pos (0-based tr index), cells (every text node stripped, then joined).
+    Documents with fewer than three tables give nothing."""
+    scanned = scan_documents(pages, Selector("table"))
+    return scanned.filter(F.col("n_tables") >= 3).select(
+        "page_id", F.posexplode("third_rows").alias("row_pos", "cells")
+    ).select("page_id", F.col("row_pos").cast("int").alias("row_pos"), "cells")
+
+
 # -- layout predicates over parsed pages (all Column expressions) -----------
 
 def _accepted() -> Column:

@@ -47,6 +47,12 @@ def reject_malformed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(P.reject_malformed_pages(_parsed(spark, tables_dir)), f"{run}/rejected_pages")
 
 
+def extract_nav_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Navigation entries of every stored web page: each li below the first nav
+    directly under body, with the texts of its links (page_id, row_pos, cells)."""
+    return P.extract_rows(read_table(spark, tables_dir, "pages"), "body > nav", "li", "a")
+
+
 def extract_container_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_container_rows(_parsed(spark, tables_dir, "top20"))
 

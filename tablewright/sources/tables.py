@@ -43,6 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("Assignment_Scores", _L), ("Midterm_Scores", _L),
     ),
     "houses": _schema(("house_id", _L), ("Size", _L), ("Bedrooms", _L), ("Age", _L), ("Price", _D)),
+    "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
     "house_forms": _schema(
         ("form_id", _L), ("submitted_ts", _TS), ("Size", _L), ("Bedrooms", _L), ("Age", _L),
     ),

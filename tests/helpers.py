@@ -10,7 +10,7 @@ import duckdb
 
 from tablewright.sources.tables import SCHEMAS
 
-TABLES = list(SCHEMAS)
+TABLES = [t for t in SCHEMAS if t != "pages"] + ["pages"]
 
 
 def ts(day: int, month: int = 1, year: int = 2024, hour: int = 12) -> dt.datetime:

@@ -131,3 +131,21 @@ def test_units_total_sums_over_sources(spark):
     )
     got = {r.Model: (r.units, r.sources, r.best_slot) for r in H.model_month_units_total(series).collect()}
     assert got == {"X": (15, 2, 1), "Y": (None, 1, 2)}
+
+
+def test_general_extraction_on_stored_web_pages(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    rows = P.extract_rows(pages, "body > nav", "li", "a")
+    assert rows.count() == 1413
+    assert P.extract_table(pages).count() == 0
+
+
+def test_selector_forms():
+    from tablewright.functions.markup import Selector, scan_page
+
+    page = "<body><nav><ul><li><a>A</a> <a>B</a></li><li>x</li></ul></nav><div><nav><li>no</li></nav></div></body>"
+    assert scan_page(page, Selector.parse("body > nav", "li", "a"))["container_rows"] == [["A", "B"], []]
+    # a row is not its own descendant, so an li row has no li cells
+    assert scan_page(page, Selector.parse("div > nav", "li", "li"))["container_rows"] == [[]]
+    with pytest.raises(ValueError):
+        Selector.parse("a > b > c")
