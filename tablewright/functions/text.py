@@ -38,9 +38,10 @@ def year_month(ts: Column | str) -> Column:
 
 
 def parse_units(col: Column | str) -> Column:
-    """Registration count text as a whole number: commas and any Unicode space are
-    separators; anything else left over, or an out-of-range value, gives null."""
-    digits = F.regexp_replace(col, r"(?U)[\s,]", "")
+    """Registration count text as a whole number: commas and Unicode space characters
+    (space, no-break, narrow and other space separators) are separators; anything else
+    left over, or an out-of-range value, gives null."""
+    digits = F.regexp_replace(col, r"[\p{Zs},]", "")
     return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
 
 

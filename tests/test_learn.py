@@ -112,3 +112,13 @@ def test_model_roundtrip_and_training_quality(spark, data_dir):
     result = training.train_evaluate_pass_fail(spark, f"{data_dir}/sf0.01").first()
     assert result.tn + result.fp + result.fn + result.tp == result.n_test
     assert result.accuracy >= max(result.tn + result.fp, result.fn + result.tp) / result.n_test
+
+
+def test_units_parsing(spark):
+    from tablewright.functions.text import parse_units
+
+    # made-up registration counts in the formats sources use
+    df = spark.createDataFrame([("1234",), ("1,234",), ("1 234",), ("1 234",), ("1 234",), ("1\t234",),
+                                ("12a",), ("",), (None,), ("99999999999999999999",)], "s string")
+    got = [r.u for r in df.select(parse_units("s").alias("u")).collect()]
+    assert got == [1234, 1234, 1234, 1234, 1234, None, None, None, None, None]
