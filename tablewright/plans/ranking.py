@@ -37,8 +37,11 @@ def load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_by_status(spark: SparkSession, tables_dir: str, policy: str = "skip") -> DataFrame:
-    """Accepted versus failed captures by HTTP status."""
-    return P.route_by_status(_snapshots(spark, tables_dir), policy)
+    """Accepted versus failed captures by HTTP status; the failed ones are also
+    committed as a report table."""
+    routed = write_table(P.route_by_status(_snapshots(spark, tables_dir), policy), f"{new_run_dir(spark, 'routing')}/routed")
+    write_table(routed.filter(~F.col("accepted")), f"{new_run_dir(spark, 'routing')}/failed_captures")
+    return routed
 
 
 def reject_malformed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
