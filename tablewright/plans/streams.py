@@ -42,7 +42,9 @@ def lookup_requests_stream(spark: SparkSession, tables_dir: str, run: str | None
     )
     stream = S.read_stream(spark, tables_dir, "lookup_requests")
     S.run_until_done(S.lookup_requests_stream(stream, firsts, f"{run}/out", f"{run}/checkpoint"))
-    return S.read_batches(spark, f"{run}/out/answers", ["request_id", "order_number", "invoice_number", "found"])
+    return S.read_batches(
+        spark, f"{run}/out/answers", "request_id bigint, order_number bigint, invoice_number string, found boolean"
+    )
 
 
 def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
@@ -54,7 +56,7 @@ def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str |
         stream, V.STUDENT_FORM, lambda b: training.score_forms(b, model), f"{run}/out", f"{run}/checkpoint"
     )
     S.run_until_done(query)
-    return S.read_batches(spark, f"{run}/out/answers", ["form_id", "valid", "prediction", "result"])
+    return S.read_batches(spark, f"{run}/out/answers", "form_id bigint, valid boolean, prediction int, result string")
 
 
 def score_house_forms_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
@@ -66,4 +68,6 @@ def score_house_forms_stream(spark: SparkSession, tables_dir: str, run: str | No
         stream, V.HOUSE_FORM, lambda b: pricing.score_checked(b, model), f"{run}/out", f"{run}/checkpoint"
     )
     S.run_until_done(query)
-    return S.read_batches(spark, f"{run}/out/answers", ["form_id", "valid", "prediction_label", "price_text"])
+    return S.read_batches(
+        spark, f"{run}/out/answers", "form_id bigint, valid boolean, prediction_label double, price_text string"
+    )

@@ -27,8 +27,14 @@ from tablewright.operators import forms as V
 from tablewright.operators import history as H
 from tablewright.operators import lookup as L
 from tablewright.operators import pages as P
+from tablewright.sources.sinks import path_exists
 from tablewright.sources.tables import SCHEMAS
 
+HISTORY_SCHEMA = (
+    "source string, month string, slot int, Model string, Sales string, "
+    "snapshot_ts timestamp_ntz, page_id bigint"
+)
+
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream of stored table ``name`` (a file or a folder of part files) with
@@ -48,10 +54,7 @@ def read_landing(spark: SparkSession, landing: str, name: str, files_per_batch:
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -61,8 +64,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(target)
 
 
-def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(root).select(*columns)
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed batches under ``root``; empty (with ``schema``) before the first."""
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, root):
+        return empty
+    return spark.read.parquet(root).select(*empty.columns)
 
 
 def run_until_done(query) -> None:
@@ -89,10 +96,9 @@ def snapshot_ingest(stream: DataFrame, out: str, checkpoint: str):
 # -- incremental refresh ---------------------------------------------------------------
 
 def _latest_history(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(root)
-    except Exception:  # no batch committed yet
+    if not path_exists(spark, root):
         return None
+    versions = spark.read.parquet(root)
     latest = versions.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if latest is None:
         return None
@@ -132,10 +138,9 @@ def refresh_stream(stream: DataFrame, out: str, checkpoint: str):
 
 
 def current_history(spark: SparkSession, out: str) -> DataFrame:
-    """The history after the last committed batch."""
-    versions = spark.read.parquet(f"{out}/history")
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.filter(F.col("batch_id") == last).select(*H.HISTORY_COLUMNS)
+    """The history after the last committed batch (empty before the first)."""
+    latest = _latest_history(spark, f"{out}/history", before=2**62)
+    return latest.select(*H.HISTORY_COLUMNS) if latest is not None else spark.createDataFrame([], HISTORY_SCHEMA)
 
 
 # -- answers and scores ----------------------------------------------------------------

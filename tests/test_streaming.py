@@ -50,3 +50,9 @@ def test_ingest_stream_lands_each_page_once(spark, small, scratch):
     landed = spark.read.parquet(out)
     assert landed.count() == snapshots.select("page_id").distinct().count()
     assert rows_of(landed.select(*snapshots.columns)) == rows_of(snapshots.dropDuplicates(["page_id"]))
+
+
+def test_readers_before_any_batch(spark, scratch):
+    assert S.current_history(spark, f"{scratch}/nothing").count() == 0
+    empty = S.read_batches(spark, f"{scratch}/nothing", "form_id bigint, valid boolean")
+    assert empty.columns == ["form_id", "valid"] and empty.count() == 0
