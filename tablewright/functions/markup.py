@@ -95,6 +95,12 @@ class _PageScan(HTMLParser):
         self.in_target = 0
         self.target_headers: list[_Cell] = []
         self.target_rows: list[list[_Cell]] = []
+        # What the open elements collect, in stack order; a popped element's entries
+        # are always the last ones, so these stay in step with the stack.
+        self.open_cells: list[_Cell] = []
+        self.open_headers: list[_Cell] = []
+        self.open_rows: list[list[_Cell]] = []
+        self.open_table_rows: list[list[_Cell]] = []
 
     # -- stack discipline -------------------------------------------------
     def _pop_to(self, index: int) -> None:
@@ -104,6 +110,14 @@ class _PageScan(HTMLParser):
                 self.in_container -= 1
             if node.target:
                 self.in_target -= 1
+            if node.cell is not None:
+                self.open_cells.pop()
+            if node.header is not None:
+                self.open_headers.pop()
+            if node.row is not None:
+                self.open_rows.pop()
+            if node.table_row is not None:
+                self.open_table_rows.pop()
 
     def _close_in_table(self, names: frozenset[str] | set[str]) -> None:
         """Close the nearest open element named in ``names`` without leaving the
@@ -148,23 +162,28 @@ class _PageScan(HTMLParser):
             if self.n_tables == 3:
                 node.target = True
                 self.in_target += 1
+        if tag == sel.cell_tag or tag == "td":
+            cell = _Cell()
+            node.cell = cell
+            if tag == sel.cell_tag:
+                for row in self.open_rows:
+                    row.append(cell)
+            if tag == "td":
+                for row in self.open_table_rows:
+                    row.append(cell)
+            self.open_cells.append(cell)
         if tag == sel.row_tag and self.in_container:
             node.row = []
             self.container_rows.append(node.row)
+            self.open_rows.append(node.row)
         if tag == "tr" and self.in_target:
             node.table_row = []
             self.target_rows.append(node.table_row)
-        if tag == sel.cell_tag or tag == "td":
-            cell = _Cell()
-            node.cell = cell
-            for open_node in self.stack:
-                if tag == sel.cell_tag and open_node.row is not None:
-                    open_node.row.append(cell)
-                if tag == "td" and open_node.table_row is not None:
-                    open_node.table_row.append(cell)
+            self.open_table_rows.append(node.table_row)
         if tag == "th" and self.in_target:
             node.header = _Cell()
             self.target_headers.append(node.header)
+            self.open_headers.append(node.header)
         self.stack.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -184,11 +203,10 @@ class _PageScan(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack or self.stack[-1].tag in _RAW_TEXT:
             return
-        for node in self.stack:
-            if node.cell is not None:
-                node.cell.parts.append(data)
-            if node.header is not None:
-                node.header.parts.append(data)
+        for cell in self.open_cells:
+            cell.parts.append(data)
+        for header in self.open_headers:
+            header.parts.append(data)
 
 
 def outer_text(cell: _Cell) -> str:
