@@ -159,3 +159,69 @@ def test_upsert_overwrites_only_months_with_a_new_block(spark, tables, pages):
     new_keys = {(s, m) for (s, m, *_rest) in history(pages[0], month_of)}
     for r in got.collect():
         assert (r.page_id is not None) == ((r.source, r.month) in new_keys)
+
+
+def test_current_month_block(spark, tables, pages):
+    want = Counter()
+    for p in pages[0].values():
+        if valid_top20(p):
+            for slot, model, sales in block(p):
+                want[(p["page_id"], slot, model, sales)] += 1
+    assert rows_of(ranking.current_month_block(spark, tables)) == want
+
+
+def has_third(p):
+    return p["page_type"] == "today" and p["ok"] and p["n_tables"] >= 3
+
+
+def today_long(p):
+    headers, rows = p["third_headers"], p["third_rows"]
+    body = rows[1:]
+    if headers:
+        if any(len(r) > len(headers) for r in body):
+            return None
+        names, width, pad = headers, len(headers), ""
+    else:
+        width = max((len(r) for r in body), default=0)
+        names, pad = [str(i) for i in range(width)], None
+    return [(pos, c, names[c], r[c] if c < len(r) else pad) for pos, r in enumerate(body, start=1) for c in range(width)]
+
+
+def test_today_rows_and_sheet_state(spark, tables, pages):
+    want_rows, latest = Counter(), {}
+    for p in pages[0].values():
+        if not has_third(p):
+            continue
+        cells = today_long(p)
+        if cells is None:
+            continue
+        for cell in cells:
+            want_rows[(p["page_id"], *cell)] += 1
+        key = (p["snapshot_ts"], p["page_id"])
+        if p["source"] not in latest or key > latest[p["source"]][0]:
+            latest[p["source"]] = (key, p, cells)
+    assert rows_of(ranking.extract_today_rows(spark, tables)) == want_rows
+    want_state = Counter((s, p["page_id"], *cell) for s, (_, p, cells) in latest.items() for cell in cells)
+    assert rows_of(ranking.today_sheet_state(spark, tables)) == want_state
+
+
+def test_today_header_versions(spark, tables, pages):
+    groups = defaultdict(list)
+    for p in pages[0].values():
+        if has_third(p):
+            groups[(p["source"], tuple(p["third_headers"]))].append(p["snapshot_ts"].to_pydatetime())
+    want = Counter((s, h, len(ts), min(ts), max(ts)) for (s, h), ts in groups.items())
+    assert rows_of(ranking.today_header_versions(spark, tables)) == want
+
+
+def test_approx_distinct_models_within_ten_percent(spark, tables, pages):
+    exact = defaultdict(set)
+    for p in pages[0].values():
+        if valid_top20(p):
+            for cells in p["container_rows"][1:]:
+                if len(cells) > 1:
+                    exact[p["source"]].add(cells[1])
+    got = {r.source: r.models_estimate for r in ranking.approx_distinct_models(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for source, models in exact.items():
+        assert abs(got[source] - len(models)) <= 0.1 * len(models)
