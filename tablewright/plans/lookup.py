@@ -165,3 +165,18 @@ SELECT a.request_id, a.invoice_number AS response_invoice, t.invoice_number AS t
 FROM a JOIN t ON a.request_id = t.request_id
 WHERE a.outcome <> 'http_error' AND a.invoice_number IS DISTINCT FROM t.invoice_number
 """
+
+DECODE_LOOKUP_RESPONSES_SQL = """
+WITH a AS (
+  SELECT response_id, request_id, body::JSON AS j FROM lookup_responses
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'),
+e AS (SELECT response_id, request_id, j, unnest(range(json_array_length(j)::BIGINT)) AS position FROM a),
+p AS (SELECT *, '$[' || position || ']' AS elem, '$[' || position || '].invoiceNumber' AS field FROM e)
+SELECT response_id, request_id, CAST(position AS INTEGER) AS position,
+       coalesce(json_type(j, elem) = 'OBJECT' AND json_type(j, field) IS NOT NULL, false) AS has_field,
+       CASE WHEN json_type(j, elem) <> 'OBJECT' THEN NULL
+            WHEN json_type(j, field) = 'VARCHAR' THEN j ->> field
+            WHEN json_type(j, field) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN json_extract(j, field)::VARCHAR
+            END AS invoice_number
+FROM p
+"""
