@@ -219,12 +219,11 @@ def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame
     return out.filter(F.col("value").isNotNull())
 
 
-def refreshed_exports(top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
-    """JSON records of each source's refreshed tables, typed and named as a re-read
-    sheet would be: source, export_name ('top20.json', 'today.json', 'data.json'),
-    position, record."""
-    records = W.export_tables_json(refreshed_sheet_cells(top20, today, history))
-    return records.withColumnRenamed("workbook", "source")
+def refreshed_exports(sheets: DataFrame) -> DataFrame:
+    """JSON records of each source's refreshed tables (the cells of
+    :func:`refreshed_sheet_cells`), typed and named as a re-read sheet would be:
+    source, export_name ('top20.json', 'today.json', 'data.json'), position, record."""
+    return W.export_tables_json(sheets).withColumnRenamed("workbook", "source")
 
 
 def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dict[str, DataFrame]:
@@ -245,7 +244,10 @@ def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dic
     top20 = spark.read.parquet(f"{run}/top20")
     today = spark.read.parquet(f"{run}/today")
     history = spark.read.parquet(f"{run}/history").select(*H.HISTORY_COLUMNS)
-    exports = refreshed_exports(top20, today, history)
+    # The export reads each sheet several times (extent, names, types, rows), so the
+    # laid-out cells are committed once instead of recomputed per read.
+    sheets = write_table(refreshed_sheet_cells(top20, today, history), f"{run}/sheets")
+    exports = refreshed_exports(sheets)
     export_json(exports, f"{run}/export", by=("source", "export_name"))
     status = publish(spark, f"{run}/export", ("source", "export_name"), f"{run}/primary", f"{run}/mirror")
     return {
