@@ -149,3 +149,21 @@ def test_selector_forms():
     assert scan_page(page, Selector.parse("div > nav", "li", "li"))["container_rows"] == [[]]
     with pytest.raises(ValueError):
         Selector.parse("a > b > c")
+
+
+def test_refreshed_exports_read_like_re_read_sheets(spark, captures):
+    import json
+
+    from tablewright.plans import ranking
+
+    sheets = ranking.refreshed_sheet_cells(
+        P.top20_sheet_state(captures), P.today_sheet_state(captures), H.build_history(captures, "month")
+    )
+    records = {(r.source, r.export_name, r.position): json.loads(r.record)
+               for r in ranking.refreshed_exports(sheets).collect()}
+    assert records[(SRC, "top20.json", 0)] == {"Rank": 1, "Model": "Old 1", "Sales": 99}
+    assert records[(SRC, "top20.json", 20)] == {"Rank": None, "Model": None, "Sales": None}
+    assert records[(SRC, "today.json", 0)] == {"a": "x", "b": 1, "c": None}
+    data_first = records[(SRC, "data.json", 1)]
+    assert data_first["March"] == "B 1" and data_first["Unnamed: 5"] == 10 and data_first["May"] == "Y24 1"
+    assert records[(SRC, "data.json", 0)] == {k: None for k in data_first}
