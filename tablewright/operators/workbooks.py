@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import MONTHS
+from tablewright.functions.text import MONTHS, export_name
 
 # Cell texts a spreadsheet reader treats as missing.
 NA_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "#N/A", "None"]
@@ -143,7 +143,7 @@ def export_tables_json(cells: DataFrame) -> DataFrame:
     )
     record = F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
     return rows.select(
-        "workbook", F.concat(F.lower("sheet"), F.lit(".json")).alias("export_name"),
+        "workbook", export_name("sheet").alias("export_name"),
         (F.col("row") - 2).cast("int").alias("position"), record.alias("record"),
     )
 

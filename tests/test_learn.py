@@ -122,3 +122,15 @@ def test_units_parsing(spark):
                                 ("12a",), ("",), (None,), ("99999999999999999999",)], "s string")
     got = [r.u for r in df.select(parse_units("s").alias("u")).collect()]
     assert got == [1234, 1234, 1234, 1234, 1234, None, None, None, None, None]
+
+
+def test_record_json_keeps_nulls_and_export_names(spark):
+    import json
+
+    from tablewright.functions.text import decode_label, export_name, record_json
+
+    df = spark.createDataFrame([("Top20", 1, None), ("Data", None, "x")], "sheet string, a int, b string")
+    rows = df.select(export_name("sheet").alias("n"), record_json("a", "b").alias("r")).collect()
+    assert [(r.n, json.loads(r.r)) for r in rows] == [("top20.json", {"a": 1, "b": None}), ("data.json", {"a": None, "b": "x"})]
+    labels = spark.createDataFrame([(1,), (0,), (None,)], "p int").select(decode_label("p").alias("t")).collect()
+    assert [r.t for r in labels] == ["PASS", "FAIL", None]
