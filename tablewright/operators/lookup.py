@@ -111,7 +111,20 @@ def orders_with_multiple_invoices(open_rows: DataFrame) -> DataFrame:
 # -- stored service responses ------------------------------------------------------
 
 def _parsed_body() -> Column:
-    return F.try_parse_json(F.col("body"))
+    """The body as a variant, or null when it is not one complete JSON document.
+
+    Spark's parser stops after the first value, so a body with text after it
+    (``[1] x``) would parse; such a body must instead end, after JSON whitespace,
+    with the closing character of its top-level array or object."""
+    v = F.try_parse_json(F.col("body"))
+    last = F.substring(F.regexp_replace(F.col("body"), r"[ \t\n\r]+$", ""), -1, 1)
+    kind = F.schema_of_variant(v)
+    closed = (
+        F.when(kind.startswith("ARRAY"), last == "]")
+        .when(kind.startswith("OBJECT"), last == "}")
+        .otherwise(F.lit(True))
+    )
+    return F.when(closed, v)
 
 
 def _as_array(v: Column) -> Column:

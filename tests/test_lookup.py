@@ -47,22 +47,22 @@ def test_response_outcomes(spark):
         (3, 200, '{"invoiceNumber":"A"}'), (4, 200, '[{},{"invoiceNumber":"B"}]'),
         (5, 200, '[{"invoiceNumber":null}]'), (6, 200, '[{"invoiceNumber":"A"'),
         (7, 500, "<html>error</html>"), (8, 401, None), (9, 200, '[{"invoiceNumber":"a\\u00e9\\/b","x":1}]'),
-        (10, 200, None),
+        (10, 200, None), (11, 200, '[{"invoiceNumber":"A"}] trailing'), (12, 200, ' [{"invoiceNumber":"C"}] \n'),
     ]
     df = spark.createDataFrame([(i, i, s, b, None) for i, s, b in bodies], SCHEMAS["lookup_responses"])
     got = {r.response_id: (r.outcome, r.invoice_number) for r in L.lookup_from_responses(df).collect()}
     assert got == {
         1: ("found", "A"), 2: ("empty", ""), 3: ("not_list", ""), 4: ("no_field", ""), 5: ("null_field", ""),
         6: ("bad_json", ""), 7: ("http_error", None), 8: ("http_error", None), 9: ("found", "aé/b"),
-        10: ("bad_json", ""),
+        10: ("bad_json", ""), 11: ("bad_json", ""), 12: ("found", "C"),
     }
     decoded = rows_of(L.decode_lookup_responses(df))
     assert decoded == rows_of(spark.createDataFrame(
         [(1, 1, 0, True, "A"), (1, 1, 1, True, "B"), (4, 4, 0, False, None), (4, 4, 1, True, "B"),
-         (5, 5, 0, True, None), (9, 9, 0, True, "aé/b")],
+         (5, 5, 0, True, None), (9, 9, 0, True, "aé/b"), (12, 12, 0, True, "C")],
         "response_id long, request_id long, position int, has_field boolean, invoice_number string",
     ))
-    assert {r.response_id for r in L.undecodable_responses(df).collect()} == {3, 6, 10}
+    assert {r.response_id for r in L.undecodable_responses(df).collect()} == {3, 6, 10, 11}
 
 
 def test_lookup_answers_every_request(spark):
