@@ -134,3 +134,31 @@ def test_record_json_keeps_nulls_and_export_names(spark):
     assert [(r.n, json.loads(r.r)) for r in rows] == [("top20.json", {"a": 1, "b": None}), ("data.json", {"a": None, "b": "x"})]
     labels = spark.createDataFrame([(1,), (0,), (None,)], "p int").select(decode_label("p").alias("t")).collect()
     assert [r.t for r in labels] == ["PASS", "FAIL", None]
+
+
+def test_approximate_quartiles_stay_within_the_rank_bound(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    labelled = training.label_students(spark, tables).toPandas()
+    exact = {r.column: r for r in training.describe_students(spark, tables).collect()}
+    for r in training.describe_students_approx(spark, tables).collect():
+        values = sorted(labelled[r.column].dropna().astype(float))
+        n = len(values)
+        assert (r["count"], r.min, r.max) == (exact[r.column]["count"], exact[r.column].min, exact[r.column].max)
+        assert math.isclose(r.mean, exact[r.column].mean, rel_tol=1e-9)
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert q in values
+            ranks = [i for i, v in enumerate(values) if v == q]
+            target = p * (n - 1)
+            assert min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+def test_price_model_quality_on_the_hold_out(spark, data_dir):
+    from tablewright.plans import pricing
+
+    tables = f"{data_dir}/sf0.01"
+    result = pricing.fit_price_model(spark, tables).first()
+    houses = pricing.training_rows(spark.read.parquet(f"{tables}/houses.parquet"))
+    n = houses.count()
+    assert result.n_test == math.ceil(0.2 * n) and result.n_train == n - result.n_test
+    spread = houses.agg(F.stddev("Price")).first()[0]
+    assert result.mae <= result.rmse <= spread / 4
