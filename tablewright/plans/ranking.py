@@ -151,13 +151,13 @@ def snapshot_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["source", "page_type"]
     arrived = _snapshots(spark, tables_dir).groupBy(*keys).agg(F.count("*").alias("rows"))
     reason = P.reject_reason()
-    judged = _parsed(spark, tables_dir).groupBy(*keys).agg(
+    outcomes = _parsed(spark, tables_dir).groupBy(*keys).agg(
         F.count("*").alias("captures"),
         F.count(reason).alias("rejected"),
         F.count(F.when(reason == "status", 1)).alias("failed_status"),
         F.count(F.when(reason != "status", 1)).alias("bad_layout"),
     )
-    return arrived.join(judged, keys).select(
+    return arrived.join(outcomes, keys).select(
         *keys, "rows", "captures", (F.col("rows") - F.col("captures")).alias("replayed"),
         (F.col("captures") - F.col("rejected")).alias("accepted"), "rejected", "failed_status", "bad_layout",
     )

@@ -24,7 +24,7 @@ def ranking_table(rows, header=("#", "Model", "Sales")):
 
 
 def ranking_page(current, earlier=None, container='class="row justify-content-center"', extra_body=""):
-    """A ranking page: three earlier tables, then the current month's table."""
+    """A made-up ranking page: three earlier tables, then the current month's table."""
     earlier = earlier if earlier is not None else [[(str(i), f"Old {i}", str(100 - i)) for i in range(1, 21)]] * 3
     tables = "".join(ranking_table(t) for t in earlier) + ranking_table(current)
     return f"<html><head><script>var t='<tr><td>x</td></tr>';</script></head><body>{extra_body}<div {container}>{tables}</div></body></html>"

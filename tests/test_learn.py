@@ -14,6 +14,7 @@ from tablewright.plans import training
 
 
 def test_threshold_boundaries(spark):
+    # made-up student records at the pass thresholds
     df = spark.createDataFrame(
         [(1, 70, 50, 50), (2, 69, 50, 50), (3, 70, 49, 50), (4, 70, 50, 49), (5, None, 90, 90)],
         "student_id long, Attendance long, Assignment_Scores long, Midterm_Scores long",
@@ -95,6 +96,7 @@ def test_currency_rounds_the_binary_value_half_even(spark):
 
 
 def test_house_form_limits_and_defaults(spark):
+    # made-up form submissions around the limits
     forms = spark.createDataFrame(
         [(1, None, 525, 0, 31), (2, None, None, None, None), (3, None, 3500, 5, 30), (4, None, 499, 6, -1)],
         "form_id long, submitted_ts timestamp_ntz, Size long, Bedrooms long, Age long",

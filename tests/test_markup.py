@@ -1,5 +1,7 @@
 """The per-page HTML helper on small made-up documents."""
 
+# Every document below is made up for the tests.
+
 from tablewright.functions.markup import scan_page
 
 
