@@ -3,9 +3,11 @@ ranking and daily pages yield.
 
 Plan shape.  Captures are filtered and projected before the Python pass (Catalyst
 cannot push anything through ``mapInPandas``), and only status-200 bodies are sent
-to it.  The pass is narrow and runs before de-duplication, so raw HTML is never
-shuffled: replayed copies (equal ``page_id``) are collapsed on the compact parse
-result instead.  Everything after the pass is built-in array expressions.
+to it.  The pass runs on the scan's own splits and before de-duplication, so raw
+HTML is not shuffled: replayed copies (equal ``page_id``) are collapsed on the
+compact parse result instead.  Only an input with fewer splits than cores is spread
+first (see :func:`spread_for_python`).  Everything after the pass is built-in array
+expressions.
 """
 
 from __future__ import annotations
