@@ -56,3 +56,20 @@ def test_readers_before_any_batch(spark, scratch):
     assert S.current_history(spark, f"{scratch}/nothing").count() == 0
     empty = S.read_batches(spark, f"{scratch}/nothing", "form_id bigint, valid boolean")
     assert empty.columns == ["form_id", "valid"] and empty.count() == 0
+
+
+def test_lookup_stream_answers_each_request_once_across_restarts(spark, small, scratch):
+    from tablewright.operators import lookup as L
+
+    requests = read_table(spark, small, "lookup_requests")
+    firsts = L.first_invoice_per_order(L.open_invoices(read_table(spark, small, "customer_txns")))
+    ordered = requests.withColumn("_part", F.ntile(2).over(Window.orderBy("requested_ts", "request_id")))
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for part in (1, 2):
+        ordered.filter(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{landing}/part-{part}")
+        S.run_until_done(S.lookup_requests_stream(S.read_landing(spark, f"{landing}/*", "lookup_requests"), firsts, out, ck))
+    requests.coalesce(1).write.parquet(f"{landing}/replay")
+    S.run_until_done(S.lookup_requests_stream(S.read_landing(spark, f"{landing}/*", "lookup_requests"), firsts, out, ck))
+    streamed = S.read_batches(spark, f"{out}/answers", "request_id bigint, order_number bigint, invoice_number string, found boolean")
+    batch = L.invoice_lookup(L.clean_lookup_keys(requests), firsts)
+    assert rows_of(streamed) == rows_of(batch)
