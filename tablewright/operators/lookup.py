@@ -5,8 +5,9 @@ transaction of one company.  Over tables this is: filter at the scan, reduce the
 open transactions to one row per order (``min`` of a struct, partially aggregated
 so the standing order that holds a large share of the rows costs no more than any
 other), then a left join of all requests at once.  The join side grows with the
-number of orders, so it is not broadcast by hand; adaptive execution chooses the
-strategy from runtime sizes and splits skewed request partitions.
+number of orders, so it is not broadcast as a whole; only the answers of hot orders
+(a bounded number of keys) are broadcast, and adaptive execution chooses the
+strategy for the rest from runtime sizes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import strip_text
+from tablewright.operators.skew import join_split_hot
 
 _BIGINT_DIGITS = r"^[0-9]+$"
 
@@ -69,10 +71,15 @@ def first_invoice_per_order(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def invoice_lookup(keys: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Answer every request: request_id, order_number, invoice_number ('' if none), found."""
+def invoice_lookup(keys: DataFrame, firsts: DataFrame, max_hot: int = 1000) -> DataFrame:
+    """Answer every request: request_id, order_number, invoice_number ('' if none), found.
+
+    Orders requested by at least 1/max_hot of all requests (such as a standing order)
+    are answered map-side from a broadcast of their few answers; the rest use a
+    shuffle join.
+    """
     answers = firsts.select("order_number", F.col("invoice_number").alias("_answer"))
-    joined = keys.join(answers, "order_number", "left")
+    joined = join_split_hot(keys, answers, "order_number", "left", max_hot)
     invoice = F.when(F.col("status") == "ok", F.coalesce(F.col("_answer"), F.lit(""))).otherwise(F.lit(""))
     return joined.select(
         "request_id", "order_number", invoice.alias("invoice_number"), (invoice != "").alias("found")

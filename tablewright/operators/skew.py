@@ -1,0 +1,45 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a key holding a third of
+the large side becomes one task doing a third of the work.  ``join_split_hot``
+finds the hot keys first: a key is hot when it holds at least ``1 / max_hot`` of the
+rows, so there are at most ``max_hot`` of them whatever the data size.  Rows of hot
+keys are joined map-side against a broadcast of just those keys' rows of the small
+side (at most ``max_hot`` rows, because the small side has one row per key); all
+other rows take the ordinary shuffle join.  No row is dropped or sampled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
+    """Keys holding at least 1/max_hot of the rows (never more than max_hot keys).
+
+    Counting is one partially aggregated pass; only the bounded key list reaches the
+    driver.
+    """
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    threshold = max(1, -(-total // max_hot))
+    return [r[0] for r in counts.filter(F.col("_n") >= threshold).select(key).collect()]
+
+
+def join_split_hot(big: DataFrame, small: DataFrame, key: str, how: str = "left", max_hot: int = 1000) -> DataFrame:
+    """``big.join(small, key, how)`` with hot keys of ``big`` joined map-side.
+
+    ``small`` must hold at most one row per key; ``how`` is 'inner' or 'left'.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("join_split_hot supports inner and left joins")
+    hot = hot_keys(big, key, max_hot)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    cold_part = big.filter(~is_hot).join(small, key, how)
+    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
+    return cold_part.unionByName(hot_part)
