@@ -71,15 +71,18 @@ def first_invoice_per_order(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def invoice_lookup(keys: DataFrame, firsts: DataFrame, max_hot: int = 1000) -> DataFrame:
+def invoice_lookup(
+    keys: DataFrame, firsts: DataFrame, max_hot: int = 1000, min_rows: int = 1_000_000, min_bytes: int | None = None
+) -> DataFrame:
     """Answer every request: request_id, order_number, invoice_number ('' if none), found.
 
-    Orders requested by at least 1/max_hot of all requests (such as a standing order)
-    are answered map-side from a broadcast of their few answers; the rest use a
-    shuffle join.
+    For large inputs (see ``operators.skew.hot_keys``), orders requested by at least
+    1/max_hot of them (such as a standing order) are answered map-side from a
+    broadcast of their few answers; the rest use a shuffle join.
     """
     answers = firsts.select("order_number", F.col("invoice_number").alias("_answer"))
-    joined = join_split_hot(keys, answers, "order_number", "left", max_hot)
+    sizes = {} if min_bytes is None else {"min_bytes": min_bytes}
+    joined = join_split_hot(keys, answers, "order_number", "left", max_hot, min_rows, **sizes)
     invoice = F.when(F.col("status") == "ok", F.coalesce(F.col("_answer"), F.lit(""))).otherwise(F.lit(""))
     return joined.select(
         "request_id", "order_number", invoice.alias("invoice_number"), (invoice != "").alias("found")
@@ -152,9 +155,8 @@ def _invoice_text(value: Column) -> Column:
 def decode_lookup_responses(responses: DataFrame) -> DataFrame:
     """One row per element of each status-200 response whose body is a JSON array:
     response_id, request_id, position, has_field, invoice_number."""
-    arr = _as_array(_parsed_body())
-    rows = responses.filter(F.col("status") == 200).select(
-        "response_id", "request_id", F.posexplode(arr).alias("position", "elem")
+    rows = _decoded(responses.filter(F.col("status") == 200), "response_id", "request_id").select(
+        "response_id", "request_id", F.posexplode("_arr").alias("position", "elem")
     )
     obj = _as_object(F.col("elem"))
     value = F.element_at(obj, F.lit("invoiceNumber"))
@@ -167,27 +169,33 @@ def decode_lookup_responses(responses: DataFrame) -> DataFrame:
 
 def undecodable_responses(responses: DataFrame) -> DataFrame:
     """Status-200 responses whose body is null, not JSON, or not a top-level array."""
-    v = _parsed_body()
-    reason = F.when(F.col("body").isNull(), "null_body").when(v.isNull(), "bad_json").when(
-        _as_array(v).isNull(), "not_list"
+    reason = F.when(F.col("body").isNull(), "null_body").when(F.col("_v").isNull(), "bad_json").when(
+        F.col("_arr").isNull(), "not_list"
     )
     return (
-        responses.filter(F.col("status") == 200)
+        _decoded(responses.filter(F.col("status") == 200), "response_id", "request_id")
         .select("response_id", "request_id", "status", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 
 
+def _decoded(responses: DataFrame, *keep: str) -> DataFrame:
+    """Responses with the body parsed once into staged columns: ``_v`` (the document),
+    ``_arr`` (its elements when it is an array).  Each stage is its own projection, so
+    the parse is not repeated for every expression that reads it."""
+    parsed = responses.select(*keep, "status", "body", _parsed_body().alias("_v"))
+    return parsed.select("*", _as_array(F.col("_v")).alias("_arr"))
+
+
 def lookup_from_responses(responses: DataFrame) -> DataFrame:
     """The answer of each stored response: response_id, request_id, outcome, invoice_number.
 
     Only the first array element counts; there is no fall-through to later ones.
     """
-    v = _parsed_body()
-    arr = _as_array(v)
-    first = _as_object(F.get(arr, 0))
-    value = F.element_at(first, F.lit("invoiceNumber"))
-    is_string = F.schema_of_variant(value) == "STRING"
+    staged = _decoded(responses, "response_id", "request_id")
+    staged = staged.select("*", _as_object(F.get(F.col("_arr"), 0)).alias("_first"))
+    staged = staged.select("*", F.element_at(F.col("_first"), F.lit("invoiceNumber")).alias("_value"))
+    v, arr, first, value = F.col("_v"), F.col("_arr"), F.col("_first"), F.col("_value")
     outcome = (
         F.when(F.col("status") != 200, "http_error")
         .when(v.isNull(), "bad_json")
@@ -195,13 +203,14 @@ def lookup_from_responses(responses: DataFrame) -> DataFrame:
         .when(F.size(arr) == 0, "empty")
         .when(first.isNull() | ~F.map_contains_key(first, "invoiceNumber"), "no_field")
         .when(F.is_variant_null(value), "null_field")
-        .when(is_string, "found")
+        .when(F.schema_of_variant(value) == "STRING", "found")
         .otherwise("no_field")
     )
-    invoice = F.when(outcome == "http_error", F.lit(None).cast("string")).when(
-        outcome == "found", F.try_variant_get(value, "$", "string")
+    staged = staged.select("response_id", "request_id", "_value", outcome.alias("outcome"))
+    invoice = F.when(F.col("outcome") == "http_error", F.lit(None).cast("string")).when(
+        F.col("outcome") == "found", F.try_variant_get(F.col("_value"), "$", "string")
     ).otherwise(F.lit(""))
-    return responses.select("response_id", "request_id", outcome.alias("outcome"), invoice.alias("invoice_number"))
+    return staged.select("response_id", "request_id", "outcome", invoice.alias("invoice_number"))
 
 
 def reconcile_lookup_responses(answers: DataFrame, computed: DataFrame) -> DataFrame:

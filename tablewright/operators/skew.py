@@ -15,28 +15,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
+# Inputs Catalyst estimates below this size are never split (the same size Spark's
+# adaptive execution uses before it calls a partition skewed).
+MIN_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``, computed without running a job."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # sessions without plan access have no estimate
+        return None
+
+
+def hot_keys(
+    df: DataFrame, key: str, max_hot: int = 1000, min_rows: int = 1_000_000, min_bytes: int = MIN_SPLIT_BYTES
+) -> list:
     """Keys holding at least 1/max_hot of the rows (never more than max_hot keys).
 
-    Counting is one partially aggregated pass; only the bounded key list reaches the
-    driver.
+    Inputs estimated below ``min_bytes``, or with fewer than ``min_rows`` rows, have no
+    hot keys: one task handles any key of a table that small, and the estimate check
+    costs no job.  Counting is one partially aggregated pass; only the bounded key
+    list reaches the driver.
     """
+    size = estimated_bytes(df)
+    if size is not None and size < min_bytes:
+        return []
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
+    if total < max(min_rows, 1):
         return []
-    threshold = max(1, -(-total // max_hot))
+    threshold = -(-total // max_hot)
     return [r[0] for r in counts.filter(F.col("_n") >= threshold).select(key).collect()]
 
 
-def join_split_hot(big: DataFrame, small: DataFrame, key: str, how: str = "left", max_hot: int = 1000) -> DataFrame:
+def join_split_hot(
+    big: DataFrame, small: DataFrame, key: str, how: str = "left", max_hot: int = 1000,
+    min_rows: int = 1_000_000, min_bytes: int = MIN_SPLIT_BYTES,
+) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined map-side.
 
     ``small`` must hold at most one row per key; ``how`` is 'inner' or 'left'.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_split_hot supports inner and left joins")
-    hot = hot_keys(big, key, max_hot)
+    hot = hot_keys(big, key, max_hot, min_rows, min_bytes)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

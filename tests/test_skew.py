@@ -13,15 +13,16 @@ def test_split_join_equals_plain_join_with_a_hot_key(spark):
         F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 97 == 1, F.lit(None)).otherwise(F.col("id") % 50).alias("k"),
     )
     small = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    assert hot_keys(big, "k", max_hot=10) == [7]
+    assert hot_keys(big, "k", max_hot=10, min_rows=1, min_bytes=0) == [7]
+    assert hot_keys(big, "k", max_hot=10) == []  # too small to split by default
     for how in ("left", "inner"):
-        split = join_split_hot(big, small, "k", how, max_hot=10)
+        split = join_split_hot(big, small, "k", how, max_hot=10, min_rows=1, min_bytes=0)
         assert rows_of(split.select("rid", "k", "v")) == rows_of(big.join(small, "k", how).select("rid", "k", "v"))
-    plan = join_split_hot(big, small, "k", "left", max_hot=10)._jdf.queryExecution().executedPlan().toString()
+    plan = join_split_hot(big, small, "k", "left", max_hot=10, min_rows=1, min_bytes=0)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 
 
 def test_no_hot_keys_means_a_plain_join(spark):
     big = spark.range(100).select(F.col("id").alias("k"))
-    assert hot_keys(big, "k", max_hot=10) == []
-    assert join_split_hot(big, big.withColumn("v", F.lit(1)), "k").count() == 100
+    assert hot_keys(big, "k", max_hot=10, min_rows=1, min_bytes=0) == []
+    assert join_split_hot(big, big.withColumn("v", F.lit(1)), "k", min_rows=1, min_bytes=0).count() == 100
