@@ -150,8 +150,8 @@ def snapshot_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrived, replayed, accepted and rejected captures per source and page type."""
     keys = ["source", "page_type"]
     arrived = _snapshots(spark, tables_dir).groupBy(*keys).agg(F.count("*").alias("rows"))
-    reason = P.reject_reason()
-    outcomes = _parsed(spark, tables_dir).groupBy(*keys).agg(
+    reason = F.col("reason")
+    outcomes = _parsed(spark, tables_dir).withColumn("reason", P.reject_reason()).groupBy(*keys).agg(
         F.count("*").alias("captures"),
         F.count(reason).alias("rejected"),
         F.count(F.when(reason == "status", 1)).alias("failed_status"),
