@@ -12,8 +12,8 @@ Exactly-once output uses two patterns:
   already committed is skipped.
 
 De-duplication of replayed rows (``dropDuplicates`` on the row id) keeps the seen
-ids in the state store; for very large id sets configure the RocksDB state store
-provider on the session.
+ids in the state store; ``session.build_session`` selects the RocksDB state store
+provider, which keeps large id sets on local disk.
 """
 
 from __future__ import annotations
