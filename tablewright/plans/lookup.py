@@ -27,10 +27,12 @@ def clean_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open transactions of company TF: txn_id, order_number, line_seq, invoice_number."""
     return _open(spark, tables_dir)
 
 
 def first_invoice_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first open TF invoice number of every order and its count of open rows."""
     return L.first_invoice_per_order(_open(spark, tables_dir))
 
 
@@ -51,24 +53,29 @@ def decode_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer each stored service response gives, with its outcome."""
     return L.lookup_from_responses(read_table(spark, tables_dir, "lookup_responses"))
 
 
 def reconcile_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose stored service answer differs from the ledger's answer."""
     answers = lookup_from_responses(spark, tables_dir)
     computed = L.invoice_lookup(_keys(spark, tables_dir), L.first_invoice_per_order(_open(spark, tables_dir)))
     return L.reconcile_lookup_responses(answers, computed)
 
 
 def orders_without_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with transactions but no open TF invoice, so their lookup is empty."""
     return L.orders_without_invoice(read_table(spark, tables_dir, "customer_txns"))
 
 
 def orders_with_multiple_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with several open TF invoices, listed in lookup order."""
     return L.orders_with_multiple_invoices(_open(spark, tables_dir))
 
 
 def txn_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored company code: rows, repeats and missing order and invoice numbers."""
     return L.txn_quality_report(read_table(spark, tables_dir, "customer_txns"))
 
 

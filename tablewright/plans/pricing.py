@@ -36,11 +36,13 @@ def price_forms(checked: DataFrame, intercept: float, weights) -> DataFrame:
 
 
 def predict_house_prices(spark: SparkSession, tables_dir: str, model=EXAMPLE_MODEL) -> DataFrame:
+    """Price every valid house form with a given linear model (default: the example model)."""
     intercept, weights = model
     return price_forms(_checked(spark, tables_dir), intercept, weights)
 
 
 def format_price_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted prices as dollar text with thousands separators and two decimals."""
     priced = predict_house_prices(spark, tables_dir)
     return priced.select("form_id", "prediction_label", format_currency("prediction_label").alias("price_text"))
 
@@ -77,6 +79,7 @@ def fit_price(spark: SparkSession, tables_dir: str, run: str | None = None) -> t
 
 
 def fit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit, evaluate on a seeded hold-out, and save the house price model."""
     return fit_price(spark, tables_dir)[0]
 
 

@@ -57,26 +57,32 @@ def extract_nav_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_container_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tr below the ranking container of each accepted ranking page, as cell texts."""
     return P.extract_container_rows(_parsed(spark, tables_dir, "top20"))
 
 
 def extract_top20_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank, Model and Sales of every container row after the first, valid ranking pages only."""
     return P.extract_top20_rows(_parsed(spark, tables_dir, "top20"))
 
 
 def current_month_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 current-month slots (sheet rows 65-84, Model and Sales) of every valid ranking page."""
     return P.current_month_block(_parsed(spark, tables_dir, "top20"))
 
 
 def extract_today_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The third table of each daily page in long form, header names taken from the page."""
     return P.extract_today_rows(_parsed(spark, tables_dir, "today"))
 
 
 def today_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every th of the third table of each accepted daily page, in document order."""
     return P.today_headers(_parsed(spark, tables_dir, "today"))
 
 
 def today_header_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct header lists per source with page counts and first and last capture time."""
     return P.today_header_versions(_parsed(spark, tables_dir, "today"))
 
 
@@ -112,14 +118,17 @@ def history_backfill_year_month(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history laid out as the wide Data sheet: a Model/Sales column pair per month."""
     return H.month_report(build_history(spark, tables_dir))
 
 
 def history_short_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of the history with fewer than 20 filled slots, for review."""
     return H.history_short_months(build_history(spark, tables_dir))
 
 
 def model_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed model's slot and parsed registration count per source and year_month."""
     return H.model_month_series(H.build_history(_rankings(spark, tables_dir), "year_month"))
 
 
@@ -136,10 +145,12 @@ def rank_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every arrival of a ranking page that replaced its month, with the slots it changed."""
     return H.history_change_log(_parsed(spark, tables_dir, "top20"))
 
 
 def late_snapshot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures that arrived after a newer capture of the same source and page type."""
     pages = P.distinct_pages(
         _snapshots(spark, tables_dir).select("page_id", "source", "page_type", "snapshot_ts", "ingested_ts")
     )

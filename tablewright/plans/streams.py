@@ -21,6 +21,7 @@ SNAPSHOT_COLUMNS = ["page_id", "source", "page_type", "url", "snapshot_ts", "ing
 
 
 def snapshot_ingest_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Land captures as a stream into a table with one row per page_id."""
     run = run or new_run_dir(spark, "snapshot_ingest")
     query = S.snapshot_ingest(S.read_stream(spark, tables_dir, "snapshots"), f"{run}/landed", f"{run}/checkpoint")
     S.run_until_done(query)
@@ -28,6 +29,7 @@ def snapshot_ingest_stream(spark: SparkSession, tables_dir: str, run: str | None
 
 
 def refresh_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The refresh as a stream: history after every capture received so far."""
     run = run or new_run_dir(spark, "refresh_stream")
     query = S.refresh_stream(S.read_stream(spark, tables_dir, "snapshots"), f"{run}/out", f"{run}/checkpoint")
     S.run_until_done(query)
@@ -35,6 +37,7 @@ def refresh_stream(spark: SparkSession, tables_dir: str, run: str | None = None)
 
 
 def lookup_requests_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Answer lookup requests as they arrive, each request once."""
     run = run or new_run_dir(spark, "lookup_stream")
     firsts = write_table(
         L.first_invoice_per_order(L.open_invoices(read_table(spark, tables_dir, "customer_txns"))),
@@ -48,6 +51,7 @@ def lookup_requests_stream(spark: SparkSession, tables_dir: str, run: str | None
 
 
 def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Score student forms as they arrive with the saved classifier, each form once."""
     run = run or new_run_dir(spark, "student_forms_stream")
     _, model_path = training.train_evaluate(spark, tables_dir, f"{run}/training")
     model = ML.load_model(model_path)
@@ -60,6 +64,7 @@ def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str |
 
 
 def score_house_forms_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Price house forms as they arrive with the saved price model, each form once."""
     run = run or new_run_dir(spark, "house_forms_stream")
     _, model_path = pricing.fit_price(spark, tables_dir, f"{run}/training")
     model = ML.load_model(model_path)

@@ -24,39 +24,48 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_students(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded stand-in features and labels for every stored student id."""
     return ML.generate_students(read_table(spark, tables_dir, "students"), seed)
 
 
 def label_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stored student rows with the pass/fail label by the three minimums."""
     return _labelled(spark, tables_dir)
 
 
 def describe_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of every labelled column."""
     return S.describe(_labelled(spark, tables_dir), [*FEATURES, LABEL])
 
 
 def describe_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student profile with approximate quartiles, for very large tables."""
     return S.describe(_labelled(spark, tables_dir), [*FEATURES, LABEL], approx=True)
 
 
 def pass_fail_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many labelled records pass and fail, most frequent first."""
     return S.value_counts(_labelled(spark, tables_dir), LABEL)
 
 
 def first_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five labelled student records by id."""
     return S.head(_labelled(spark, tables_dir), KEY, 5)
 
 
 def split_rows(labelled: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Complete labelled rows tagged 'train' or 'test' by the exact seeded split."""
     usable = labelled.filter(F.col(FEATURES[0]).isNotNull() & F.col(FEATURES[1]).isNotNull() & F.col(FEATURES[2]).isNotNull())
     return ML.exact_split(usable, KEY, test_size, seed)
 
 
 def split_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seeded exact split of the complete labelled student rows."""
     return split_rows(_labelled(spark, tables_dir))
 
 
 def split_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and feature count of the train and test splits."""
     return ML.split_shape(split_students(spark, tables_dir), len(FEATURES))
 
 
@@ -95,11 +104,13 @@ def _scored_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pass_fail_accuracy(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """Share of a split's records whose predicted class equals the label."""
     part = _scored_split(spark, tables_dir).filter(F.col("split") == split)
     return ML.accuracy(part, LABEL, "prediction").select(F.lit(split).alias("split"), "n", "correct", "accuracy")
 
 
 def pass_fail_confusion(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """Counts of a split by actual and predicted class, empty cells included."""
     part = _scored_split(spark, tables_dir).filter(F.col("split") == split)
     return ML.confusion_matrix(part, LABEL, "prediction", CLASS_NAMES)
 
@@ -131,6 +142,7 @@ def train_evaluate(spark: SparkSession, tables_dir: str, run: str | None = None)
 
 
 def train_evaluate_pass_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole training job: label, split, fit, evaluate on test, save the model."""
     return train_evaluate(spark, tables_dir)[0]
 
 
@@ -177,6 +189,7 @@ def score_student_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student and house ids stored as conflicting rows, with the differing columns."""
     students = S.record_conflicts(read_table(spark, tables_dir, "students"), "student_id", FEATURES, "students")
     houses = S.record_conflicts(
         read_table(spark, tables_dir, "houses"), "house_id", ("Size", "Bedrooms", "Age", "Price"), "houses"
