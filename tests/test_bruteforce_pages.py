@@ -16,9 +16,9 @@ from tablewright.functions.text import MONTHS
 from tablewright.plans import ranking
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")
