@@ -225,3 +225,43 @@ def test_approx_distinct_models_within_ten_percent(spark, tables, pages):
     assert set(got) == set(exact)
     for source, models in exact.items():
         assert abs(got[source] - len(models)) <= 0.1 * len(models)
+
+
+def test_month_report_and_short_months(spark, tables, pages):
+    hist = history(pages[0], month_of)
+    cells = defaultdict(dict)
+    filled, winner = Counter(), {}
+    for (source, month, slot, model, sales, _, page_id), _n in hist.items():
+        cells[(source, slot)][f"{month}_Model"] = model
+        cells[(source, slot)][f"{month}_Sales"] = sales
+        filled[(source, month)] += model is not None
+        winner[(source, month)] = page_id
+    columns = [f"{m}_{part}" for m in MONTHS for part in ("Model", "Sales")]
+    want = Counter((s, slot, *[row.get(c) for c in columns]) for (s, slot), row in cells.items())
+    assert rows_of(ranking.month_report(spark, tables)) == want
+    short = Counter((s, m, n, winner[(s, m)]) for (s, m), n in filled.items() if n < 20)
+    for key in winner:
+        short += Counter() if key in filled else Counter({(key[0], key[1], 0, winner[key]): 1})
+    assert rows_of(ranking.history_short_months(spark, tables)) == short
+
+
+def test_units_total(spark, tables, pages):
+    import re
+
+    def units(text):
+        digits = re.sub(r"[,\s]", "", text or "", flags=re.UNICODE) if text is not None else None
+        if digits is None or not re.fullmatch(r"[0-9]+", digits) or "\t" in text or "\n" in text:
+            return None
+        value = int(digits)
+        return value if value < 2**63 else None
+
+    hist = history(pages[0], lambda ts: f"{ts.year:04d}-{ts.month:02d}")
+    groups = defaultdict(list)
+    for (source, ym, slot, model, sales, _, _), _n in hist.items():
+        if model is not None:
+            groups[(ym, model)].append((source, slot, units(sales)))
+    want = Counter()
+    for (ym, model), rows in groups.items():
+        known = [u for _, _, u in rows if u is not None]
+        want[(ym, model, sum(known) if known else None, len({s for s, _, _ in rows}), min(sl for _, sl, _ in rows))] += 1
+    assert rows_of(ranking.model_month_units_total(spark, tables)) == want
