@@ -265,3 +265,28 @@ def test_units_total(spark, tables, pages):
         known = [u for _, _, u in rows if u is not None]
         want[(ym, model, sum(known) if known else None, len({s for s, _, _ in rows}), min(sl for _, sl, _ in rows))] += 1
     assert rows_of(ranking.model_month_units_total(spark, tables)) == want
+
+
+def test_workbook_history_drift(spark, tables, pages):
+    import re
+
+    from tablewright.plans import workbooks
+
+    cells = pd.read_parquet(f"{tables}/workbook_cells.parquet")
+    data = cells[cells.sheet == "Data"]
+    value = {(r.workbook, r.row, r.col): r.value for r in data.itertuples()}
+    stored = {}
+    for book in data.workbook.unique():
+        m = re.fullmatch(r"state/([^/]+)/top20\.xlsx", book)
+        if not m:
+            continue
+        heads = data[(data.workbook == book) & (data.row == 1)]
+        for month in MONTHS:
+            cols = sorted(heads[heads.value == month].col)
+            if cols:
+                for slot in range(1, 21):
+                    stored[(m.group(1), month, slot)] = value.get((book, slot + 2, cols[0]))
+    rebuilt = {(s, m, slot): model for (s, m, slot, model, *_), _n in history(pages[0], month_of).items()}
+    want = Counter((s, m, slot, stored[(s, m, slot)], rebuilt[(s, m, slot)])
+                   for (s, m, slot) in stored.keys() & rebuilt.keys() if stored[(s, m, slot)] != rebuilt[(s, m, slot)])
+    assert rows_of(workbooks.workbook_history_drift(spark, tables)) == want
