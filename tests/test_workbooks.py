@@ -75,3 +75,21 @@ def test_top20_block_reads_b65_to_c84(spark):
                        ("w.xlsx", "Top20", 84, 3, "9", "n"), ("w.xlsx", "Top20", 85, 2, "no", "s")])
     got = {r.slot: (r.Model, r.Sales) for r in W.workbook_top20_block(df).collect()}
     assert len(got) == 20 and got[1] == ("Alpha", "") and got[20] == (None, "9")
+
+
+def test_export_parses_back_to_the_typed_sheets(spark, data_dir):
+    from tablewright.sources.tables import read_table
+
+    cells = read_table(spark, f"{data_dir}/sf0.01", "workbook_cells")
+    records = {}
+    for r in W.export_tables_json(cells).collect():
+        records[(r.workbook, r.export_name, r.position)] = json.loads(r.record)
+    typed = W.typed_sheet_cells(cells).collect()
+    seen = set()
+    for t in typed:
+        key = (t.workbook, t.sheet.lower() + ".json", t.row - 2)
+        seen.add(key)
+        want = {"string": t.string_value, "bigint": t.bigint_value, "double": t.double_value,
+                "boolean": t.boolean_value}[t.type]
+        assert records[key][t.name] == want
+    assert seen == set(records)
