@@ -290,3 +290,16 @@ def test_workbook_history_drift(spark, tables, pages):
     want = Counter((s, m, slot, stored[(s, m, slot)], rebuilt[(s, m, slot)])
                    for (s, m, slot) in stored.keys() & rebuilt.keys() if stored[(s, m, slot)] != rebuilt[(s, m, slot)])
     assert rows_of(workbooks.workbook_history_drift(spark, tables)) == want
+
+
+def test_container_rows_and_daily_headers(spark, tables, pages):
+    rows, headers = Counter(), Counter()
+    for p in pages[0].values():
+        if p["page_type"] == "top20" and p["ok"] and p["has_container"]:
+            for pos, cells in enumerate(p["container_rows"]):
+                rows[(p["page_id"], pos, tuple(cells))] += 1
+        if has_third(p):
+            for pos, name in enumerate(p["third_headers"]):
+                headers[(p["page_id"], p["source"], pos, name)] += 1
+    assert rows_of(ranking.extract_container_rows(spark, tables)) == rows
+    assert rows_of(ranking.today_headers(spark, tables)) == headers
