@@ -187,6 +187,28 @@ def approx_distinct_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the whole refresh -------------------------------------------------------------
 
+def today_sheet_cells(today: DataFrame) -> DataFrame:
+    """Each source's Today table (long form) as sheet cells: row 1 the headers, sheet
+    row = row_pos + 1, column = col_pos + 1; workbook is the source."""
+    def cell(row, value):
+        return F.struct(
+            F.col("source").alias("workbook"), F.lit("Today").alias("sheet"), row.cast("int").alias("row"),
+            (F.col("col_pos") + 1).cast("int").alias("col"), value.alias("value"), F.lit("s").alias("kind"),
+        )
+
+    head = today.select("source", "col_pos", "header").distinct().select(F.inline(F.array(cell(F.lit(1), F.col("header")))))
+    body = today.select(F.inline(F.array(cell(F.col("row_pos") + 1, F.col("value")))))
+    return head.unionByName(body).filter(F.col("value").isNotNull())
+
+
+def today_sheet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's current Today table as JSON records, with header names made unique
+    and column types inferred as a re-read sheet gives them: source, position, record."""
+    today = P.today_sheet_state(_parsed(spark, tables_dir, "today", collapse=False))
+    cells = write_table(today_sheet_cells(today), f"{new_run_dir(spark, 'today_records')}/cells")
+    return W.export_tables_json(cells).select(F.col("workbook").alias("source"), "position", "record")
+
+
 def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
     """Each source's refreshed Top20, Today and Data tables laid out as sheet cells
     (workbook = source), so they export exactly like stored workbooks.
@@ -209,12 +231,7 @@ def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame
         cell(F.col("source"), "Top20", F.col("row_pos") + 1, F.lit(i + 1), F.col(name))
         for i, name in enumerate(P.TOP20_COLUMNS)
     ])))
-    day_head = today.select("source", "col_pos", "header").distinct().select(
-        F.inline(F.array(cell(F.col("source"), "Today", F.lit(1), F.col("col_pos") + 1, F.col("header"))))
-    )
-    day_body = today.select(F.inline(F.array(
-        cell(F.col("source"), "Today", F.col("row_pos") + 1, F.col("col_pos") + 1, F.col("value"))
-    )))
+    day = today_sheet_cells(today)
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.col("month"))
     data_head = history.select("source", "month").distinct().select(F.inline(F.array(
         cell(F.col("source"), "Data", F.lit(1), month_no * 2 - 1, F.col("month"))
@@ -223,7 +240,7 @@ def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame
         cell(F.col("source"), "Data", F.col("slot") + 2, month_no * 2 - 1, F.col("Model")),
         cell(F.col("source"), "Data", F.col("slot") + 2, month_no * 2, F.col("Sales")),
     )))
-    parts = [top_head, top_body, day_head, day_body, data_head, data_body]
+    parts = [top_head, top_body, day, data_head, data_body]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -167,3 +167,17 @@ def test_refreshed_exports_read_like_re_read_sheets(spark, captures):
     data_first = records[(SRC, "data.json", 1)]
     assert data_first["March"] == "B 1" and data_first["Unnamed: 5"] == 10 and data_first["May"] == "Y24 1"
     assert records[(SRC, "data.json", 0)] == {k: None for k in data_first}
+
+
+def test_today_records_match_the_refreshed_export(spark, captures):
+    import json
+
+    from tablewright.plans import ranking
+    from tablewright.operators import workbooks as W
+
+    today = P.today_sheet_state(captures)
+    records = {(r.workbook, r.position): json.loads(r.record)
+               for r in W.export_tables_json(ranking.today_sheet_cells(today)).collect()}
+    assert records[(SRC, 0)] == {"a": "x", "b": 1, "c": None}
+    assert records[(SRC, 1)] == {"a": "AlphaOne", "b": None, "c": None}
+    assert records[("other.example.net", 1)] == {"0": "y", "1": None}
