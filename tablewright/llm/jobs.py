@@ -3,10 +3,13 @@ and returns one row per document (or per answer)."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, language, pii, search, secrets, toxicity
+from tablewright.llm import decontaminate, language, pii, piece_bpe, search, secrets, token_store, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,6 +51,33 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents as shards, and tell where each document lies in
+    them as read back.  The tokenizer file is in the folder named by TOKENIZER_DIR."""
+    with_checkpoints(spark)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = f"{spark.sparkContext.getCheckpointDir()}/tokens-{uuid.uuid4().hex}"
+    token_store.write_tokens(read(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    return token_store.read_tokens(spark, path, tokens=False).withColumnRenamed("crc32", "ids_crc32")
+
+
+def piece_vocabulary() -> bytes:
+    """The vocabulary file in the folder named by TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of each document's piece ids and of the text they decode to."""
+    model = piece_vocabulary()
+    encoded = piece_bpe.encode_pieces(read(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return piece_bpe.decode_pieces(encoded, model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        sha(F.array_join(F.col("piece_ids").cast("array<string>"), ",")).alias("ids_sha256"), sha(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = read(spark, tables_dir, "embeddings").select("vec_id", search.quantize("embedding").alias("vector"))
