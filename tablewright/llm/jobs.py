@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, language, pii, piece_bpe, search, secrets, token_store, toxicity
+from tablewright.llm import decontaminate, language, pii, piece_bpe, search, secrets, similar, token_store, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,6 +78,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 4-word shingles."""
+    with_checkpoints(spark)
+    return similar.near_duplicates(read(spark, tables_dir, "documents"), width=4, percent=85)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = read(spark, tables_dir, "embeddings").select("vec_id", search.quantize("embedding").alias("vector"))
