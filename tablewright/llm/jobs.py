@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, language, pii, piece_bpe, search, secrets, similar, token_store, toxicity
+from tablewright.llm import decontaminate, language, pii, piece_bpe, repeats, search, secrets, similar, token_store, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,6 +84,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.near_duplicates(read(spark, tables_dir, "documents"), width=4, percent=85)
 
 
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 35-word passages that occur again."""
+    return repeats.remove_repeats(read(spark, tables_dir, "documents"), width=35).select(
+        "doc_id", "n_words", "n_removed", sha(F.col("text")).alias("kept_sha256")
+    )
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = read(spark, tables_dir, "embeddings").select("vec_id", search.quantize("embedding").alias("vector"))
