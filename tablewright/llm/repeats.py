@@ -76,7 +76,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A word goes if it lies in a window of ``width`` consecutive words that also starts
     anywhere else, in the same document or another; all copies go.  Words are separated by
     ASCII white space.  Null and empty texts have no words and become empty.  ``id_col``
-    holds unique integers; other columns are left out.
+    holds integers, each for one text; rows without an id keep all words and count for no
+    other.  Other columns are left out.
     """
     if width < 2 * MARGIN + LONGEST:
         raise ValueError(f"a window needs at least {2 * MARGIN + LONGEST} words")
@@ -117,6 +118,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             words = [(t or "").encode().split() for t in part["text"].to_pylist()]
             at = np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])
             first = _local(part["windows"], at)
+            first = first[first + width <= at[-1]]  # rows that share an id may differ in length
             change = np.zeros(at[-1] + 1, np.int64)
             np.add.at(change, first, 1)
             np.add.at(change, first + width, -1)

@@ -198,7 +198,8 @@ def near_duplicates(
     Words are separated by ASCII white space, A-Z count as a-z, and a set holds the distinct
     runs of ``width`` words.  Two documents link if their sets have a Jaccard similarity of
     ``percent`` / 100 or more.  Documents without words link with nothing.  ``id_col`` holds
-    unique integers; other columns are left out.
+    integers; rows that share one count as one document, and rows without one have no
+    component.  Other columns are left out.
     """
     rule = Similarity(percent)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

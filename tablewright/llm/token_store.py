@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tablewright.llm.text import slices
 SHARD_TOKENS = 1 << 20
 BLOCK = 512  # bits between two stored counts
 SHARD_SCHEMA = (
-    "first_id long, n_tokens long, zeros array<long>, planes array<binary>, counts array<binary>, "
+    "shard long, n_tokens long, zeros array<long>, planes array<binary>, counts array<binary>, "
     "ids array<long>, ends array<long>"
 )
 
@@ -130,6 +131,9 @@ class WordEncoder:
     # letters and closing punctuation, which such tokenizers encode apart
     _WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:]+)")
     _OTHER = re.compile(r"[^\x00-\xff]|<\|")
+    # str.split() also splits at these control characters, which the tokenizers encode
+    _CONTROL = re.compile(r"[\x1c-\x1f]")
+    _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
     def __init__(self, tokenizer: str, remember: int = 500_000):
         self.tokenizer, self.remember = tokenizer, remember
@@ -177,9 +181,14 @@ class WordEncoder:
         self._add(sorted(new.difference(self.known)))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
 
+    def _words(self, text: str) -> list[str]:
+        if self.folds and not self._OTHER.search(text):
+            text = text.lower()
+        return [w for w in self._SPACES.split(text) if w] if self._CONTROL.search(text) else text.split()
+
     def encode(self, texts: list[str], end_id: int | None) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` behind them."""
-        words = [(t.lower() if self.folds and not self._OTHER.search(t) else t).split() for t in texts]
+        words = [self._words(t) for t in texts]
         self._learn(set().union(*words))
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         find = self.known.__getitem__
@@ -191,16 +200,17 @@ def write_tokens(
 ) -> None:
     """Write the ids of all texts, in ascending order of ``id_col``, as shards to ``path``.
 
-    ``id_col`` holds unique integers; ``tokenizer`` is the content of a tokenizer file.
+    ``id_col`` holds integers; nulls come first, and rows that share one come in any order.
+    ``tokenizer`` is the content of a tokenizer file.
     Null and empty texts have no ids but ``end_id``.  A shard ends with the document that
     fills it, and a longer document fills one alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer))
 
-    def shard(ids: list[int], tokens: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    def pack(shard: int, ids: list[int], tokens: list[np.ndarray], bits: int) -> pa.RecordBatch:
         flat = np.concatenate(tokens)
         matrix = WaveletMatrix.build(flat.astype(np.uint16) if bits <= 16 else flat, bits)
-        row = [ids[0], matrix.size, matrix.zeros, matrix.planes, matrix.counts, ids, np.cumsum([len(t) for t in tokens]).tolist()]
+        row = [shard, matrix.size, matrix.zeros, matrix.planes, matrix.counts, ids, np.cumsum([len(t) for t in tokens]).tolist()]
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
 
@@ -208,16 +218,17 @@ def write_tokens(
         encoder = shared.value
         bits = max(encoder.library.get_vocab_size() - 1, end_id or 0).bit_length()
         ids, tokens, size = [], [], 0
+        shard = TaskContext.get().partitionId() << 32  # grows with the ids
         for part in slices(batches, "text"):
             for i, t in zip(part["id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()], end_id)):
                 ids.append(i)
                 tokens.append(t)
                 size += len(t)
                 if size >= SHARD_TOKENS:
-                    yield shard(ids, tokens, bits)
-                    ids, tokens, size = [], [], 0
+                    yield pack(shard, ids, tokens, bits)
+                    ids, tokens, size, shard = [], [], 0, shard + 1
         if ids:
-            yield shard(ids, tokens, bits)
+            yield pack(shard, ids, tokens, bits)
 
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(run, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
@@ -233,10 +244,10 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", tokens:
     before it), ``n_tokens``, ``crc32`` of its ids as little-endian 32-bit integers and,
     unless ``tokens`` is false, the ids themselves."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     # one short row per shard, each of which holds about a million ids
-    starts = shards.select("first_id", "n_tokens").select("first_id", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
-    names = ["first_id", "id", "start", "n_tokens", "crc32"] + ["tokens"] * tokens
+    starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
+    names = ["shard", "id", "start", "n_tokens", "crc32"] + ["tokens"] * tokens
 
     def run(batches):
         for batch in batches:
@@ -246,15 +257,15 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", tokens:
                 ends = np.array(row["ends"], np.int64)
                 begins = np.concatenate([[0], ends[:-1]])
                 columns = [
-                    pa.array([row["first_id"]] * len(ends), pa.int64()), pa.array(row["ids"], pa.int64()), pa.array(begins), pa.array(ends - begins),
+                    pa.array([row["shard"]] * len(ends), pa.int64()), pa.array(row["ids"], pa.int64()), pa.array(begins), pa.array(ends - begins),
                     pa.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)], pa.int64()),
                 ]
                 if tokens:
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "first_id long, id long, start long, n_tokens long, crc32 long" + ", tokens array<int>" * tokens
+    schema = "shard long, id long, start long, n_tokens long, crc32 long" + ", tokens array<int>" * tokens
     docs = shards.mapInArrow(run, schema)
-    return docs.join(starts, "first_id").select(
+    return docs.join(starts, "shard").select(
         F.col("id").alias(id_col), (F.col("start") + F.col("shard_start")).alias("start"), *names[3:]
     )
