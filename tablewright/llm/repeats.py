@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import mix, slices, window_hashes, word_hashes
@@ -64,6 +64,35 @@ def possible_windows(hashes: np.ndarray, at: np.ndarray, repeated: np.ndarray, w
     return place[(np.cumsum(change)[: len(hashes)] == 0) & (place + width <= ends)]
 
 
+def _spread(names: np.ndarray, owner: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(keys to group by, whether a name occurs again in this slice).
+
+    Only one row of a slice keeps a name that is already known to repeat; the others get
+    keys of their own, so that a name of many documents isn't left to one task.
+    """
+    _, at, inverse, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    again = counts[inverse] > 1
+    own = again & (at[inverse] != np.arange(len(names)))
+    salt = mix(mix(owner.astype(np.uint64)) + first.astype(np.uint64) + names)
+    return np.where(own, salt, names), again
+
+
+def _occurrences(hashes: np.ndarray, first: np.ndarray, at: np.ndarray, docs: pa.Array) -> pa.RecordBatch:
+    """A row for each hash that starts at word ``first`` of the slice."""
+    owner = np.searchsorted(at, first, side="right") - 1
+    docs = docs.take(pa.array(owner))
+    keys, again = _spread(hashes, docs.fill_null(0).to_numpy(), first)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys.view(np.int64)), docs, pa.array((first - at[owner]).astype(np.int32)), pa.array(again)], names=["key", "doc", "first", "again"]
+    )
+
+
+def _repeated(occurrences: DataFrame, out: str) -> DataFrame:
+    """Per document the first words, as array ``out``, of what occurs more than once."""
+    several = F.count("*").over(Window.partitionBy("key")) > 1
+    return occurrences.withColumn("several", several).filter("several OR again").groupBy("doc").agg(F.collect_list("first").alias(out))
+
+
 def _local(lists: pa.Array, at: np.ndarray) -> np.ndarray:
     """Positions in a slice from one list of positions in each text; null has none."""
     counts = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
@@ -88,30 +117,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             hashes, at = word_hashes(part["text"])
             if len(hashes):
                 names, start, _ = symbols(hashes, at)
-                owner = np.searchsorted(at, start, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), part["doc"].take(pa.array(owner)), pa.array((start - at[owner]).astype(np.int32))],
-                    names=["name", "doc", "first"],
-                )
+                yield _occurrences(names, start, at, part["doc"])
 
-    named = texts.mapInArrow(name, "name long, doc long, first int")
-    again = named.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
-    repeated = named.join(again, "name").groupBy("doc").agg(F.collect_list("first").alias("symbols"))
+    rows = "key long, doc long, first int, again boolean"
+    repeated = _repeated(texts.mapInArrow(name, rows), "symbols")
 
     def compare(batches):
         for part in slices(batches, "text"):
             hashes, at = word_hashes(part["text"])
             if len(hashes) >= width:
                 first = possible_windows(hashes, at, _local(part["symbols"], at), width)
-                owner = np.searchsorted(at, first, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(window_hashes(hashes, width)[first].view(np.int64)), part["doc"].take(pa.array(owner)), pa.array((first - at[owner]).astype(np.int32))],
-                    names=["window", "doc", "first"],
-                )
-
-    windows = texts.join(repeated, "doc", "left").mapInArrow(compare, "window long, doc long, first int")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    found = windows.join(again, "window").groupBy("doc").agg(F.collect_list("first").alias("windows"))
+                yield _occurrences(window_hashes(hashes, width)[first], first, at, part["doc"])
+
+    found = _repeated(texts.join(repeated, "doc", "left").mapInArrow(compare, rows), "windows")
 
     def remove(batches):
         for part in slices(batches, "text"):
