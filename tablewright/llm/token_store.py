@@ -129,13 +129,13 @@ class WordEncoder:
     """
 
     # letters and closing punctuation, which such tokenizers encode apart
-    _WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:]+)")
+    _WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:]*)")
     _OTHER = re.compile(r"[^\x00-\xff]|<\|")
     # str.split() also splits at these control characters, which the tokenizers encode
     _CONTROL = re.compile(r"[\x1c-\x1f]")
     _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
-    def __init__(self, tokenizer: str, remember: int = 500_000):
+    def __init__(self, tokenizer: str, remember: int = 1_000_000):
         self.tokenizer, self.remember = tokenizer, remember
         self._load()
 
@@ -154,35 +154,52 @@ class WordEncoder:
         self.folds = self.library.normalizer is not None and self.library.normalizer.normalize_str("AÉ") == "aé"
         if [t for t, _ in self.library.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
             raise ValueError("tokenizers with tokens that hold white space aren't supported")
+        suffix = self.library.model.end_of_word_suffix
+        self.closing = None
+        if suffix:
+            self.closing = np.zeros(self.library.get_vocab_size(), bool)
+            self.closing[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _add(self, words: list[str]) -> None:
-        if not words:
-            return
-        found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, ends.tolist(), ends[1:].tolist()))
+        """Encode words one by one in a single call."""
+        if words:
+            found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
+            self._keep(words, found.ids, np.searchsorted(found.word_ids, np.arange(len(words) + 1)))
+
+    def _add_plain(self, words: list[str]) -> None:
+        """Encode words of letters or of punctuation alone, as one text: each ends with the
+        first id that closes a word."""
+        if words:
+            (found,) = self.library.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            self._keep(words, found.ids, np.append(0, np.flatnonzero(self.closing[found.ids]) + 1))
+
+    def _keep(self, words: list[str], ids: list[int], ends: np.ndarray) -> None:
+        data, ends = np.array(ids, "<u4").tobytes(), (4 * ends).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, ends[:-1], ends[1:], strict=True))
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.remember // 2:
             self.older, self.known = self.known, {}
-        split, new = {}, set()
+        split, plain, other = [], set(), []
         for word in words.difference(self.known):
             ids = self.older.get(word)
             if ids is not None:
                 self.known[word] = ids
-            elif m := self._WORD.fullmatch(word):
-                split[word] = m.groups()
-                new.update(m.groups())
+            elif self.closing is not None and (m := self._WORD.fullmatch(word)):
+                split.append((word, m[1], m[2]))
+                plain.add(m[1])
+                plain.add(m[2])
             else:
-                new.add(word)
-        self._add(sorted(new.difference(self.known)))
-        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
+                other.append(word)
+        plain.discard("")
+        self._add_plain(list(plain.difference(self.known)))
+        self._add(other)
+        self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, a, b in split)
 
     def _words(self, text: str) -> list[str]:
-        if self.folds and not self._OTHER.search(text):
+        if self.folds and not (self._OTHER.search(text) if not text.isascii() else "<|" in text):
             text = text.lower()
         return [w for w in self._SPACES.split(text) if w] if self._CONTROL.search(text) else text.split()
 
@@ -219,7 +236,7 @@ def write_tokens(
         bits = max(encoder.library.get_vocab_size() - 1, end_id or 0).bit_length()
         ids, tokens, size = [], [], 0
         shard = TaskContext.get().partitionId() << 32  # grows with the ids
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", limit=8 << 20):
             for i, t in zip(part["id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()], end_id)):
                 ids.append(i)
                 tokens.append(t)
