@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.stored import stored
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE = 3
@@ -26,6 +28,10 @@ def words(text: str | Column) -> Column:
     return F.array_remove(F.split(lowered, NOT_WORD), "")
 
 
+def _fingerprint(words: Column) -> Column:
+    return F.xxhash64(F.array_join(words, " "))
+
+
 def _shingle(array: str, at: Column, width: int) -> Column:
     """Hash of ``width`` consecutive words from 0-based position ``at``."""
     return F.xxhash64(F.lit(width), *(F.get(F.col(array), at + k) for k in range(width)))
@@ -43,12 +49,12 @@ def _shingles(df: DataFrame, array: str, widths: list[int], *keep: str) -> DataF
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """item, words and window (the words joined by spaces) for each run of ``width`` words
-    of an item; an item with fewer words is one window."""
+    """item, words and window (a hash of the words) for each run of ``width`` words of an
+    item; an item with fewer words is one window."""
     own = items.select(F.col(id_col).cast("string").alias("item"), words(text_col).alias("all")).filter(F.size("all") > 0)
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - (width - 1), F.lit(1))))
     return own.withColumn("start", start).select("item", F.slice("all", F.col("start"), width).alias("words")).withColumn(
-        "window", F.array_join("words", " ")
+        "window", _fingerprint(F.col("words"))
     ).distinct()
 
 
@@ -63,7 +69,7 @@ def find_contamination(
     items without words or id count nowhere.  Other columns are left out.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    windows = benchmark_windows(items, item_id_col, item_text_col, width).filter("item IS NOT NULL").checkpoint()
+    windows = stored(benchmark_windows(items, item_id_col, item_text_col, width).filter("item IS NOT NULL"))
     distinct = windows.select("window", "words").distinct()
     # windows shorter than a shingle need shingles of their own length: at most SHINGLE lengths
     lengths = sorted(r[0] for r in distinct.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect())
@@ -81,15 +87,14 @@ def find_contamination(
         of_items = of_items.unionByName(part)
 
     corpus = _shingles(texts.select("doc", words("text").alias("words")), "words", lengths, "doc")
-    vocabulary = of_items.select("shingle").distinct().checkpoint()
+    vocabulary = stored(of_items.select("shingle").distinct())
     counts = corpus.join(vocabulary, "shingle", "left_semi").groupBy("shingle").agg(F.count("*").alias("n"))
-    rarest = (
+    rarest = stored(
         of_items.join(counts, "shingle")  # a window with a shingle that no document has can't occur
         .groupBy("window")
         .agg(F.min(F.struct("n", "shingle", "at")).alias("first"), F.count("*").alias("known"), F.first(F.size("words")).alias("length"))
         .filter(F.col("known") == F.col("length") - F.least(F.col("length"), F.lit(SHINGLE)) + 1)
         .select("window", "length", "first.shingle", F.col("first.at").alias("offset"))
-        .checkpoint()
     )
     found = (
         corpus.join(rarest, "shingle")
@@ -99,16 +104,15 @@ def find_contamination(
     )
 
     occurs = lambda c: (c.start + c.length <= F.size("words")) & (
-        F.array_join(F.slice("words", c.start + 1, c.length), " ") == c.window
+        _fingerprint(F.slice("words", c.start + 1, c.length)) == c.window
     )
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda c: F.sequence(c.start, c.start + c.length - 1))))
-    judged = (
+    judged = stored(
         texts.join(found, "doc", "left")
         .withColumn("words", words("text"))
         .select("doc", F.size("words").alias("n_words"), F.filter("candidates", occurs).alias("hits"))
         .select("doc", "n_words", F.when(F.size("hits") > 0, F.size(covered)).otherwise(0).alias("n_hit"),
                 F.array_distinct(F.transform("hits", lambda c: c.window)).alias("windows"))
-        .checkpoint()
     )
     named = (
         judged.filter("n_hit > 0").select("doc", F.explode("windows").alias("window"))

@@ -37,7 +37,7 @@ class PieceCodec:
     of them goes.
     """
 
-    def __init__(self, model: bytes, check: bool = True, remember: int = 500_000):
+    def __init__(self, model: bytes, check: bool = True, remember: int = 1_000_000):
         self.model, self.check, self.remember = model, check, remember
         self._load()
 

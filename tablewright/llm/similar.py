@@ -17,10 +17,11 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
+from tablewright.llm.stored import stored
 from tablewright.llm.text import mix, slices, window_hashes, word_hashes
 
 SCAN_COST = 8  # cost of an entry of an inverted list, in enumerated subsets
@@ -73,7 +74,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         owners.append(some)
         hashes.append(window_hashes(words, int(n), seed=100 + int(n))[at[some]])
     owner, hashes = np.concatenate(owners), np.concatenate(hashes)
-    order = np.lexsort((hashes, owner))
+    # by owner, then hash: a stable sort of few distinct owners is a fast radix sort
+    order = np.argsort(hashes)
+    order = order[np.argsort(owner[order].astype(np.uint16 if len(texts) <= 1 << 16 else np.int64), kind="stable")]
     owner, hashes = owner[order], hashes[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
@@ -139,7 +142,8 @@ def describe_sets(texts: DataFrame, width: int, rule: Similarity, frequent: np.n
             if len(known):
                 at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 common = np.where(known[at] == hashes, places[at] + 1, 0)
-            ordered = np.lexsort((hashes, common, owner))
+            # few shingles are frequent, so that this is nearly in order already
+            ordered = np.argsort(owner * (len(known) + 1) + common, kind="stable")
             place = np.arange(len(hashes)) - starts[owner]
             first = np.where(sizes > small, rule.first(sizes), 0)
             chosen = place < first[owner]
@@ -158,6 +162,30 @@ def describe_sets(texts: DataFrame, width: int, rule: Similarity, frequent: np.n
     return texts.mapInArrow(run, "doc long, n long, print1 long, print2 long, firsts array<long>, subsets array<struct<key:long,size:long>>")
 
 
+def shared_firsts(sets: DataFrame) -> DataFrame:
+    """Edges (a, b) that lead from each set to all that share one of its first shingles.
+
+    The sets of one Arrow batch link among themselves first, and one of them stands for
+    the others, so that a shingle of very many sets isn't left to one task.
+    """
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("firsts")
+            keys = lists.flatten().to_numpy(zero_copy_only=False)
+            docs = np.repeat(batch.column("doc").to_numpy(zero_copy_only=False), pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))
+            _, at, inverse = np.unique(keys, return_index=True, return_inverse=True)
+            first = docs[at]
+            other = first[inverse] != docs
+            pairs = np.unique(np.stack([docs[other], first[inverse][other]]), axis=1)
+            for key, a, b in ((keys[at], first, first), (mix(pairs[0].astype(np.uint64)).view(np.int64), *pairs)):
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(b)], names=["key", "a", "b"])
+
+    least = F.min("a").over(Window.partitionBy("key"))
+    met = sets.select("doc", "firsts").mapInArrow(run, "key long, a long, b long").withColumn("least", least)
+    return met.select("a", F.when(F.col("a") == F.col("b"), F.col("least")).otherwise(F.col("b")).alias("b"))
+
+
 def link_gathered(texts: pa.Array, width: int, rule: Similarity) -> np.ndarray:
     """Component number of each text under the links among ``texts``.
 
@@ -206,23 +234,21 @@ def near_duplicates(
     text = F.col(text_col)
     lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), lowered.alias("text"))
-    sets = describe_sets(texts, width, rule, frequent_shingles(texts, width)).checkpoint()
+    sets = stored(describe_sets(texts, width, rule, frequent_shingles(texts, width)))
 
     # equal sets link; only the first document of each goes on
     prints = ["n", "print1", "print2"]
     firsts = sets.filter("n > 0").groupBy(*prints).agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
-    copies = sets.select("doc", *prints).join(firsts.filter("copies > 1"), prints).select(F.col("doc").alias("a"), F.col("first").alias("b")).filter("a != b").checkpoint()
-    distinct = sets.join(copies.select(F.col("a").alias("doc")), "doc", "left_anti")
+    copies = sets.select("doc", *prints).join(firsts.filter("copies > 1"), prints).select(F.col("doc").alias("a"), F.col("first").alias("b")).filter("a != b")
+    copies = stored(copies)
+    distinct = sets.filter("doc IS NOT NULL AND size(firsts) > 0").join(copies.select(F.col("a").alias("doc")), "doc", "left_anti")
 
-    subsets = distinct.select("doc", "n", F.explode("subsets").alias("s")).select("doc", "n", "s.key", "s.size")
+    subsets = sets.filter("size(subsets) > 0").select("doc", "n", F.explode("subsets").alias("s")).select("doc", "n", "s.key", "s.size")
     hubs = subsets.groupBy("key").agg(F.min(F.struct("n", "doc")).alias("hub"), F.count("*").alias("sets")).filter("sets > 1")
     # sets of the larger size link through one of the smaller size only
     links = subsets.join(hubs, "key").filter("hub.n = size").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
 
-    entries = distinct.select("doc", F.explode("firsts").alias("key"))
-    lists = entries.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("sets")).filter("sets > 1")
-    gathered = connected_components(entries.join(lists, "key").select(F.col("doc").alias("a"), F.col("hub").alias("b")))
-
+    gathered = connected_components(shared_firsts(distinct))
     members = gathered.join(sets.select(F.col("doc").alias("node"), "n"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # a gathering too large for one task is cut into blocks, and each pair of blocks is compared
