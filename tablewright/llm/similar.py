@@ -2,7 +2,7 @@
 
 The join is size-aware.  Small sets enumerate all subsets of the size that two similar
 sets must share, so that equal subsets are links.  Large sets go into inverted lists: two
-similar sets share one of their first shingles in an order that puts frequent ones last.
+similar sets share one of their first shingles in an order that puts rare ones first.
 The lists gather the sets that may be similar, and scans of the full inverted lists of
 such a gathering give the exact overlaps.  The boundary between both ways is the size from
 which enumerating costs more than scanning.
@@ -25,8 +25,10 @@ from tablewright.llm.stored import stored
 from tablewright.llm.text import mix, slices, window_hashes, word_hashes
 
 SCAN_COST = 8  # cost of an entry of an inverted list, in enumerated subsets
-SAMPLE_SHINGLES = 1_000_000  # shingles counted together to find frequent ones
-MAX_FREQUENT = 200_000
+# Sets above this size are ordered by a quarter of all shingles, chosen by hash.  Two linked
+# sets differ in so few shingles that they share some of that quarter, but for a chance
+# below one in a billion.
+SAMPLED_ABOVE = 60
 BLOCK_SHINGLES = 2_000_000
 
 
@@ -83,40 +85,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], hashes[new]
 
 
-def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Hashes of shingles that many texts share, the most frequent last.
+def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
-    They only order the shingles, so that a common passage doesn't gather all texts that
-    hold it; which ones are missing here never changes a result.
-    """
-
-    def count(batches):
-        parts, size, rows = [], 0, 0
 
-        def frequent():
-            hashes, n = np.unique(np.concatenate(parts), return_counts=True)
-            some = n >= max(8, rows // 500)
-            return pa.record_batch([pa.array(hashes[some].view(np.int64)), pa.array(n[some])], names=["shingle", "n"])
-
-        for part in slices(batches, "text"):
-            parts.append(shingle_sets(part["text"], width)[1])
-            size, rows = size + len(parts[-1]), rows + len(part)
-            if size >= SAMPLE_SHINGLES:
-                yield frequent()
-                parts, size, rows = [], 0, 0
-        if parts:
-            yield frequent()
-
-    found = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = found.orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toArrow()
-    return found["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
-
-
-def describe_sets(texts: DataFrame, width: int, rule: Similarity, frequent: np.ndarray) -> DataFrame:
-    """Per text: doc, its number of shingles n, a 128-bit fingerprint of the set, and the
-    keys under which linked sets meet: subsets of small sets, first shingles of large ones."""
-    by_hash = np.argsort(frequent)
-    shared = texts.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash))  # MAX_FREQUENT entries
+def describe_sets(texts: DataFrame, width: int, rule: Similarity) -> DataFrame:
+    """Per text: doc, its number of shingles n, a 128-bit fingerprint of the set, and what
+    linked sets meet by: subsets of small sets, and shingles of larger ones, all of them or
+    a quarter."""
     small = rule.boundary()
 
     def subsets(hashes: list[int]) -> list[tuple[int, int]]:
@@ -128,7 +105,6 @@ def describe_sets(texts: DataFrame, width: int, rule: Similarity, frequent: np.n
         return out
 
     def run(batches):
-        known, places = shared.value
         for part in slices(batches, "text"):
             owner, hashes = shingle_sets(part["text"], width)
             rows = len(part)
@@ -138,52 +114,39 @@ def describe_sets(texts: DataFrame, width: int, rule: Similarity, frequent: np.n
             prints = np.zeros((2, rows), np.uint64)
             for k in range(2):
                 prints[k, some] = np.add.reduceat(mix(hashes + np.uint64(k + 1)), starts[some]) if len(some) else 0
-            common = np.zeros(len(hashes), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                common = np.where(known[at] == hashes, places[at] + 1, 0)
-            # few shingles are frequent, so that this is nearly in order already
-            ordered = np.argsort(owner * (len(known) + 1) + common, kind="stable")
-            place = np.arange(len(hashes)) - starts[owner]
-            first = np.where(sizes > small, rule.first(sizes), 0)
-            chosen = place < first[owner]
-            keys = hashes[ordered][chosen].view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[chosen], minlength=rows))])
+            size = sizes[owner]
+            whole = (size > small) & (size <= 100 * SAMPLED_ABOVE // rule.percent)
+            quarter = (size > SAMPLED_ABOVE) & (hashes % np.uint64(4) == 0)
             light = [
                 [{"key": k, "size": s} for k, s in subsets(hashes[starts[i] : starts[i] + sizes[i]].tolist())]
                 if 0 < sizes[i] <= 100 * small // rule.percent else [] for i in range(rows)
             ]
             yield pa.RecordBatch.from_arrays([
                 part["doc"], pa.array(sizes.astype(np.int64)), *(pa.array(p.view(np.int64)) for p in prints),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys)),
+                *(_lists(hashes[kept], owner[kept], rows) for kept in (whole, quarter)),
                 pa.array(light, pa.list_(pa.struct([("key", pa.int64()), ("size", pa.int64())]))),
-            ], names=["doc", "n", "print1", "print2", "firsts", "subsets"])
+            ], names=["doc", "n", "print1", "print2", "whole", "quarter", "subsets"])
 
-    return texts.mapInArrow(run, "doc long, n long, print1 long, print2 long, firsts array<long>, subsets array<struct<key:long,size:long>>")
+    return texts.mapInArrow(run, "doc long, n long, print1 long, print2 long, whole array<long>, quarter array<long>, subsets array<struct<key:long,size:long>>")
 
 
-def shared_firsts(sets: DataFrame) -> DataFrame:
-    """Edges (a, b) that lead from each set to all that share one of its first shingles.
+def shared_firsts(sets: DataFrame, shingles: str, copies: DataFrame, rule: Similarity) -> DataFrame:
+    """Edges (a, b) between sets that share one of their first shingles, the rarest of those
+    in the column ``shingles``; each edge leads to the smallest document of such a group.
 
-    The sets of one Arrow batch link among themselves first, and one of them stands for
-    the others, so that a shingle of very many sets isn't left to one task.
+    Shingles of a single set link nothing, so only their number is kept.
     """
-
-    def run(batches):
-        for batch in batches:
-            lists = batch.column("firsts")
-            keys = lists.flatten().to_numpy(zero_copy_only=False)
-            docs = np.repeat(batch.column("doc").to_numpy(zero_copy_only=False), pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))
-            _, at, inverse = np.unique(keys, return_index=True, return_inverse=True)
-            first = docs[at]
-            other = first[inverse] != docs
-            pairs = np.unique(np.stack([docs[other], first[inverse][other]]), axis=1)
-            for key, a, b in ((keys[at], first, first), (mix(pairs[0].astype(np.uint64)).view(np.int64), *pairs)):
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(b)], names=["key", "a", "b"])
-
-    least = F.min("a").over(Window.partitionBy("key"))
-    met = sets.select("doc", "firsts").mapInArrow(run, "key long, a long, b long").withColumn("least", least)
-    return met.select("a", F.when(F.col("a") == F.col("b"), F.col("least")).otherwise(F.col("b")).alias("b"))
+    same = Window.partitionBy("key")
+    n = F.col("n")
+    several = (
+        sets.select("doc", "n", F.size(shingles).alias("all"), F.explode(shingles).alias("key"))
+        .withColumn("sets", F.count("*").over(same)).filter("sets > 1")
+        .groupBy("doc").agg(F.first("n").alias("n"), F.first("all").alias("all"), F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("shared"))
+        .join(copies.select(F.col("a").alias("doc")), "doc", "left_anti")
+    )
+    left = n - F.ceil(n * rule.percent / 100) + 1 - (F.col("all") - F.size("shared"))
+    firsts = several.select("doc", F.explode(F.slice("shared", F.lit(1), F.greatest(left, F.lit(0)).cast("int"))).alias("s"))
+    return firsts.select(F.col("doc").alias("a"), F.col("s.key").alias("key")).select("a", F.min("a").over(same).alias("b"))
 
 
 def link_gathered(texts: pa.Array, width: int, rule: Similarity) -> np.ndarray:
@@ -234,21 +197,22 @@ def near_duplicates(
     text = F.col(text_col)
     lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), lowered.alias("text"))
-    sets = stored(describe_sets(texts, width, rule, frequent_shingles(texts, width)))
+    sets = stored(describe_sets(texts, width, rule))
 
-    # equal sets link; only the first document of each goes on
+    # equal sets link, and the first document of them stands for all
     prints = ["n", "print1", "print2"]
     firsts = sets.filter("n > 0").groupBy(*prints).agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
     copies = sets.select("doc", *prints).join(firsts.filter("copies > 1"), prints).select(F.col("doc").alias("a"), F.col("first").alias("b")).filter("a != b")
     copies = stored(copies)
-    distinct = sets.filter("doc IS NOT NULL AND size(firsts) > 0").join(copies.select(F.col("a").alias("doc")), "doc", "left_anti")
 
     subsets = sets.filter("size(subsets) > 0").select("doc", "n", F.explode("subsets").alias("s")).select("doc", "n", "s.key", "s.size")
     hubs = subsets.groupBy("key").agg(F.min(F.struct("n", "doc")).alias("hub"), F.count("*").alias("sets")).filter("sets > 1")
     # sets of the larger size link through one of the smaller size only
     links = subsets.join(hubs, "key").filter("hub.n = size").select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"))
 
-    gathered = connected_components(shared_firsts(distinct))
+    gathered = connected_components(
+        shared_firsts(sets, "whole", copies, rule).unionByName(shared_firsts(sets, "quarter", copies, rule))
+    )
     members = gathered.join(sets.select(F.col("doc").alias("node"), "n"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # a gathering too large for one task is cut into blocks, and each pair of blocks is compared
