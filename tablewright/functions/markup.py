@@ -87,6 +87,7 @@ class _PageScan(HTMLParser):
     def __init__(self, selector: Selector) -> None:
         super().__init__(convert_charrefs=True)
         self.selector = selector
+        self.in_text = False  # the parser may hand over one text node in pieces
         self.stack: list[_Open] = []
         self.found_container = False
         self.in_container = 0
@@ -131,7 +132,11 @@ class _PageScan(HTMLParser):
                 return
 
     # -- events ------------------------------------------------------------
+    def handle_comment(self, data: str) -> None:
+        self.in_text = False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.in_text = False
         if tag in ("td", "th"):
             self._close_in_table({"td", "th"})
         elif tag == "tr":
@@ -192,6 +197,7 @@ class _PageScan(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        self.in_text = False
         if tag in ("td", "th", "tr") or tag in _SECTIONS:
             self._close_in_table({tag})
             return
@@ -203,10 +209,12 @@ class _PageScan(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack or self.stack[-1].tag in _RAW_TEXT:
             return
-        for cell in self.open_cells:
-            cell.parts.append(data)
-        for header in self.open_headers:
-            header.parts.append(data)
+        for cell in (*self.open_cells, *self.open_headers):
+            if self.in_text and cell.parts:
+                cell.parts[-1] += data
+            else:
+                cell.parts.append(data)
+        self.in_text = True
 
 
 def outer_text(cell: _Cell) -> str:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import strip_text
-from tablewright.operators.skew import join_split_hot
 
 _BIGINT_DIGITS = r"^[0-9]+$"
 
@@ -71,20 +70,18 @@ def first_invoice_per_order(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def invoice_lookup(
-    keys: DataFrame, firsts: DataFrame, max_hot: int = 1000, min_rows: int = 1_000_000, min_bytes: int | None = None
-) -> DataFrame:
+def invoice_lookup(keys: DataFrame, firsts: DataFrame) -> DataFrame:
     """Answer every request: request_id, order_number, invoice_number ('' if none), found.
 
-    For large inputs (see ``operators.skew.hot_keys``), orders requested by at least
-    1/max_hot of them (such as a standing order) are answered map-side from a
-    broadcast of their few answers; the rest use a shuffle join.
+    Rejected requests have no order number and are answered without the join, which
+    adaptive execution splits where many requests name one order.
     """
+    accepted = F.col("status") == "ok"
     answers = firsts.select("order_number", F.col("invoice_number").alias("_answer"))
-    sizes = {} if min_bytes is None else {"min_bytes": min_bytes}
-    joined = join_split_hot(keys, answers, "order_number", "left", max_hot, min_rows, **sizes)
-    invoice = F.when(F.col("status") == "ok", F.coalesce(F.col("_answer"), F.lit(""))).otherwise(F.lit(""))
-    return joined.select(
+    joined = keys.filter(accepted).join(answers, "order_number", "left")
+    rest = keys.filter(~F.coalesce(accepted, F.lit(False))).withColumn("_answer", F.lit(None).cast("string"))
+    invoice = F.coalesce(F.col("_answer"), F.lit(""))
+    return joined.unionByName(rest).select(
         "request_id", "order_number", invoice.alias("invoice_number"), (invoice != "").alias("found")
     )
 
@@ -124,17 +121,11 @@ def _parsed_body() -> Column:
     """The body as a variant, or null when it is not one complete JSON document.
 
     Spark's parser stops after the first value, so a body with text after it
-    (``[1] x``) would parse; such a body must instead end, after JSON whitespace,
-    with the closing character of its top-level array or object."""
-    v = F.try_parse_json(F.col("body"))
-    last = F.substring(F.regexp_replace(F.col("body"), r"[ \t\n\r]+$", ""), -1, 1)
-    kind = F.schema_of_variant(v)
-    closed = (
-        F.when(kind.startswith("ARRAY"), last == "]")
-        .when(kind.startswith("OBJECT"), last == "}")
-        .otherwise(F.lit(True))
-    )
-    return F.when(closed, v)
+    (``[1] x``) would parse.  Such a body fails inside an array or an object."""
+    body = F.col("body")
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    named = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull()
+    return F.when(alone & named, F.try_parse_json(body))
 
 
 def _as_array(v: Column) -> Column:

@@ -117,20 +117,13 @@ def parse_pages(snapshots: DataFrame, page_type: str | None = None, collapse: bo
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python pass at least one partition per core.
+    """Deal the rows evenly to as many tasks as the session shuffles to.
 
-    A large input already scans as many splits and is left alone, so raw bodies are
-    not shuffled.  A small one (a single Parquet row group scans as one partition) is
-    spread round-robin, so not even a large group of replayed copies of one page can
-    land in a single task; Spark sorts before a round-robin repartition, so a retried
-    task sees the same rows.
+    Parsing a page takes far longer than moving it, and neither large files nor many
+    copies of one page may leave the pass to a few tasks.  Spark sorts the rows first, so
+    a task that runs again sees the same ones.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan's own splits
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 # -- any stored documents ----------------------------------------------------------
@@ -200,11 +193,11 @@ def top20_width() -> Column:
 
 
 def top20_valid() -> Column:
-    """Status 200 with a body, a container, and a widest body row of exactly 3
-    cells (or no cells at all)."""
+    """Status 200 with a body, a container, and a widest body row of exactly 3 cells, or
+    no body row at all."""
     return (
         (F.col("page_type") == "top20") & _accepted() & F.col("has_container")
-        & top20_width().isin(0, 3)
+        & ((top20_width() == 3) | (F.size(_body_rows("container_rows")) == 0))
     )
 
 

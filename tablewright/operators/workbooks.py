@@ -15,8 +15,8 @@ from tablewright.functions.text import MONTHS, export_name
 
 # Cell texts a spreadsheet reader treats as missing.
 NA_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "#N/A", "None"]
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SHEET = ["workbook", "sheet"]
 # Rows of the Data sheet: row 1 month names, row 2 sub-headers, slots from row 3.
 DATA_FIRST_SLOT_ROW = 3
@@ -113,14 +113,18 @@ def _as_boolean(v: Column) -> Column:
 
 def json_string(c: Column) -> Column:
     """A JSON string literal of ``c`` (quotes and escapes included)."""
-    return F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1)
+    record = F.to_json(F.struct(c.alias("v")))  # {"v":...}
+    return F.substr(record, F.lit(6), F.length(record) - 6)
 
 
 def json_value(v: Column, dtype: Column) -> Column:
     """The JSON text of a cell for its column type; 'null' for missing values."""
+    # numbers beyond the type's range keep their own text, without a plus or leading zeros
+    plain = F.regexp_replace(v, r"^\+?(-?)0*(?=[0-9])", "$1")
+    double = v.try_cast("double")
     text = (
-        F.when(dtype == "bigint", v.try_cast("bigint").cast("string"))
-        .when(dtype == "double", v.try_cast("double").cast("string"))
+        F.when(dtype == "bigint", F.coalesce(v.try_cast("bigint").cast("string"), plain))
+        .when(dtype == "double", F.when(F.abs(double) < float("inf"), double.cast("string")).otherwise(F.when(v.rlike("[0-9]"), plain)))
         .when(dtype == "boolean", F.when(_as_boolean(v), "true").otherwise("false"))
         .otherwise(json_string(v))
     )

@@ -14,7 +14,7 @@ from tablewright.operators import history as H
 from tablewright.operators import pages as P
 from tablewright.operators import workbooks as W
 from tablewright.session import new_run_dir
-from tablewright.sources.sinks import export_json, publish, replace_partitions, write_table
+from tablewright.sources.sinks import committed, export_json, publish, read_export, write_table
 from tablewright.sources.tables import read_table
 
 
@@ -89,8 +89,7 @@ def today_header_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top20_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Top20 table with its latest valid page's rows."""
     path = f"{new_run_dir(spark, 'top20_state')}/top20"
-    replace_partitions(P.top20_sheet_state(_rankings(spark, tables_dir)), path, ["source"])
-    return spark.read.parquet(path).select(
+    return write_table(P.top20_sheet_state(_rankings(spark, tables_dir)), path, ["source"]).select(
         "source", "page_id", "snapshot_ts", "row_pos", "Rank", "Model", "Sales"
     )
 
@@ -98,8 +97,8 @@ def top20_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def today_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Today table unless its latest daily pages failed."""
     path = f"{new_run_dir(spark, 'today_state')}/today"
-    replace_partitions(P.today_sheet_state(_parsed(spark, tables_dir, "today", collapse=False)), path, ["source"])
-    return spark.read.parquet(path).select("source", "page_id", "row_pos", "col_pos", "header", "value")
+    state = P.today_sheet_state(_parsed(spark, tables_dir, "today", collapse=False))
+    return write_table(state, path, ["source"]).select("source", "page_id", "row_pos", "col_pos", "header", "value")
 
 
 def build_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +110,7 @@ def history_backfill_year_month(spark: SparkSession, tables_dir: str) -> DataFra
     """Full history keyed by year and month, written partitioned by source and year_month."""
     path = f"{new_run_dir(spark, 'history_year_month')}/history"
     hist = H.build_history(_rankings(spark, tables_dir), "year_month")
-    replace_partitions(hist, path, ["source", "year_month"])
-    return spark.read.parquet(path).select(
+    return write_table(hist, path, ["source", "year_month"]).select(
         "source", "year_month", "slot", "Model", "Sales", "snapshot_ts", "page_id"
     )
 
@@ -261,26 +259,29 @@ def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dic
     quarantine rejected pages; replace the Top20 and Today tables per source (a source
     whose pages failed keeps its table); commit the month-keyed history; export the
     refreshed tables as JSON records; publish to the primary target, then the mirror.
-    Returns the committed tables by name.
+    Returns the committed tables by name.  A refresh that was stopped goes on where it was
+    when it is called again with its ``run`` folder.
     """
     run = run or new_run_dir(spark, "refresh")
     parsed = write_table(_parsed(spark, tables_dir), f"{run}/parsed")
     quarantine = write_table(P.reject_malformed_pages(parsed), f"{run}/quarantine")
-    replace_partitions(P.top20_sheet_state(parsed), f"{run}/top20", ["source"])
-    replace_partitions(P.today_sheet_state(parsed), f"{run}/today", ["source"])
-    replace_partitions(H.build_history(parsed, "month"), f"{run}/history", ["source", "month"])
-    top20 = spark.read.parquet(f"{run}/top20")
-    today = spark.read.parquet(f"{run}/today")
-    history = spark.read.parquet(f"{run}/history").select(*H.HISTORY_COLUMNS)
+    states = {"top20": P.top20_sheet_state(parsed), "today": P.today_sheet_state(parsed), "history": H.build_history(parsed, "month")}
+    keys = {"top20": ["source"], "today": ["source"], "history": ["source", "month"]}
+    top20, today, history = (write_table(state, f"{run}/{name}", keys[name]) for name, state in states.items())
+    history = history.select(*H.HISTORY_COLUMNS)
     # The export reads each sheet several times (extent, names, types, rows), so the
     # laid-out cells are committed once instead of recomputed per read.
     sheets = write_table(refreshed_sheet_cells(top20, today, history), f"{run}/sheets")
     exports = refreshed_exports(sheets)
     export_json(exports, f"{run}/export", by=("source", "export_name"))
-    status = publish(spark, f"{run}/export", ("source", "export_name"), f"{run}/primary", f"{run}/mirror")
+    by = ("source", "export_name")
+    if committed(spark, f"{run}/publish"):
+        status = spark.read.parquet(f"{run}/publish")
+    else:
+        status = write_table(publish(spark, f"{run}/export", by, f"{run}/primary", f"{run}/mirror"), f"{run}/publish")
     return {
         "parsed": parsed, "quarantine": quarantine, "top20": top20, "today": today,
-        "history": history, "exports": spark.read.text(f"{run}/export"), "publish": status,
+        "history": history, "exports": read_export(spark, f"{run}/export", by), "publish": status,
     }
 
 

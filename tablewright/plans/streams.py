@@ -13,7 +13,7 @@ from tablewright.operators import learn as ML
 from tablewright.operators import lookup as L
 from tablewright.plans import pricing, training
 from tablewright.session import new_run_dir
-from tablewright.sources.sinks import write_table
+from tablewright.sources.sinks import committed, write_table
 from tablewright.sources.tables import read_table
 from tablewright.streaming import jobs as S
 
@@ -53,8 +53,9 @@ def lookup_requests_stream(spark: SparkSession, tables_dir: str, run: str | None
 def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Score student forms as they arrive with the saved classifier, each form once."""
     run = run or new_run_dir(spark, "student_forms_stream")
-    _, model_path = training.train_evaluate(spark, tables_dir, f"{run}/training")
-    model = ML.load_model(model_path)
+    if not committed(spark, f"{run}/training/evaluation"):  # a stream that resumes keeps its model
+        training.train_evaluate(spark, tables_dir, f"{run}/training")
+    model = ML.load_model(f"{run}/training/model")
     stream = S.read_stream(spark, tables_dir, "student_forms")
     query = S.score_forms_stream(
         stream, V.STUDENT_FORM, lambda b: training.score_forms(b, model), f"{run}/out", f"{run}/checkpoint"
@@ -66,8 +67,9 @@ def score_student_forms_stream(spark: SparkSession, tables_dir: str, run: str |
 def score_house_forms_stream(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Price house forms as they arrive with the saved price model, each form once."""
     run = run or new_run_dir(spark, "house_forms_stream")
-    _, model_path = pricing.fit_price(spark, tables_dir, f"{run}/training")
-    model = ML.load_model(model_path)
+    if not committed(spark, f"{run}/training/evaluation"):  # a stream that resumes keeps its model
+        pricing.fit_price(spark, tables_dir, f"{run}/training")
+    model = ML.load_model(f"{run}/training/model")
     stream = S.read_stream(spark, tables_dir, "house_forms")
     query = S.score_forms_stream(
         stream, V.HOUSE_FORM, lambda b: pricing.score_checked(b, model), f"{run}/out", f"{run}/checkpoint"

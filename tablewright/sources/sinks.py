@@ -24,17 +24,29 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Commit ``df`` as a new Parquet table (the path must not exist) and return it
-    read back.
+    """Commit ``df`` as a Parquet table and return it read back, with the types of ``df``.
+    A table that an earlier run of the same job committed there is returned as it is.
 
     Reading the committed files back cuts the lineage, so later steps of a job reuse
     the result instead of recomputing it, and a restarted job can start from it.
     """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    if not committed(df.sparkSession, path):
+        writer = df.write.mode("append")  # a stopped write leaves no committed file
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return read_committed(df, path)
+
+
+def read_committed(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns and types of ``df``, also where it is empty or
+    a partition value looks like a number."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` came to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def export_json(records: DataFrame, root: str, by: Sequence[str] = ("workbook", "export_name")) -> None:
@@ -43,12 +55,19 @@ def export_json(records: DataFrame, root: str, by: Sequence[str] = ("workbook",
 
     ``records`` has the ``by`` columns, ``position`` and ``record`` (a JSON object
     text with null fields kept).  Each line is ``{"position": n, "record": {...}}``,
-    so no task has to sort a whole file to keep the row order.
+    so no task has to sort a whole file to keep the row order.  An export that is
+    complete stays as it is.
     """
     line = F.concat(
         F.lit('{"position":'), F.col("position").cast("string"), F.lit(',"record":'), F.col("record"), F.lit("}")
     )
-    records.select(*by, line.alias("value")).write.mode("errorifexists").partitionBy(*by).text(root)
+    if not committed(records.sparkSession, root):
+        records.select(*by, line.alias("value")).write.mode("append").partitionBy(*by).text(root)
+
+
+def read_export(spark: SparkSession, root: str, by: Sequence[str] = ("workbook", "export_name")) -> DataFrame:
+    """The lines of an export as ``value``, with the columns of its folders as text."""
+    return spark.read.schema(", ".join(f"{c} string" for c in ("value", *by))).text(root)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,7 +85,7 @@ def _write_with_retries(write, attempts: int) -> tuple[bool, int, str | None]:
             write("errorifexists" if attempt == 1 else "overwrite")
             return True, attempt, None
         except Exception as exc:  # any failure of the write is retried
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
     return False, attempts, error
 
 
@@ -87,7 +106,7 @@ def publish(
     """
     def copy(src: str, dst: str):
         def run(mode: str):
-            spark.read.text(src).write.mode(mode).partitionBy(*by).text(dst)
+            read_export(spark, src, by).write.mode(mode).partitionBy(*by).text(dst)
         return run
 
     def refuse(target: str) -> tuple[bool, int, str]:
@@ -115,5 +134,5 @@ def publish(
         )
         for target, status, n, err in results
     ])
-    files = spark.read.text(exports_root).select(*by).distinct()
+    files = read_export(spark, exports_root, by).select(*by).distinct()
     return files.select(*by, F.inline(outcome))

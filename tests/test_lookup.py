@@ -72,15 +72,3 @@ def test_lookup_answers_every_request(spark):
     txns = _txns(spark, [(1, "TF", 10, "A", True, 1), (2, "TF", 12, None, True, 1)])
     got = {r.request_id: (r.invoice_number, r.found) for r in L.invoice_lookup(keys, L.first_invoice_per_order(L.open_invoices(txns))).collect()}
     assert got == {1: ("A", True), 2: ("", False), 3: ("", False), 4: ("", False), 5: ("A", True)}
-
-
-def test_lookup_with_a_hot_order_split_out(spark):
-    # made-up requests: a third ask for one standing order
-    keys = L.clean_lookup_keys(spark.createDataFrame(
-        [(i, "5000000000" if i % 3 == 0 else str(i % 40), None) for i in range(600)], SCHEMAS["lookup_requests"]
-    ))
-    txns = _txns(spark, [(1, "TF", 5000000000, "S", True, 1)] + [(10 + i, "TF", i, f"I{i}", True, 1) for i in range(20)])
-    firsts = L.first_invoice_per_order(L.open_invoices(txns))
-    split = L.invoice_lookup(keys, firsts, max_hot=10, min_rows=1, min_bytes=0)
-    assert rows_of(split) == rows_of(L.invoice_lookup(keys, firsts))
-    assert split.filter("invoice_number = 'S'").count() == 200

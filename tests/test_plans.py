@@ -42,12 +42,10 @@ def test_html_is_parsed_before_the_aggregation_shuffle(spark, small):
     assert below.count("Exchange") == below.count("Exchange RoundRobinPartitioning")
 
 
-def test_spread_leaves_split_inputs_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread_for_python(many) is many
-    few = spark.range(1000).coalesce(1)
-    assert spread_for_python(few).rdd.getNumPartitions() == cores
+def test_pages_are_dealt_out_alike_at_every_size(spark):
+    shuffles_to = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (spark.range(1000).repartition(20), spark.range(1000).coalesce(1)):
+        assert spread_for_python(rows).rdd.getNumPartitions() == shuffles_to
 
 
 def test_history_shuffles_once_and_parses_ranking_pages_only(spark, small):
