@@ -86,6 +86,25 @@ def invoice_lookup(keys: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
+def explain_misses(keys: DataFrame, txns: DataFrame, company: str = "TF") -> DataFrame:
+    """Why a request found no invoice: request_id, order_number and reason, the first that
+    applies of 'bad_key', 'unknown_order', 'other_company', 'settled' and
+    'no_invoice_number'.  Requests that found one are left out."""
+    own = F.col("company_id") == company
+    still_open = own & F.coalesce(F.col("unmatched"), F.lit(False))
+    orders = txns.filter(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+        F.max(own).alias("_own"), F.max(still_open).alias("_open"), F.min(F.when(still_open, _lookup_order())).alias("_first"),
+    )
+    accepted = F.coalesce(F.col("status") == "ok", F.lit(False))
+    reason = (
+        F.when(F.col("_own").isNull(), "unknown_order").when(~F.col("_own"), "other_company").when(~F.col("_open"), "settled")
+        .when(F.coalesce("_first.invoice_number", F.lit("")) == "", "no_invoice_number")
+    )
+    looked_up = keys.filter(accepted).join(orders, "order_number", "left").select("request_id", "order_number", reason.alias("reason"))
+    rejected = keys.filter(~accepted).select("request_id", "order_number", F.lit("bad_key").alias("reason"))
+    return looked_up.filter("reason IS NOT NULL").unionByName(rejected)
+
+
 def orders_without_invoice(txns: DataFrame, company: str = "TF") -> DataFrame:
     """Orders with transactions but no open row of the company: order_number, n_txns."""
     is_open = F.coalesce((F.col("company_id") == F.lit(company)) & (F.col("unmatched") == F.lit(True)), F.lit(False))

@@ -183,6 +183,13 @@ def month_header_errors(cells: DataFrame, sheet: str = "Data") -> DataFrame:
     ).select(missing["workbook"], "month", F.coalesce("near_match", F.lit(False)).alias("near_match"))
 
 
+def require_month_header(cells: DataFrame, month: str) -> None:
+    """Raise an error that names the workbooks whose Data sheet has no header ``month``."""
+    lacking = month_header_errors(cells).filter(F.col("month") == month).select("workbook").orderBy("workbook").limit(20).collect()
+    if lacking:
+        raise ValueError(f"no column for {month} in the Data sheet of {', '.join(r.workbook for r in lacking)}")
+
+
 def _slot_grid(keys: DataFrame) -> DataFrame:
     return keys.select("*", F.explode(F.sequence(F.lit(1), F.lit(SLOTS))).alias("slot"))
 

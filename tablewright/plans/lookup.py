@@ -45,6 +45,12 @@ def invoice_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(answers, f"{run}/answers")
 
 
+def explain_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each request without an invoice found none, so that the key or the ledger can be
+    corrected."""
+    return L.explain_misses(_keys(spark, tables_dir), read_table(spark, tables_dir, "customer_txns"))
+
+
 def decode_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded response elements; undecodable bodies are written to a report table."""
     responses = read_table(spark, tables_dir, "lookup_responses")

@@ -245,6 +245,19 @@ def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame
     return out.filter(F.col("value").isNotNull())
 
 
+def updated_sheet_cells(cells: DataFrame, top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
+    """The cells of each source's current workbook (workbook = source) after a refresh.
+
+    New months go over the stored ones, which stay otherwise, and a source whose page
+    failed keeps its stored Top20 or Today sheet.
+    """
+    months = H.upsert_month_history(W.current_workbook_history(cells), history)
+    new = refreshed_sheet_cells(top20, today, months)
+    source = F.regexp_extract("workbook", W.CURRENT_WORKBOOK, 1)
+    stored = cells.filter(F.col("sheet").isin("Top20", "Today", "Data")).withColumn("workbook", source).filter("workbook != ''")
+    return new.unionByName(stored.select(new.columns).join(new.select("workbook", "sheet").distinct(), ["workbook", "sheet"], "left_anti"))
+
+
 def refreshed_exports(sheets: DataFrame) -> DataFrame:
     """JSON records of each source's refreshed tables (the cells of
     :func:`refreshed_sheet_cells`), typed and named as a re-read sheet would be:
@@ -252,7 +265,7 @@ def refreshed_exports(sheets: DataFrame) -> DataFrame:
     return W.export_tables_json(sheets).withColumnRenamed("workbook", "source")
 
 
-def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dict[str, DataFrame]:
+def refresh(spark: SparkSession, tables_dir: str, run: str | None = None, month: str | None = None) -> dict[str, DataFrame]:
     """The whole refresh over all stored captures.
 
     Steps, each committed before the next reads it: parse every capture once;
@@ -261,7 +274,13 @@ def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dic
     refreshed tables as JSON records; publish to the primary target, then the mirror.
     Returns the committed tables by name.  A refresh that was stopped goes on where it was
     when it is called again with its ``run`` folder.
+
+    The export holds the stored workbooks as updated.  With ``month``, the name of the
+    current month, a workbook without a column for it stops the refresh.
     """
+    cells = read_table(spark, tables_dir, "workbook_cells")
+    if month:
+        W.require_month_header(cells.filter(F.col("workbook").rlike(W.CURRENT_WORKBOOK)), month)
     run = run or new_run_dir(spark, "refresh")
     parsed = write_table(_parsed(spark, tables_dir), f"{run}/parsed")
     quarantine = write_table(P.reject_malformed_pages(parsed), f"{run}/quarantine")
@@ -271,7 +290,7 @@ def refresh(spark: SparkSession, tables_dir: str, run: str | None = None) -> dic
     history = history.select(*H.HISTORY_COLUMNS)
     # The export reads each sheet several times (extent, names, types, rows), so the
     # laid-out cells are committed once instead of recomputed per read.
-    sheets = write_table(refreshed_sheet_cells(top20, today, history), f"{run}/sheets")
+    sheets = write_table(updated_sheet_cells(cells, top20, today, history), f"{run}/sheets")
     exports = refreshed_exports(sheets)
     export_json(exports, f"{run}/export", by=("source", "export_name"))
     by = ("source", "export_name")
