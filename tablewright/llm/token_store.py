@@ -44,8 +44,8 @@ class WaveletMatrix:
         for bit in reversed(range(bits)):
             one = (ids & ids.dtype.type(1 << bit)) != 0
             plane = np.packbits(one, bitorder="little")
-            low = ids[~one]
-            ids = np.concatenate([low, ids[one]])
+            low = ids[np.flatnonzero(~one)]  # several times as fast as a mask where bits are mixed
+            ids = np.concatenate([low, ids[np.flatnonzero(one)]])
             zeros.append(len(low))
             planes.append(plane.tobytes())
             blocks = np.add.reduceat(np.bitwise_count(plane).astype(np.uint32), np.arange(0, len(plane), BLOCK // 8)) if len(plane) else np.zeros(0)
@@ -114,8 +114,8 @@ class WaveletMatrix:
         for bit, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             one = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size, bitorder="little").view(bool)
             above = np.empty_like(ids)
-            above[~one] = ids[:zeros]
-            above[one] = ids[zeros:] | ids.dtype.type(1 << bit)
+            above[np.flatnonzero(~one)] = ids[:zeros]
+            above[np.flatnonzero(one)] = ids[zeros:] | ids.dtype.type(1 << bit)
             ids = above
         return ids
 
