@@ -12,11 +12,11 @@ those two fields and carries the block, so:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import MONTHS, month_name, parse_units, year_month
-from tablewright.operators.pages import valid_blocks
+from tablewright.operators.pages import block_slots, top20_valid, valid_blocks
 from tablewright.operators.scan import prior_max
 
 HISTORY_COLUMNS = ("source", "month", "slot", "Model", "Sales", "snapshot_ts", "page_id")
@@ -137,7 +137,6 @@ def history_change_log(parsed: DataFrame) -> DataFrame:
         keys=["source", "month"],
         order=["ingested_ts", "page_id"],
         value=F.struct("snapshot_ts", "page_id", "block"),
-        bucket=F.date_trunc("minute", "ingested_ts"),
         out="prev",
     )
     wins = scanned.filter(
@@ -168,8 +167,7 @@ def late_snapshot_audit(pages: DataFrame) -> DataFrame:
     keys = ["source", "page_type"]
     arrivals = pages.groupBy(*keys, "ingested_ts").agg(F.max("snapshot_ts").alias("newest"))
     scanned = prior_max(
-        arrivals, keys=keys, order=["ingested_ts"], value=F.col("newest"),
-        bucket=F.date_trunc("minute", "ingested_ts"), out="newest_before",
+        arrivals, keys=keys, order=["ingested_ts"], value=F.col("newest"), out="newest_before",
     ).select(*keys, "ingested_ts", "newest_before")
     late = pages.join(scanned, [*keys, "ingested_ts"]).filter(
         F.col("newest_before") > F.col("snapshot_ts")
@@ -191,3 +189,66 @@ def model_month_units_total(series: DataFrame) -> DataFrame:
         F.countDistinct("source").alias("sources"),
         F.min("slot").alias("best_slot"),
     )
+
+
+def settled_month_history(parsed: DataFrame) -> DataFrame:
+    """The last known ranking of each month: source, year_month, slot, Model, Sales, page_id, settled.
+
+    A page ranks its own month and the three before it, 21 rows apart.  The latest page that
+    lists a month gives all of its slots; ``settled`` tells whether that page is of a later
+    month, so that the ranking is final.
+    """
+    def month(back: int) -> Column:
+        return F.date_format(F.add_months(F.to_date("snapshot_ts"), -back), "yyyy-MM")
+
+    listed = F.array(*(
+        F.struct(month(3 - b).alias("year_month"), block_slots(F.col("container_rows"), 21 * b + 1).alias("block")) for b in range(4)
+    ))
+    blocks = parsed.filter(top20_valid()).select("source", "snapshot_ts", "page_id", F.inline(listed))
+    latest = (
+        blocks.filter(F.exists("block", lambda s: s["Model"].isNotNull()))
+        .groupBy("source", "year_month")
+        .agg(F.max(F.struct("snapshot_ts", "page_id", "block")).alias("w"))
+    )
+    settled = year_month("w.snapshot_ts") > F.col("year_month")
+    return latest.select("source", "year_month", F.inline("w.block"), "w.page_id", settled.alias("settled"))
+
+
+def yearly_model_ranking(settled: DataFrame) -> DataFrame:
+    """Each source's models by registrations over a year: source, year, Model, units, months,
+    place, previous_units.
+
+    Models with equal units share a place; one whose units are unknown has none.  A source
+    lists at most 240 models a year, which bounds the windows.
+    """
+    yearly = (
+        settled.filter(F.col("Model").isNotNull())
+        .groupBy("source", F.substring("year_month", 1, 4).cast("int").alias("year"), "Model")
+        .agg(F.sum(parse_units("Sales")).alias("units"), F.countDistinct("year_month").cast("int").alias("months"))
+    )
+    place = F.rank().over(Window.partitionBy("source", "year").orderBy(F.desc_nulls_last("units")))
+    before = Window.partitionBy("source", "Model").orderBy("year")
+    return yearly.select(
+        "*", F.when(F.col("units").isNotNull(), place).alias("place"),
+        F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("units").over(before)).alias("previous_units"),
+    )
+
+
+def source_outages(outcomes: DataFrame) -> DataFrame:
+    """Unbroken runs of failed captures per source and page type: first_page_id, started_ts,
+    last_failed_ts, pages, reasons, recovered_ts (null while it lasts).
+
+    ``outcomes`` has one row per capture, with a null ``reason`` where it didn't fail.  All
+    captures up to the next good one share the last good one before them, which names the run.
+    """
+    keys = ["source", "page_type"]
+    at, failed = F.struct("snapshot_ts", "page_id"), F.col("reason").isNotNull()
+    runs = prior_max(outcomes, keys, ["snapshot_ts", "page_id"], F.when(~failed, at), "last_good").groupBy(*keys, "last_good").agg(
+        F.min(F.when(failed, at)).alias("first"), F.max(F.when(failed, F.col("snapshot_ts"))).alias("last_failed_ts"),
+        F.count("reason").alias("pages"), F.sort_array(F.collect_set("reason")).alias("reasons"),
+        F.max(F.when(~failed, F.col("snapshot_ts"))).alias("recovered_ts"),
+    )
+    return runs.filter(F.col("pages") > 0).select(
+        *keys, F.col("first.page_id").alias("first_page_id"), F.col("first.snapshot_ts").alias("started_ts"),
+        "last_failed_ts", "pages", "reasons", "recovered_ts",
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.markup import Selector, scan_page
+from tablewright.functions.text import parse_units
 
 PARSED_SCHEMA = (
     "page_id bigint, source string, page_type string, snapshot_ts timestamp_ntz, "
@@ -272,14 +273,15 @@ def extract_top20_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def block_slots(rows: Column) -> Column:
-    """The 20 current-month slots of a page as an array of (slot, Model, Sales)."""
+def block_slots(rows: Column, first: int = BLOCK_FIRST_ROW_POS) -> Column:
+    """The 20 slots of the page's block that starts at row ``first`` (by default the current
+    month's) as an array of (slot, Model, Sales)."""
     return F.transform(
         F.sequence(F.lit(1), F.lit(BLOCK_SLOTS)),
         lambda s: F.struct(
             s.alias("slot"),
-            F.get(F.get(rows, s + (BLOCK_FIRST_ROW_POS - 1)), 1).alias("Model"),
-            F.get(F.get(rows, s + (BLOCK_FIRST_ROW_POS - 1)), 2).alias("Sales"),
+            F.get(F.get(rows, s + (first - 1)), 1).alias("Model"),
+            F.get(F.get(rows, s + (first - 1)), 2).alias("Sales"),
         ),
     )
 
@@ -382,3 +384,22 @@ def today_sheet_state(parsed: DataFrame) -> DataFrame:
         "source", F.col("w.page_id").alias("page_id"),
         F.inline(today_cells(F.col("w.third_headers"), F.col("w.third_rows"))),
     )
+
+
+def daily_model_series(parsed: DataFrame) -> DataFrame:
+    """The counts of each source's last yielding daily page of a day: source, day, position,
+    Model, units, page_id.
+
+    The first cell of a row names the model and the second holds its count; rows without
+    a whole number there, such as headings, are left out.
+    """
+    latest = (
+        parsed.filter(today_yields())
+        .groupBy("source", F.to_date("snapshot_ts").alias("day"))
+        .agg(F.max(F.struct("snapshot_ts", "page_id", "third_rows")).alias("w"))
+    )
+    rows = latest.select("source", "day", "w.page_id", F.inline(_body_rows_expr(F.col("w.third_rows"))))
+    return rows.select(
+        "source", "day", F.col("pos").cast("int").alias("position"), F.get("cells", F.lit(0)).alias("Model"),
+        parse_units(F.get("cells", F.lit(1))).alias("units"), "page_id",
+    ).filter(F.col("units").isNotNull())

@@ -144,7 +144,28 @@ def rank_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every arrival of a ranking page that replaced its month, with the slots it changed."""
-    return H.history_change_log(_parsed(spark, tables_dir, "top20"))
+    return H.history_change_log(write_table(_parsed(spark, tables_dir, "top20"), f"{new_run_dir(spark, 'change_log')}/parsed"))
+
+
+def settled_month_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's ranking from the latest page that still lists it."""
+    return H.settled_month_history(_rankings(spark, tables_dir))
+
+
+def yearly_model_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's models by registrations over the year, with those of the year before."""
+    return H.yearly_model_ranking(settled_month_history(spark, tables_dir))
+
+
+def daily_model_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily counts per model of each source, one page a day."""
+    return P.daily_model_series(_parsed(spark, tables_dir, "today", collapse=False))
+
+
+def source_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a source's captures yielded nothing, and when it recovered."""
+    outcomes = _parsed(spark, tables_dir).select("page_id", "source", "page_type", "snapshot_ts", P.reject_reason().alias("reason"))
+    return H.source_outages(write_table(outcomes, f"{new_run_dir(spark, 'outages')}/outcomes"))
 
 
 def late_snapshot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
