@@ -2,10 +2,11 @@
 strings that look drawn at random.
 
 For the last kind a battery of randomness tests (uniform use of the alphabet, runs,
-serial correlation) runs on every long mixed string, each against the alphabet that its
-characters suggest.  The false discovery rate over the whole corpus bounds how many
-random strings are taken for structured ones; what isn't structured is reported.  All
-steps are DataFrame expressions.
+serial correlation, letter pairs of written language) runs on every long mixed string, each against the alphabet that its
+characters suggest.  A string counts as structured only if few random strings look like it,
+whatever its length and the rest of the corpus; the false discovery rate over the whole
+corpus can only lower that share.  What isn't structured is reported.  All steps are
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -44,12 +45,31 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), walk).otherwise(empty)
 
 
-# Encodings from the narrowest alphabet to the widest; a string counts as the first that fits.
-ALPHABETS = {
-    "hex": "0123456789abcdef",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
+# Narrow encodings; a string counts as the first that fits.
+ENCODINGS = {
+    "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$": "0123456789abcdef",
+    "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$": "0123456789ABCDEF",
+    "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
 }
+# Other strings draw from all groups that they have characters of.  A random string that
+# lacks a group is as random among the others.
+GROUPS = {
+    "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "[a-z]": "abcdefghijklmnopqrstuvwxyz", "[0-9]": "0123456789", "[+/]": "+/", "[_-]": "-_",
+}
+
+# The most frequent letter pairs of English, French, German and Spanish words.
+PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea "
+    "ra ce li ch ll be ma si om ur ie ei ge un sc da di au qu ue ai us la os ad ci do ta el em tr il ss et"
+).split()
+
+
+def alphabet_of(token: Column) -> Column:
+    """The characters that a string like ``token`` is drawn from."""
+    alphabet = F.concat(*(F.when(token.rlike(group), letters).otherwise("") for group, letters in GROUPS.items()))
+    for pattern, letters in reversed(ENCODINGS.items()):
+        alphabet = F.when(token.rlike(pattern), letters).otherwise(alphabet)
+    return alphabet
 
 
 def _tail(z: Column) -> Column:
@@ -58,21 +78,15 @@ def _tail(z: Column) -> Column:
 
 
 def randomness(tokens: DataFrame, column: str = "found") -> DataFrame:
-    """``tokens`` with ``encoding``, ``bits`` (length times bits per character) and ``p``:
+    """``tokens`` with ``bits`` (length times bits per character) and ``p``:
     how likely a string drawn uniformly from its alphabet looks at least as structured.
 
-    ``p`` combines chi-squared uniformity, the runs test and serial correlation; the
-    smallest of the three counts three times.
+    ``p`` combines chi-squared uniformity, the runs test, serial correlation and the number
+    of letter pairs that are frequent in written language; the smallest of the four counts
+    four times.
     """
     token = F.col(column)
-    df = tokens.withColumn(
-        "encoding", F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(token.rlike("^[A-Z2-7]+$"), "base32").otherwise("base64")
-    )
-    alphabet = F.lit("")
-    for name, letters in ALPHABETS.items():
-        alphabet = F.when(F.col("encoding") == name, letters).otherwise(alphabet)
-    spelled = F.when(F.col("encoding") == "hex", F.lower(token)).otherwise(token)
-    df = df.select("*", alphabet.alias("_alphabet"), F.split(spelled, "(?!^)").alias("_chars"))
+    df = tokens.select("*", alphabet_of(token).alias("_alphabet"), F.split(token, "(?!^)").alias("_chars"))
     df = df.select("*", F.transform("_chars", lambda c: F.position(c, F.col("_alphabet")).cast("double")).alias("_x"))
     n, k = F.size("_x").cast("double"), F.length("_alphabet").cast("double")
     total = lambda array, f: F.aggregate(array, F.lit(0.0), lambda acc, x: acc + f(x))
@@ -94,8 +108,14 @@ def randomness(tokens: DataFrame, column: str = "found") -> DataFrame:
     power = total("_x", lambda x: (x - mean) * (x - mean))
     serial = total("_pairs", lambda p: (p["a"] - mean) * (p["b"] - mean)) / F.greatest(power, F.lit(1e-9))
     correlation = 2 * _tail(F.abs(serial) * F.sqrt(n))
+    # Chernoff's bound on so many frequent pairs; each can be spelled in as many ways as the alphabet has cases
+    cases = F.when(F.col("_alphabet").rlike("[A-Z]"), 1).otherwise(0) + F.when(F.col("_alphabet").rlike("[g-z]"), 1).otherwise(0)
+    usual = F.greatest(len(PAIRS) * cases * cases / (k * k), F.lit(1e-9))
+    share = F.regexp_count(token, F.lit(f"(?i)(?={'|'.join(PAIRS)})")) / (n - 1)
+    excess = share * F.log(F.greatest(share, F.lit(1e-9)) / usual) + (1 - share) * F.log(F.greatest(1 - share, F.lit(1e-9)) / (1 - usual))
+    language = F.when(share > usual, F.exp(-(n - 1) * excess)).otherwise(1.0)
     hidden = [c for c in df.columns if c.startswith("_")]
-    return df.select("*", (n * F.log2(k)).alias("bits"), F.least(F.lit(1.0), 3 * F.least(uniform, runs, correlation)).alias("p")).drop(*hidden)
+    return df.select("*", (n * F.log2(k)).alias("bits"), F.least(F.lit(1.0), 4 * F.least(uniform, runs, correlation, language)).alias("p")).drop(*hidden)
 
 
 def structured_below(tests: DataFrame, rate: float) -> float:
@@ -113,14 +133,15 @@ def structured_below(tests: DataFrame, rate: float) -> float:
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = 0.2, min_bits: float = 80.0,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = 0.2, min_bits: float = 80.0, loss: float = 0.01,
 ) -> DataFrame:
     """Per document: its id and ``secrets``, an array of kind, start and end (code points,
     end exclusive) by start, then kind.
 
     Strings of kind ``random`` have at least ``min_bits`` bits, letters and digits, aren't
-    structured at false discovery ``rate`` (longer strings give more evidence and weigh
-    more), and overlap no other secret.  Null and empty texts have an empty array.
+    structured, and overlap no other secret.  A string is structured if at most a share
+    ``loss`` of random strings looks so, and at false discovery ``rate`` (longer strings give
+    more evidence and weigh more).  Null and empty texts have an empty array.
     ``id_col`` must be unique; other columns are left out.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -138,8 +159,11 @@ def find_secrets(
         "doc", "plain", F.filter("mixed", lambda m: ~F.exists("plain", lambda s: (s.start < m.end) & (m.start < s.end))).alias("mixed")
     ).checkpoint()
     tokens = found.select("doc", F.explode("mixed").alias("m")).select("doc", "m.*")
-    tests = randomness(tokens).filter(F.col("bits") >= min_bits).withColumn("weighted", F.col("p") * 128 / F.col("bits"))
-    random = tests.filter(F.col("weighted") > structured_below(tests, rate)).groupBy("doc").agg(
+    # stored, as the optimizer would repeat the tests in each condition on their results
+    tests = randomness(tokens).select("doc", "start", "end", "bits", "p").checkpoint()
+    tests = tests.filter(F.col("bits") >= min_bits).withColumn("weighted", F.col("p") * 128 / F.col("bits"))
+    structured = (F.col("p") <= loss) & (F.col("weighted") <= structured_below(tests, rate))
+    random = tests.filter(~structured).groupBy("doc").agg(
         F.collect_list(F.struct(F.lit("random").alias("kind"), F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"))).alias("random")
     )
     order = F.array(*map(F.lit, KINDS))

@@ -145,6 +145,19 @@ def test_secrets_and_random_strings(spark):
     }
 
 
+def test_few_random_strings_are_lost_among_structured_ones(spark):
+    # made-up keys and slugs
+    draw, letters = random.Random(6), string.ascii_letters + string.digits
+    keys = [(n, "7" + "".join(draw.choices(letters, k=n - 1))) for n in (20, 40, 88) for _ in range(300)]
+    names = "red green paper stone river cloud market winter garden letter number window".split()
+    slugs = [(0, "-".join(draw.choices(names, k=6)) + f"-{draw.randrange(100)}") for _ in range(4000)]
+    table = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(keys + slugs)], "doc_id long, n int, text string")
+    found = secrets.find_secrets(table).join(table, "doc_id").groupBy("n").agg(F.avg(F.size("secrets")).alias("share"))
+    shares = {r.n: r.share for r in found.collect()}
+    assert shares.pop(0) < 0.1
+    assert min(shares.values()) > 0.97
+
+
 def test_maximal_segments_equal_their_definition():
     draw = random.Random(1)
     for _ in range(200):
