@@ -98,7 +98,8 @@ class PieceCodec:
 
     def chunks(self, text: str) -> list[str]:
         """The chunks of a text, each without the space mark that starts it."""
-        if "  " not in text and SPACE not in text:
+        # a space at the start follows the one that the library puts there
+        if "  " not in text and SPACE not in text and not text.startswith(" "):
             return text.split(" ") if text else []
         return _CHUNK.findall(SPACE + text.replace(" ", SPACE))
 

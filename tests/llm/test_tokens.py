@@ -16,6 +16,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     "Hello, World!  It's 3.14 ... don't", None, "", "  two  spaces ", "Çà É́ İstanbul ΟΔΟΣ ▁x▁▁y", "a\x1cb\x1fc\x85d\xa0e f",
     "<|endoftext|>x <|ENDOFTEXT|> </s><unk>", "\U0001f600 日本語 \x00", "tion, Tion. TION!? " * 500, "x" * 3000, "same", "same", "\n\n\t",
+    " 5 apples", " \nx", " ", " 日本", " a b ",
 ]
 
 
