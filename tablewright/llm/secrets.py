@@ -2,7 +2,7 @@
 strings that look drawn at random.
 
 For the last kind a battery of randomness tests (uniform use of the alphabet, runs,
-serial correlation, letter pairs of written language) runs on every long mixed string, each against the alphabet that its
+serial correlation, letter pairs of written language) runs on every string with enough bits, each against the alphabet that its
 characters suggest.  A string counts as structured only if few random strings look like it,
 whatever its length and the rest of the corpus; the false discovery rate over the whole
 corpus can only lower that share.  What isn't structured is reported.  All steps are
@@ -11,13 +11,15 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
-MIXED = r"[A-Za-z0-9+/_-]{20,}"
+MIXED = "[A-Za-z0-9+/_-]"
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -138,8 +140,7 @@ def find_secrets(
     """Per document: its id and ``secrets``, an array of kind, start and end (code points,
     end exclusive) by start, then kind.
 
-    Strings of kind ``random`` have at least ``min_bits`` bits, letters and digits, aren't
-    structured, and overlap no other secret.  A string is structured if at most a share
+    Strings of kind ``random`` have at least ``min_bits`` bits, aren't structured, and overlap no other secret.  A string is structured if at most a share
     ``loss`` of random strings looks so, and at false discovery ``rate`` (longer strings give
     more evidence and weigh more).  Null and empty texts have an empty array.
     ``id_col`` must be unique; other columns are left out.
@@ -154,7 +155,8 @@ def find_secrets(
         F.transform(F.filter(access, lambda m: F.length(m.found) >= 20), span("access")),
         F.transform(matches(text, HEX), span("hex")),
     )
-    mixed = F.filter(matches(text, MIXED), lambda m: m.found.rlike("[0-9]") & m.found.rlike("[A-Za-z]"))
+    shortest = ceil(min_bits / log2(sum(map(len, GROUPS.values()))))
+    mixed = matches(text, f"{MIXED}{{{shortest},}}")
     found = docs.select(F.col(id_col).alias("doc"), plain.alias("plain"), mixed.alias("mixed")).select(
         "doc", "plain", F.filter("mixed", lambda m: ~F.exists("plain", lambda s: (s.start < m.end) & (m.start < s.end))).alias("mixed")
     ).checkpoint()

@@ -147,8 +147,9 @@ def test_secrets_and_random_strings(spark):
 
 def test_few_random_strings_are_lost_among_structured_ones(spark):
     # made-up keys and slugs
-    draw, letters = random.Random(6), string.ascii_letters + string.digits
-    keys = [(n, "7" + "".join(draw.choices(letters, k=n - 1))) for n in (20, 40, 88) for _ in range(300)]
+    draw, mixed = random.Random(6), string.ascii_letters + string.digits
+    kinds = [(14, mixed), (20, mixed), (40, mixed), (88, mixed), (17, string.ascii_uppercase + "234567"), (24, string.ascii_letters)]
+    keys = [(n, "".join(draw.choices(letters, k=n))) for n, letters in kinds for _ in range(300)]
     names = "red green paper stone river cloud market winter garden letter number window".split()
     slugs = [(0, "-".join(draw.choices(names, k=6)) + f"-{draw.randrange(100)}") for _ in range(4000)]
     table = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(keys + slugs)], "doc_id long, n int, text string")
