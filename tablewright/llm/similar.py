@@ -25,9 +25,9 @@ from tablewright.llm.stored import stored
 from tablewright.llm.text import mix, slices, window_hashes, word_hashes
 
 SCAN_COST = 8  # cost of an entry of an inverted list, in enumerated subsets
-# Sets above this size are ordered by a quarter of all shingles, chosen by hash.  Two linked
-# sets differ in so few shingles that they share some of that quarter, but for a chance
-# below one in a billion.
+# Sets above this size are ordered by a quarter of all shingles, chosen by hash.  A set with more
+# shingles in that quarter than a linked set can lack shares one of them with each linked set.
+# The few sets with fewer are ordered by all shingles too, so that they meet each other.
 SAMPLED_ABOVE = 60
 BLOCK_SHINGLES = 2_000_000
 
@@ -92,8 +92,8 @@ def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
 
 def describe_sets(texts: DataFrame, width: int, rule: Similarity) -> DataFrame:
     """Per text: doc, its number of shingles n, a 128-bit fingerprint of the set, and what
-    linked sets meet by: subsets of small sets, and shingles of larger ones, all of them or
-    a quarter."""
+    linked sets meet by: subsets of small sets, and shingles of larger ones, all of them, a
+    quarter or both."""
     small = rule.boundary()
 
     def subsets(hashes: list[int]) -> list[tuple[int, int]]:
@@ -115,8 +115,10 @@ def describe_sets(texts: DataFrame, width: int, rule: Similarity) -> DataFrame:
             for k in range(2):
                 prints[k, some] = np.add.reduceat(mix(hashes + np.uint64(k + 1)), starts[some]) if len(some) else 0
             size = sizes[owner]
-            whole = (size > small) & (size <= 100 * SAMPLED_ABOVE // rule.percent)
-            quarter = (size > SAMPLED_ABOVE) & (hashes % np.uint64(4) == 0)
+            sampled = hashes % np.uint64(4) == 0
+            unsure = np.bincount(owner[sampled], minlength=rows) < rule.first(sizes)
+            whole = (size > small) & ((size <= 100 * SAMPLED_ABOVE // rule.percent) | unsure[owner])
+            quarter = (size > SAMPLED_ABOVE) & sampled
             light = [
                 [{"key": k, "size": s} for k, s in subsets(hashes[starts[i] : starts[i] + sizes[i]].tolist())]
                 if 0 < sizes[i] <= 100 * small // rule.percent else [] for i in range(rows)

@@ -6,6 +6,7 @@ import string
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,14 @@ def test_near_duplicates_are_exact(docs, texts, width, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_linked_sets_without_a_common_sampled_shingle(spark):
+    names = [f"w{k}" for k in range(200)]
+    _, hashes = similar.shingle_sets(pa.array(names), 1)
+    outside = [w for w, h in zip(names, hashes.tolist()) if h % 4][:71]
+    table = spark.createDataFrame([(1, " ".join(outside[:61])), (2, " ".join(outside))], "doc_id long, text string")
+    assert {r.component_id for r in similar.near_duplicates(table, width=1, percent=85).collect()} == {1}
+
+
 @pytest.mark.parametrize("width", [35, 50])
 def test_repeats_are_removed_exactly(docs, texts, width):
     words = {i: split(t) for i, t in texts.items()}
@@ -204,8 +213,6 @@ def test_language_on_held_out_rows(spark, data_dir):
 
 
 def test_hashes_agree_across_slices():
-    import pyarrow as pa
-
     from tablewright.llm.text import word_hashes
 
     one, at = word_hashes(pa.array(["a b", None, " b\ta ", "ab"]))
