@@ -30,9 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a 10-word passage of a benchmark item."""
+    """Documents without a 10-word passage of a benchmark item.  Shorter items occur in clean
+    documents too, so they drop none."""
     jobs.with_checkpoints(spark)
-    found = decontaminate.find_contamination(docs, jobs.read(spark, tables_dir, "benchmark"))
+    items = jobs.read(spark, tables_dir, "benchmark").filter(F.size(decontaminate.words("text")) >= 10)
+    found = decontaminate.find_contamination(docs, items, width=10)
     return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

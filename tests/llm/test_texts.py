@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablewright.llm import decontaminate, language, pii, repeats, secrets, similar, toxicity
 
 WORDS = [a + b for a in ("ka", "to", "mi", "ré", "su") for b in ("lo", "ne", "ba", "ti", "ör", "da")]
@@ -113,6 +114,13 @@ def test_contamination_counts_every_hit(spark, docs, texts):
     assert {(r.n_hit, len(r["items"])) for r in decontaminate.find_contamination(docs, table.limit(0)).collect()} == {(0, 0)}
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", "Paris"), ("b", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "a day in Paris"), (2, f"so {passage} it is")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()] == [1]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert similar.near_duplicates(none).count() == repeats.remove_repeats(none).count() == secrets.find_secrets(none).count() == 0
