@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, language, pii, piece_bpe, repeats, search, secrets, similar, token_store, toxicity
+from tablewright.llm import (
+    decontaminate, language, pii, piece_bpe, ranked_search, repeats, search, secrets, similar, token_store, toxicity, warc, whitening,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -135,3 +137,31 @@ def exposed_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(count_kind(plain, kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]),
         sha(spans_text(plain)).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all stored pages as web archives, and tell how each was archived as read back."""
+    with_checkpoints(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/archives-{uuid.uuid4().hex}"
+    warc.write_warc(read(spark, tables_dir, "pages"), path)
+    return warc.read_warc(spark, path).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    with_checkpoints(spark)
+    return ranked_search.search_ranked(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's position along the four components of most variance."""
+    with_checkpoints(spark)
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", search.quantize("embedding").alias("vector")).filter("vector IS NOT NULL")
+    model = whitening.fit_whitening(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*map(F.lit, model.explained))
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
