@@ -1,7 +1,5 @@
 """Run one job from the command line.
 
-    python -m tablewright <job> <tables_dir> [--out PATH] [--master URL]
-
 ``job`` is any job of ``tablewright.plans`` (for example ``daily_refresh``,
 ``invoice_lookup``, ``train_evaluate_pass_fail``).  The result is written as Parquet
 to ``--out`` (a new path) or, without it, its first rows are printed.
@@ -13,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from tablewright.plans import lookup, pricing, ranking, streams, training, workbooks
+from tablewright.plans import drift, lookup, pricing, ranking, streams, training, workbooks
 
-_MODULES = (ranking, lookup, training, pricing, workbooks, streams)
+_MODULES = (drift, ranking, lookup, training, pricing, workbooks, streams)
 
 
 def jobs() -> dict:

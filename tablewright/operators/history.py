@@ -48,6 +48,16 @@ def build_history(parsed: DataFrame, key: str = "month") -> DataFrame:
     ).select("source", key, "slot", "Model", "Sales", "snapshot_ts", "page_id")
 
 
+def merge_history(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two histories of :func:`build_history` as one: each month's newest page counts."""
+    return (
+        old.unionByName(new)
+        .groupBy("source", "month", "slot")
+        .agg(F.max(F.struct("snapshot_ts", "page_id", "Model", "Sales")).alias("w"))
+        .select("source", "month", "slot", "w.Model", "w.Sales", "w.snapshot_ts", "w.page_id")
+    )
+
+
 def upsert_month_history(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge new 20-slot blocks into stored history.
 

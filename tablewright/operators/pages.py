@@ -305,15 +305,13 @@ def top20_sheet_state(parsed: DataFrame) -> DataFrame:
     The winner is a ``max`` over a struct that carries the page's rows, so partial
     aggregation keeps one candidate per source per task and no join is needed.
     """
-    latest = (
-        parsed.filter(top20_valid())
-        .groupBy("source")
-        .agg(F.max(F.struct("snapshot_ts", "page_id", "container_rows")).alias("w"))
-    )
-    return latest.select(
-        "source", F.col("w.page_id").alias("page_id"), F.col("w.snapshot_ts").alias("snapshot_ts"),
-        F.inline(bind_top20(F.col("w.container_rows"))),
-    ).select("source", "page_id", "snapshot_ts", "row_pos", *TOP20_COLUMNS)
+    page = F.struct("snapshot_ts", "page_id", F.col("container_rows").alias("rows"))
+    return top20_rows(parsed.filter(top20_valid()).groupBy("source").agg(F.max(page).alias("ranking")))
+
+
+def top20_rows(pages: DataFrame) -> DataFrame:
+    """The Top20 table of each source from its page ``ranking`` (snapshot_ts, page_id, rows)."""
+    return pages.select("source", "ranking.page_id", "ranking.snapshot_ts", F.inline(bind_top20(F.col("ranking.rows"))))
 
 
 # -- daily pages -----------------------------------------------------------------
@@ -375,15 +373,14 @@ def today_header_versions(parsed: DataFrame) -> DataFrame:
 
 def today_sheet_state(parsed: DataFrame) -> DataFrame:
     """Per source, the daily table of its latest yielding page; failed pages change nothing."""
-    latest = (
-        parsed.filter(today_yields())
-        .groupBy("source")
-        .agg(F.max(F.struct("snapshot_ts", "page_id", "third_headers", "third_rows")).alias("w"))
-    )
-    return latest.select(
-        "source", F.col("w.page_id").alias("page_id"),
-        F.inline(today_cells(F.col("w.third_headers"), F.col("w.third_rows"))),
-    )
+    page = F.struct("snapshot_ts", "page_id", F.col("third_headers").alias("headers"), F.col("third_rows").alias("rows"))
+    return today_rows(parsed.filter(today_yields()).groupBy("source").agg(F.max(page).alias("today")))
+
+
+def today_rows(pages: DataFrame) -> DataFrame:
+    """The Today table of each source, in long form, from its page ``today`` (snapshot_ts,
+    page_id, headers, rows)."""
+    return pages.select("source", "today.page_id", F.inline(today_cells(F.col("today.headers"), F.col("today.rows"))))
 
 
 def daily_model_series(parsed: DataFrame) -> DataFrame:

@@ -91,20 +91,26 @@ def _typed_cells(cells: DataFrame, schema: DataFrame) -> DataFrame:
     return body.join(schema, [*SHEET, "col"])
 
 
-def typed_sheet_cells(cells: DataFrame) -> DataFrame:
-    """The typed table of every sheet in long form: one row per data row and column
-    (blank rows and cells included), with the value in the column of its type."""
-    schema = infer_sheet_schema(cells)
-    grid = _data_rows(cells).join(schema, SHEET)
-    values = cells.filter(F.col("row") >= 2).select(*SHEET, "row", "col", missing_as_null(F.col("value")).alias("v"))
-    typed = grid.join(values, [*SHEET, "row", "col"], "left")
-    return typed.select(
-        *SHEET, "row", "col", "name", "type",
-        F.when(F.col("type") == "string", F.col("v")).alias("string_value"),
-        F.when(F.col("type") == "bigint", F.col("v").try_cast("bigint")).alias("bigint_value"),
-        F.when(F.col("type") == "double", F.col("v").try_cast("double")).alias("double_value"),
-        F.when(F.col("type") == "boolean", _as_boolean(F.col("v"))).alias("boolean_value"),
+def sheet_rows(cells: DataFrame, schema: DataFrame) -> DataFrame:
+    """The data rows 2..last_row of every sheet: workbook, sheet, row, types (those of its
+    columns in order) and texts (column to cell text).  Blank rows have no texts."""
+    types = F.transform(F.array_sort(F.collect_list(F.struct("col", "type"))), lambda c: c["type"])
+    filled = _typed_cells(cells, schema).filter("v IS NOT NULL").groupBy(*SHEET, "row").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", "v"))).alias("texts")
     )
+    return _data_rows(cells).join(schema.groupBy(*SHEET).agg(types.alias("types")), SHEET).join(filled, [*SHEET, "row"], "left")
+
+
+def typed_rows(rows: DataFrame, types: list[str]) -> DataFrame:
+    """Rows of :func:`sheet_rows` with the column types ``types`` as a table: workbook, sheet,
+    row, c1, c2, ... and unfit, the texts of whole numbers beyond 64 bits by their column."""
+    def typed(col: int, kind: str) -> Column:
+        text = F.element_at("texts", F.lit(col))
+        return (_as_boolean(text) if kind == "boolean" else text.try_cast(kind)).alias(f"c{col}")
+
+    whole = F.array(*(F.lit(i) for i, kind in enumerate(types, 1) if kind == "bigint")).cast("array<int>")
+    unfit = F.map_filter("texts", lambda col, text: F.array_contains(whole, col) & text.try_cast("bigint").isNull())
+    return rows.select(*SHEET, "row", *(typed(i, kind) for i, kind in enumerate(types, 1)), unfit.alias("unfit"))
 
 
 def _as_boolean(v: Column) -> Column:
@@ -184,10 +190,12 @@ def month_header_errors(cells: DataFrame, sheet: str = "Data") -> DataFrame:
 
 
 def require_month_header(cells: DataFrame, month: str) -> None:
-    """Raise an error that names the workbooks whose Data sheet has no header ``month``."""
-    lacking = month_header_errors(cells).filter(F.col("month") == month).select("workbook").orderBy("workbook").limit(20).collect()
-    if lacking:
-        raise ValueError(f"no column for {month} in the Data sheet of {', '.join(r.workbook for r in lacking)}")
+    """Raise an error if the Data sheet of any workbook has no header ``month``.  The error
+    gives their number and the first of them."""
+    lacking = month_header_errors(cells).filter(F.col("month") == month)
+    found = lacking.agg(F.count("*").alias("n"), F.min("workbook").alias("first")).first()
+    if found.n:
+        raise ValueError(f"no column for {month} in the Data sheet of {found.n} workbooks, the first of them {found.first}")
 
 
 def _slot_grid(keys: DataFrame) -> DataFrame:
@@ -223,7 +231,8 @@ def workbook_top20_block(cells: DataFrame, sheet: str = "Top20") -> DataFrame:
     )
 
 
-CURRENT_WORKBOOK = r"^state/([^/]+)/top20\.xlsx$"
+CURRENT_WORKBOOK = r"^state/([^/]+)/top20\.xlsx\z"
+DATED_WORKBOOK = r"^state/([^/]+)/archive/top20-([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx\z"
 
 
 def current_workbook_history(cells: DataFrame) -> DataFrame:
@@ -242,3 +251,53 @@ def workbook_history_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .join(rebuilt.select("source", "month", "slot", F.col("Model").alias("page_model")), ["source", "month", "slot"])
         .filter(~F.col("workbook_model").eqNullSafe(F.col("page_model")))
     )
+
+
+# -- dated copies ----------------------------------------------------------------------
+
+def dated_copies(cells: DataFrame) -> DataFrame:
+    """The cells of the dated workbook copies, with their source and copied_on."""
+    day = F.regexp_extract("workbook", DATED_WORKBOOK, 2).try_cast("date")
+    return cells.withColumn("copied_on", day).filter("copied_on IS NOT NULL").withColumn("source", F.regexp_extract("workbook", DATED_WORKBOOK, 1))
+
+
+def history_from_archives(cells: DataFrame) -> DataFrame:
+    """Monthly rankings by calendar month, from dated copies: source, year_month, slot, Model,
+    Sales and workbook.
+
+    A month name in a copy stands for the last month of that name that had begun by the date
+    of the copy.  The latest copy that lists a model for a month gives all of its 20 slots.
+    """
+    seeded = dated_copies(seed_history_from_workbooks(cells.filter(F.col("workbook").rlike(DATED_WORKBOOK))))
+    number = F.array_position(F.array(*map(F.lit, MONTHS)), F.col("month"))
+    year = F.year("copied_on") - (number > F.month("copied_on")).cast("int")
+    months = seeded.groupBy("source", "workbook", "copied_on", F.format_string("%04d-%02d", year, number).alias("year_month")).agg(
+        F.array_sort(F.collect_list(F.struct("slot", "Model", "Sales"))).alias("slots")
+    )
+    listed = months.filter(F.exists("slots", lambda s: s["Model"].isNotNull()))
+    latest = listed.groupBy("source", "year_month").agg(F.max(F.struct("copied_on", "workbook", "slots")).alias("w"))
+    return latest.select("source", "year_month", F.inline("w.slots"), "w.workbook")
+
+
+def workbook_copy_changes(cells: DataFrame) -> DataFrame:
+    """Cells whose value differs between a copy of a source's workbook and the copy before it:
+    workbook, sheet, row, col, previous_workbook, old_value and new_value.
+
+    The dated copies come in the order of their dates, then the current workbook.  A missing
+    cell counts as null.
+    """
+    current = F.regexp_extract("workbook", CURRENT_WORKBOOK, 1)
+    copies = dated_copies(cells.select("workbook").distinct()).unionByName(
+        cells.select("workbook").distinct().select("workbook", F.lit(None).cast("date").alias("copied_on"), current.alias("source")).filter("source != ''")
+    )
+    in_order = Window.partitionBy("source").orderBy(F.asc_nulls_last("copied_on"))
+    copies = copies.select("workbook", F.lag("workbook").over(in_order).alias("before"), F.lead("workbook").over(in_order).alias("after"))
+    # each cell is new to its own copy and old to the next one
+    sides = cells.filter("value IS NOT NULL").join(copies, "workbook").select("sheet", "row", "col", F.inline(F.array(
+        F.struct(F.col("workbook"), F.col("before").alias("previous_workbook"), F.lit(None).cast("string").alias("old_value"), F.col("value").alias("new_value")),
+        F.struct(F.col("after").alias("workbook"), F.col("workbook").alias("previous_workbook"), F.col("value").alias("old_value"), F.lit(None).cast("string").alias("new_value")),
+    )))
+    compared = sides.filter("workbook IS NOT NULL AND previous_workbook IS NOT NULL").groupBy("workbook", "sheet", "row", "col", "previous_workbook").agg(
+        F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value")
+    )
+    return compared.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import MONTHS
 from tablewright.operators import history as H
 from tablewright.operators import pages as P
+from tablewright.operators import updates as U
 from tablewright.operators import workbooks as W
 from tablewright.session import new_run_dir
 from tablewright.sources.sinks import committed, export_json, publish, read_export, write_table
 from tablewright.sources.tables import read_table
+from tablewright.sources.versions import VersionedTables
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,16 +90,14 @@ def today_header_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top20_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Top20 table with its latest valid page's rows."""
     path = f"{new_run_dir(spark, 'top20_state')}/top20"
-    return write_table(P.top20_sheet_state(_rankings(spark, tables_dir)), path, ["source"]).select(
-        "source", "page_id", "snapshot_ts", "row_pos", "Rank", "Model", "Sales"
-    )
+    return write_table(P.top20_sheet_state(_rankings(spark, tables_dir)), path, ["source"])
 
 
 def today_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Today table unless its latest daily pages failed."""
     path = f"{new_run_dir(spark, 'today_state')}/today"
     state = P.today_sheet_state(_parsed(spark, tables_dir, "today", collapse=False))
-    return write_table(state, path, ["source"]).select("source", "page_id", "row_pos", "col_pos", "header", "value")
+    return write_table(state, path, ["source"])
 
 
 def build_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,122 +205,83 @@ def approx_distinct_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the whole refresh -------------------------------------------------------------
 
-def today_sheet_cells(today: DataFrame) -> DataFrame:
-    """Each source's Today table (long form) as sheet cells: row 1 the headers, sheet
-    row = row_pos + 1, column = col_pos + 1; workbook is the source."""
-    def cell(row, value):
-        return F.struct(
-            F.col("source").alias("workbook"), F.lit("Today").alias("sheet"), row.cast("int").alias("row"),
-            (F.col("col_pos") + 1).cast("int").alias("col"), value.alias("value"), F.lit("s").alias("kind"),
-        )
-
-    head = today.select("source", "col_pos", "header").distinct().select(F.inline(F.array(cell(F.lit(1), F.col("header")))))
-    body = today.select(F.inline(F.array(cell(F.col("row_pos") + 1, F.col("value")))))
-    return head.unionByName(body).filter(F.col("value").isNotNull())
-
-
 def today_sheet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source's current Today table as JSON records, with header names made unique
     and column types inferred as a re-read sheet gives them: source, position, record."""
-    today = P.today_sheet_state(_parsed(spark, tables_dir, "today", collapse=False))
-    cells = write_table(today_sheet_cells(today), f"{new_run_dir(spark, 'today_records')}/cells")
+    latest = U.latest_pages(_parsed(spark, tables_dir, "today", collapse=False)).filter("today IS NOT NULL")
+    sheet = latest.select(F.col("source").alias("workbook"), F.lit("Today").alias("sheet"), F.inline(U.today_sheet(F.col("today.headers"), F.col("today.rows"))))
+    cells = write_table(sheet.withColumn("kind", F.lit("s")), f"{new_run_dir(spark, 'today_records')}/cells")
     return W.export_tables_json(cells).select(F.col("workbook").alias("source"), "position", "record")
 
 
-def refreshed_sheet_cells(top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
-    """Each source's refreshed Top20, Today and Data tables laid out as sheet cells
-    (workbook = source), so they export exactly like stored workbooks.
+def _refreshed_state(store: VersionedTables, stored_cells: DataFrame, parsed: DataFrame, run: str) -> dict[str, DataFrame]:
+    """The tables of ``store`` after the captures in ``parsed``, whatever it held before.
 
-    Top20: row 1 Rank, Model, Sales; sheet row = row_pos + 1.  Today: row 1 the
-    headers; sheet row = row_pos + 1.  Data: row 1 each month name above its
-    Model/Sales column pair (columns 2m-1, 2m); row 2 untouched; slot k in row k + 2.
-    """
-    def cell(workbook, sheet, row, col, value):
-        return F.struct(
-            workbook.alias("workbook"), F.lit(sheet).alias("sheet"), row.cast("int").alias("row"),
-            col.cast("int").alias("col"), value.alias("value"), F.lit("s").alias("kind"),
-        )
-
-    sources = top20.select("source").distinct()
-    top_head = sources.select(F.inline(F.array(*[
-        cell(F.col("source"), "Top20", F.lit(1), F.lit(i + 1), F.lit(name)) for i, name in enumerate(P.TOP20_COLUMNS)
-    ])))
-    top_body = top20.select(F.inline(F.array(*[
-        cell(F.col("source"), "Top20", F.col("row_pos") + 1, F.lit(i + 1), F.col(name))
-        for i, name in enumerate(P.TOP20_COLUMNS)
-    ])))
-    day = today_sheet_cells(today)
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.col("month"))
-    data_head = history.select("source", "month").distinct().select(F.inline(F.array(
-        cell(F.col("source"), "Data", F.lit(1), month_no * 2 - 1, F.col("month"))
-    )))
-    data_body = history.select(F.inline(F.array(
-        cell(F.col("source"), "Data", F.col("slot") + 2, month_no * 2 - 1, F.col("Model")),
-        cell(F.col("source"), "Data", F.col("slot") + 2, month_no * 2, F.col("Sales")),
-    )))
-    parts = [top_head, top_body, day, data_head, data_body]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col("value").isNotNull())
-
-
-def updated_sheet_cells(cells: DataFrame, top20: DataFrame, today: DataFrame, history: DataFrame) -> DataFrame:
-    """The cells of each source's current workbook (workbook = source) after a refresh.
-
-    New months go over the stored ones, which stay otherwise, and a source whose page
-    failed keeps its stored Top20 or Today sheet.
+    A source keeps its newest page of each kind, so a failed page changes nothing and a valid
+    page without rows empties the table.  A month keeps its newest block.  Workbooks change
+    cell by cell; a source without one gets a new one, and a month without a column a new
+    column.
     """
-    months = H.upsert_month_history(W.current_workbook_history(cells), history)
-    new = refreshed_sheet_cells(top20, today, months)
-    source = F.regexp_extract("workbook", W.CURRENT_WORKBOOK, 1)
-    stored = cells.filter(F.col("sheet").isin("Top20", "Today", "Data")).withColumn("workbook", source).filter("workbook != ''")
-    return new.unionByName(stored.select(new.columns).join(new.select("workbook", "sheet").distinct(), ["workbook", "sheet"], "left_anti"))
-
-
-def refreshed_exports(sheets: DataFrame) -> DataFrame:
-    """JSON records of each source's refreshed tables (the cells of
-    :func:`refreshed_sheet_cells`), typed and named as a re-read sheet would be:
-    source, export_name ('top20.json', 'today.json', 'data.json'), position, record."""
-    return W.export_tables_json(sheets).withColumnRenamed("workbook", "source")
-
-
-def refresh(spark: SparkSession, tables_dir: str, run: str | None = None, month: str | None = None) -> dict[str, DataFrame]:
+    pages, history, cells = (store.read(name) for name in ("pages", "history", "workbooks"))
+    latest = U.latest_pages(parsed)
+    if pages is not None:
+        latest = latest.unionByName(pages).groupBy("source").agg(F.max("ranking").alias("ranking"), F.max("today").alias("today"))
+    latest = write_table(latest, f"{run}/pages")
+    months = H.build_history(parsed, "month")
+    months = write_table(months if history is None else H.merge_history(history, months), f"{run}/months")
+
+    cells = stored_cells.filter(F.col("workbook").rlike(W.CURRENT_WORKBOOK)) if cells is None else cells
+    known = cells.select(F.regexp_extract("workbook", W.CURRENT_WORKBOOK, 1).alias("source")).distinct()
+    cells = cells.unionByName(U.blank_workbooks(latest.select("source").join(known, "source", "left_anti")))
+    ranked = months.select(F.format_string("state/%s/top20.xlsx", "source").alias("workbook"), "month")
+    cells = write_table(U.add_month_columns(cells, ranked), f"{run}/before")
+    updates = U.plan_updates(cells, latest)
+    columns = W.locate_month_columns(cells).withColumn("source", F.regexp_extract("workbook", W.CURRENT_WORKBOOK, 1))
+    # a month whose newest page came in an earlier run stays as that run left it
+    blocks = H.winning_blocks(parsed, "month").join(months.select("source", "month", "page_id").distinct(), ["source", "month", "page_id"], "left_semi")
+    blocks = blocks.join(columns, ["source", "month"]).select("workbook", "col", "snapshot_ts", "page_id", "block")
+    return {"pages": latest, "history": months, "workbooks": U.apply_updates(cells, updates, blocks)}
+
+
+def refresh(
+    spark: SparkSession, tables_dir: str, run: str | None = None, month: str | None = None, state: str | None = None,
+) -> dict[str, DataFrame]:
     """The whole refresh over all stored captures.
 
-    Steps, each committed before the next reads it: parse every capture once;
-    quarantine rejected pages; replace the Top20 and Today tables per source (a source
-    whose pages failed keeps its table); commit the month-keyed history; export the
-    refreshed tables as JSON records; publish to the primary target, then the mirror.
+    Steps: parse every capture once; quarantine rejected pages; replace the Top20 and Today
+    tables per source, the month-keyed history and the workbooks in one commit to ``state``;
+    export the workbooks as JSON records; publish to the primary target, then the mirror.
     Returns the committed tables by name.  A refresh that was stopped goes on where it was
     when it is called again with its ``run`` folder.
 
-    The export holds the stored workbooks as updated.  With ``month``, the name of the
-    current month, a workbook without a column for it stops the refresh.
+    ``state`` is the folder that carries the tables from one run to the next; without it the
+    refresh starts from the stored workbooks alone.  With ``month``, the name of the current
+    month, a workbook without a column for it stops the refresh.
     """
     cells = read_table(spark, tables_dir, "workbook_cells")
     if month:
         W.require_month_header(cells.filter(F.col("workbook").rlike(W.CURRENT_WORKBOOK)), month)
     run = run or new_run_dir(spark, "refresh")
+    store = VersionedTables(spark, state or f"{run}/state")
     parsed = write_table(_parsed(spark, tables_dir), f"{run}/parsed")
     quarantine = write_table(P.reject_malformed_pages(parsed), f"{run}/quarantine")
-    states = {"top20": P.top20_sheet_state(parsed), "today": P.today_sheet_state(parsed), "history": H.build_history(parsed, "month")}
-    keys = {"top20": ["source"], "today": ["source"], "history": ["source", "month"]}
-    top20, today, history = (write_table(state, f"{run}/{name}", keys[name]) for name, state in states.items())
-    history = history.select(*H.HISTORY_COLUMNS)
-    # The export reads each sheet several times (extent, names, types, rows), so the
-    # laid-out cells are committed once instead of recomputed per read.
-    sheets = write_table(updated_sheet_cells(cells, top20, today, history), f"{run}/sheets")
-    exports = refreshed_exports(sheets)
-    export_json(exports, f"{run}/export", by=("source", "export_name"))
+    if store.current()["run"] != run:
+        store.commit(_refreshed_state(store, cells, parsed, run), run)
+    pages, workbooks = store.read("pages"), store.read("workbooks")
+
+    source = F.regexp_extract("workbook", W.CURRENT_WORKBOOK, 1)
     by = ("source", "export_name")
+    if not committed(spark, f"{run}/export"):
+        exports = W.export_tables_json(workbooks.filter(F.col("sheet").isin("Top20", "Today", "Data")))
+        export_json(exports.withColumn("source", source), f"{run}/export", by)
     if committed(spark, f"{run}/publish"):
         status = spark.read.parquet(f"{run}/publish")
     else:
         status = write_table(publish(spark, f"{run}/export", by, f"{run}/primary", f"{run}/mirror"), f"{run}/publish")
     return {
-        "parsed": parsed, "quarantine": quarantine, "top20": top20, "today": today,
-        "history": history, "exports": read_export(spark, f"{run}/export", by), "publish": status,
+        "parsed": parsed, "quarantine": quarantine, "top20": P.top20_rows(pages), "today": P.today_rows(pages),
+        "history": store.read("history").select(*H.HISTORY_COLUMNS), "workbooks": workbooks,
+        "exports": read_export(spark, f"{run}/export", by), "publish": status,
     }
 
 

@@ -117,14 +117,7 @@ def refresh_batch(spark: SparkSession, out: str) -> Callable[[DataFrame, int], N
             return
         new = H.build_history(parsed, "month")
         old = _latest_history(spark, hist_root, batch_id)
-        if old is not None:
-            new = new.unionByName(old.select(*H.HISTORY_COLUMNS))
-        merged = (
-            new.groupBy("source", "month", "slot")
-            .agg(F.max(F.struct("snapshot_ts", "page_id", "Model", "Sales")).alias("w"))
-            .select("source", "month", "slot", "w.Model", "w.Sales", "w.snapshot_ts", "w.page_id")
-        )
-        write_batch(merged, hist_root, batch_id)
+        write_batch(new if old is None else H.merge_history(old.select(*H.HISTORY_COLUMNS), new), hist_root, batch_id)
     return apply
 
 

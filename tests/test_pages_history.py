@@ -151,33 +151,20 @@ def test_selector_forms():
         Selector.parse("a > b > c")
 
 
-def test_refreshed_exports_read_like_re_read_sheets(spark, captures):
+def test_refreshed_workbooks_read_like_re_read_sheets(spark, captures, scratch):
     import json
 
-    from tablewright.plans import ranking
+    from tablewright.operators import updates as U
+    from tablewright.operators import workbooks as W
 
-    sheets = ranking.refreshed_sheet_cells(
-        P.top20_sheet_state(captures), P.today_sheet_state(captures), H.build_history(captures, "month")
-    )
-    records = {(r.source, r.export_name, r.position): json.loads(r.record)
-               for r in ranking.refreshed_exports(sheets).collect()}
+    pages = U.latest_pages(captures)
+    cells = U.blank_workbooks(pages.select("source"))
+    updated = U.refresh_workbooks(cells, U.plan_updates(cells, pages))
+    records = {(r.workbook.split("/")[1], r.export_name, r.position): json.loads(r.record) for r in W.export_tables_json(updated).collect()}
     assert records[(SRC, "top20.json", 0)] == {"Rank": 1, "Model": "Old 1", "Sales": 99}
     assert records[(SRC, "top20.json", 20)] == {"Rank": None, "Model": None, "Sales": None}
     assert records[(SRC, "today.json", 0)] == {"a": "x", "b": 1, "c": None}
-    data_first = records[(SRC, "data.json", 1)]
-    assert data_first["March"] == "B 1" and data_first["Unnamed: 5"] == 10 and data_first["May"] == "Y24 1"
-    assert records[(SRC, "data.json", 0)] == {k: None for k in data_first}
-
-
-def test_today_records_match_the_refreshed_export(spark, captures):
-    import json
-
-    from tablewright.plans import ranking
-    from tablewright.operators import workbooks as W
-
-    today = P.today_sheet_state(captures)
-    records = {(r.workbook, r.position): json.loads(r.record)
-               for r in W.export_tables_json(ranking.today_sheet_cells(today)).collect()}
-    assert records[(SRC, 0)] == {"a": "x", "b": 1, "c": None}
-    assert records[(SRC, 1)] == {"a": "AlphaOne", "b": None, "c": None}
-    assert records[("other.example.net", 1)] == {"0": "y", "1": None}
+    assert records[(SRC, "today.json", 1)] == {"a": "AlphaOne", "b": None, "c": None}
+    newest = pages.filter(pages.source == SRC).first().ranking.snapshot_ts.strftime("%B")
+    slots = records[(SRC, "data.json", 1)]
+    assert slots[newest] and sum(v is not None for v in slots.values()) == 2

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tablewright.operators import workbooks as W
+from tablewright.plans import workbooks as plans
 from tablewright.sources.tables import SCHEMAS
 
 # Every workbook and cell below is made up for the tests.
@@ -77,19 +78,30 @@ def test_top20_block_reads_b65_to_c84(spark):
     assert len(got) == 20 and got[1] == ("Alpha", "") and got[20] == (None, "9")
 
 
-def test_export_parses_back_to_the_typed_sheets(spark, data_dir):
+def test_sheets_are_tables_of_their_own(spark, summary, scratch):
+    beyond = [("x.xlsx", "Big", 1, 1, "n", "s"), ("x.xlsx", "Big", 1, 2, "N", "s"), ("x.xlsx", "Big", 2, 1, "12345678901234567890", "n"), ("x.xlsx", "Big", 900, 1, "-7", "n")]
+    plans.write_sheets(summary.unionByName(cells(spark, beyond)), scratch)
+    sheet = plans.read_sheet(spark, scratch, "w.xlsx", "Summary")
+    assert sheet.dtypes == [("k", "string"), ("Unnamed: 1", "bigint"), ("v", "string"), ("v.1", "double"), ("t", "boolean"), ("f", "string")]
+    assert [tuple(r) for r in sheet.collect()] == [("a", 1, "1 234", 2.5, True, None), (None,) * 6, ("b/c", 2, "7", 3.0, False, None)]
+    assert plans.read_sheet(spark, scratch, "w.xlsx", "Top20").columns == ["Rank"]
+    big = plans.read_sheet(spark, scratch, "x.xlsx", "Big")
+    assert big.columns == ["n", "N"] and big.count() == 899 and big.collect()[-1][0] == -7
+    unfit = spark.read.schema("unfit map<int, string>").option("recursiveFileLookup", True).parquet(f"{scratch}/tables").filter("size(unfit) > 0").collect()
+    assert [r.unfit for r in unfit] == [{1: "12345678901234567890"}]
+    with pytest.raises(KeyError):
+        plans.read_sheet(spark, scratch, "x.xlsx", "big")
+
+
+def test_export_parses_back_to_the_typed_sheets(spark, data_dir, scratch):
     from tablewright.sources.tables import read_table
 
-    cells = read_table(spark, f"{data_dir}/sf0.01", "workbook_cells")
+    cells = read_table(spark, f"{data_dir}/sf0.001", "workbook_cells")
     records = {}
     for r in W.export_tables_json(cells).collect():
-        records[(r.workbook, r.export_name, r.position)] = json.loads(r.record)
-    typed = W.typed_sheet_cells(cells).collect()
-    seen = set()
-    for t in typed:
-        key = (t.workbook, t.sheet.lower() + ".json", t.row - 2)
-        seen.add(key)
-        want = {"string": t.string_value, "bigint": t.bigint_value, "double": t.double_value,
-                "boolean": t.boolean_value}[t.type]
-        assert records[key][t.name] == want
-    assert seen == set(records)
+        records.setdefault((r.workbook, r.export_name), {})[r.position] = json.loads(r.record)
+    plans.write_sheets(cells, scratch)
+    for workbook, sheet in cells.select("workbook", "sheet").distinct().collect():
+        rows = [r.asDict() for r in plans.read_sheet(spark, scratch, workbook, sheet).collect()]
+        assert rows == [r for _, r in sorted(records.pop((workbook, f"{sheet.lower()}.json"), {}).items())]
+    assert not records
