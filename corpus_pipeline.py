@@ -45,8 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text again."""
-    model = jobs.piece_vocabulary()
-    coded = piece_bpe.decode_pieces(piece_bpe.encode_pieces(docs, model), model)
+    coded = piece_bpe.encode_pieces(docs, jobs.piece_vocabulary(), decode=True)
     return coded.select(
         "doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),

@@ -72,9 +72,8 @@ def piece_vocabulary() -> bytes:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of each document's piece ids and of the text they decode to."""
-    model = piece_vocabulary()
-    encoded = piece_bpe.encode_pieces(read(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text")
-    return piece_bpe.decode_pieces(encoded, model).select(
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_bpe.encode_pieces(docs, piece_vocabulary(), decode=True).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         sha(F.array_join(F.col("piece_ids").cast("array<string>"), ",")).alias("ids_sha256"), sha(F.col("decoded")).alias("decoded_sha256"),
     )

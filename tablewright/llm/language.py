@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import append_from_text, mix, slices, text_bytes
+from tablewright.llm.text import append_from_text, built_once, mix, slices, text_bytes
 
 UNDETERMINED = "und"
 GRAMS = (2, 3, 4)
@@ -84,16 +84,17 @@ class LanguageModel:
 
 def fit_language(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    max_rows: int = 3_000, n_buckets: int = 1 << 15, dim: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7,
+    rows_per_language: int = 1_000, n_buckets: int = 1 << 15, dim: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7,
 ) -> LanguageModel:
     """A model learned from rows with a text and a language.
 
-    At most ``max_rows`` rows are used, those with the smallest hash of their id; one in
-    five of them only sets the temperature, so that the probabilities are honest.  Without
+    At most ``rows_per_language`` rows of each language are used, those with the smallest hash
+    of their id, so that a rare language is learned too; one in five of them only sets the temperature, so that the probabilities are honest.  Without
     any such row the model knows the single value ``und``.
     """
     known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    chosen = F.broadcast(known.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
+    place = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
+    chosen = known.select(id_col, lang_col).withColumn("_place", place).filter(F.col("_place") <= rows_per_language).select(id_col)
 
     def shares(batches):
         for part in slices(batches, "text"):
@@ -145,10 +146,10 @@ def identify_language(df: DataFrame, model: LanguageModel, text_col: str = "text
     The language is ``und`` with score 0 for null texts and texts without a letter, and
     ``und`` where the probability is under ``reject_below``.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)  # n_buckets rows
+    shared = df.sparkSession.sparkContext.broadcast([vars(model)])  # n_buckets rows
 
     def prepare():
-        model = shared.value
+        model = built_once(shared, lambda fields: LanguageModel(**fields))
 
         def compute(texts):
             p = model.probabilities(texts)

@@ -8,7 +8,7 @@ their spans are carried back to the characters of the source.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -127,10 +127,14 @@ def text_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     if not text:
         return []
     plain = plain_spans(text)
-    more = [
-        (kind, start, end, False) for kind, start, end in disguised_spans(text)
-        if not any(k == kind and s < end and start < e for k, s, e in plain)
-    ]
+    # those of one kind follow one another, so only the last one that starts before an end can overlap
+    ordered = {kind: [(s, e) for k, s, e in plain if k == kind] for kind in KINDS}
+
+    def overlaps(kind: str, start: int, end: int) -> bool:
+        before = bisect_left(ordered[kind], (end,))
+        return before > 0 and ordered[kind][before - 1][1] > start
+
+    more = [(*span, False) for span in disguised_spans(text) if not overlaps(*span)]
     return sorted([(*span, True) for span in plain] + more, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -1,9 +1,9 @@
 """Secrets in texts: assigned passwords and tokens, access keys, hex strings, and other
 strings that look drawn at random.
 
-For the last kind a battery of randomness tests (uniform use of the alphabet, runs,
-serial correlation, letter pairs of written language) runs on every string with enough bits, each against the alphabet that its
-characters suggest.  A string counts as structured only if few random strings look like it,
+For the last kind a battery of randomness tests (uniform use of the alphabet, runs, serial
+correlation, letter pairs of written language) runs on every string with enough bits, each
+against the alphabet that its characters suggest.  A string counts as structured only if few random strings look like it,
 whatever its length and the rest of the corpus; the false discovery rate over the whole
 corpus can only lower that share.  What isn't structured is reported.  All steps are
 DataFrame expressions.
@@ -11,6 +11,7 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -24,27 +25,43 @@ KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
+BLOCK = 128  # entries handled together, as building an array entry by entry copies it each time
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def blocks(array: Column) -> Column:
+    """The entries of an array in arrays of at most ``BLOCK``."""
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK)), lambda at: at <= F.size(array))
+    return F.transform(starts, lambda at: F.slice(array, at, BLOCK))
+
+
+def running_sums(array: Column) -> Column:
+    """For each number of an array the sum of those up to it."""
+    def walk(numbers: Column) -> Column:
+        step = lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)) + x))
+        return F.aggregate(numbers, F.array().cast("array<int>"), step)
+
+    total = lambda numbers: F.coalesce(F.try_element_at(numbers, F.lit(-1)), F.lit(0))
+    shifted = lambda parts: F.zip_with(parts, walk(F.transform(parts, total)), lambda p, end: F.transform(p, lambda x: x + end - total(p)))
+    return let(F.transform(blocks(array), walk), lambda parts: F.flatten(shifted(parts)))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Start, end (code points, end exclusive) and text of all matches, leftmost first.
 
-    The text between the matches gives the offsets.
+    The lengths of the matches and of the texts between them give the offsets.
     """
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.lit(0)
-    steps = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), between.alias("gap"))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
     empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    walk = F.aggregate(
-        F.filter(steps, lambda s: s.found.isNotNull()),
-        F.struct(start.alias("at"), empty.alias("out")),
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + F.length(s["found"])).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(
-                (acc["at"] + s["gap"]).alias("start"), (acc["at"] + s["gap"] + F.length(s["found"])).alias("end"), s["found"].alias("found"),
-            ))).alias("out"),
-        ),
-        lambda acc: acc["out"],
-    )
-    return F.when(text.rlike(pattern), walk).otherwise(empty)
+    steps = lambda f: F.arrays_zip(f.alias("found"), F.slice(gaps, 1, F.size(f)).alias("gap"))
+    ends = lambda s: running_sums(F.transform(s, lambda x: x["gap"] + F.length(x["found"])))
+    placed = lambda s: F.zip_with(s, ends(s), lambda x, end: F.struct((end - F.length(x["found"])).alias("start"), end.alias("end"), x["found"].alias("found")))
+    return F.when(text.rlike(pattern), let(let(found, steps), placed)).otherwise(empty)
 
 
 # Narrow encodings; a string counts as the first that fits.
@@ -140,7 +157,8 @@ def find_secrets(
     """Per document: its id and ``secrets``, an array of kind, start and end (code points,
     end exclusive) by start, then kind.
 
-    Strings of kind ``random`` have at least ``min_bits`` bits, aren't structured, and overlap no other secret.  A string is structured if at most a share
+    Strings of kind ``random`` have at least ``min_bits`` bits, aren't structured, and overlap
+    no other secret.  A string is structured if at most a share
     ``loss`` of random strings looks so, and at false discovery ``rate`` (longer strings give
     more evidence and weigh more).  Null and empty texts have an empty array.
     ``id_col`` must be unique; other columns are left out.
@@ -157,8 +175,11 @@ def find_secrets(
     )
     shortest = ceil(min_bits / log2(sum(map(len, GROUPS.values()))))
     mixed = matches(text, f"{MIXED}{{{shortest},}}")
-    found = docs.select(F.col(id_col).alias("doc"), plain.alias("plain"), mixed.alias("mixed")).select(
-        "doc", "plain", F.filter("mixed", lambda m: ~F.exists("plain", lambda s: (s.start < m.end) & (m.start < s.end))).alias("mixed")
+    groups = F.transform(blocks(F.col("plain")), lambda b: F.struct(F.array_min(b["start"]).alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans")))
+    meets = lambda m: lambda s: (s["start"] < m.end) & (m.start < s["end"])
+    free = lambda m: ~F.exists("groups", lambda g: meets(m)(g) & F.exists(g["spans"], meets(m)))
+    found = docs.select(F.col(id_col).alias("doc"), plain.alias("plain"), mixed.alias("mixed")).withColumn("groups", groups).select(
+        "doc", "plain", F.filter("mixed", free).alias("mixed")
     ).checkpoint()
     tokens = found.select("doc", F.explode("mixed").alias("m")).select("doc", "m.*")
     # stored, as the optimizer would repeat the tests in each condition on their results

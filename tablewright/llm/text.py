@@ -5,15 +5,20 @@ Everything here works on one bounded slice of an Arrow batch inside a Spark task
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
+# Sums of powers collide for certain pairs of long words whatever the base is, so longer words
+# get a cryptographic hash.
+SURE_BYTES = 64
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -30,6 +35,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             at = stop
 
 
+def built_once(shared: Broadcast, build: Callable):
+    """What ``build`` makes of the value of ``shared``, made once in each worker and kept
+    there, with all it remembers, for later tasks.  The broadcast value is a list that holds
+    plain data, so that workers need no package to read it."""
+    held = shared.value
+    if len(held) == 1:
+        held.append(build(held[0]))
+    return held[1]
+
+
 def append_from_text(
     df: DataFrame, column: str, fields: str, prepare: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
     replace: bool = False,
@@ -126,6 +141,8 @@ def word_hashes(texts: pa.Array, separators: bytes = ASCII_SPACE) -> tuple[np.nd
     np.cumsum(_BYTE_VALUES[data] * powers(_BASE, n), out=sums[1:])
     back = powers(pow(_BASE, -1, 2**64), n + 1)
     hashes = mix((sums[ends] - sums[starts]) * back[starts])
+    for k in np.flatnonzero(ends - starts > SURE_BYTES):
+        hashes[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]], digest_size=8).digest())
     return hashes, np.searchsorted(starts, at)
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import slices
+from tablewright.llm.text import built_once, slices
 
 SHARD_TOKENS = 1 << 20
 BLOCK = 512  # bits between two stored counts
@@ -135,21 +135,11 @@ class WordEncoder:
     _CONTROL = re.compile(r"[\x1c-\x1f]")
     _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
-    def __init__(self, tokenizer: str, remember: int = 1_000_000):
-        self.tokenizer, self.remember = tokenizer, remember
-        self._load()
-
-    def __getstate__(self):
-        return self.tokenizer, self.remember
-
-    def __setstate__(self, state):
-        self.tokenizer, self.remember = state
-        self._load()
-
-    def _load(self) -> None:
+    def __init__(self, tokenizer: str, remember: int = 64 << 20):
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(self.tokenizer)
+        self.remember = remember
+        self.library = Tokenizer.from_str(tokenizer)
         # texts that differ in case only have the same ids
         self.folds = self.library.normalizer is not None and self.library.normalizer.normalize_str("AÉ") == "aé"
         if [t for t, _ in self.library.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
@@ -161,6 +151,7 @@ class WordEncoder:
             self.closing[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def _add(self, words: list[str]) -> None:
         """Encode words one by one in a single call."""
@@ -180,8 +171,9 @@ class WordEncoder:
         self.known.update((w, data[a:b]) for w, a, b in zip(words, ends[:-1], ends[1:], strict=True))
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) > self.remember // 2:
-            self.older, self.known = self.known, {}
+        if self.size > self.remember // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        before = len(self.known)
         split, plain, other = [], set(), []
         for word in words.difference(self.known):
             ids = self.older.get(word)
@@ -197,6 +189,8 @@ class WordEncoder:
         self._add_plain(list(plain.difference(self.known)))
         self._add(other)
         self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, a, b in split)
+        # a text and a byte string of their own, and their place in the dictionary
+        self.size += 220 * (len(self.known) - before) + 5 * sum(len(w) for w in other if len(w) > 20)
 
     def _words(self, text: str) -> list[str]:
         if self.folds and not (self._OTHER.search(text) if not text.isascii() else "<|" in text):
@@ -222,7 +216,7 @@ def write_tokens(
     Null and empty texts have no ids but ``end_id``.  A shard ends with the document that
     fills it, and a longer document fills one alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast([tokenizer])
 
     def pack(shard: int, ids: list[int], tokens: list[np.ndarray], bits: int) -> pa.RecordBatch:
         flat = np.concatenate(tokens)
@@ -232,7 +226,7 @@ def write_tokens(
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
 
     def run(batches):
-        encoder = shared.value
+        encoder = built_once(shared, WordEncoder)
         bits = max(encoder.library.get_vocab_size() - 1, end_id or 0).bit_length()
         ids, tokens, size = [], [], 0
         shard = TaskContext.get().partitionId() << 32  # grows with the ids

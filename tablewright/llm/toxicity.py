@@ -12,14 +12,14 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import append_from_text, slices
+from tablewright.llm.text import append_from_text, built_once, slices
 
 STEM_LENGTHS = (4, 5)
 _WORD = re.compile(r"\w+")
@@ -77,9 +77,15 @@ class ToxicityModel:
 
         What the segments exceed the chance level of a text of that length by adds up.
         """
+        return self.score_of(self.excess(n_words, best))
+
+    def excess(self, n_words: int, best: Iterable[float]) -> float:
+        """What segments that score ``best`` exceed the chance level of ``n_words`` by."""
         level = math.log1p(self.chance * n_words) / self.decay
         best = list(best)
-        excess = max(max(best, default=0.0) - level, sum(s - level for s in best if s > level))
+        return max(max(best, default=0.0) - level, sum(s - level for s in best if s > level))
+
+    def score_of(self, excess: float) -> float:
         return 1 / (1 + math.exp(-min(50.0, max(-50.0, self.decay * excess + math.log(self.even)))))
 
 
@@ -114,7 +120,7 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[
 
 def fit_toxicity(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_rows: int = 20_000, max_features: int = 50_000, min_rows: int = 3, prior: float = 20.0, min_z: float = 3.0,
+    max_rows: int = 20_000, min_rows: int = 3, prior: float = 20.0, min_z: float = 3.0,
 ) -> ToxicityModel:
     """A model learned from the rows of ``labelled`` with label 0 or 1.
 
@@ -157,33 +163,35 @@ def fit_toxicity(
     found = (
         counts.filter((F.col("feature") != "") & (F.col("clean") + F.col("toxic") >= min_rows) & (rate < 0.5))
         .select("feature", odds.alias("odds"), z.alias("z")).filter(F.col("z") >= min_z)
-        .orderBy(F.desc("z"), "feature").limit(max_features).collect()
+        .orderBy(F.desc("z"), "feature").collect()
     )
     counts.unpersist()
     model = ToxicityModel({r["feature"]: r["odds"] for r in found})
 
-    def best(batches):
-        for part in slices(batches, "text"):
-            seen = [model.segments(t) for t in part["text"].to_pylist()]
-            yield pa.record_batch(
-                [pa.array([n for n, _ in seen], pa.int64()), pa.array([[s for s, _, _ in x] for _, x in seen], pa.list_(pa.float64())), part["label"]],
-                names=["n", "scores", "label"],
-            )
-
-    held = rows.filter("NOT fit").mapInArrow(best, "n long, scores array<double>, label int").collect()
-    return _fit_law(model, [(n, scores, label) for n, scores, label in held])
+    def seen(value: Callable[[int, list[float]], float]) -> list:
+        """(number of words, ``value`` of the segments' scores, label) of each row left for the law."""
+        def run(batches):
+            for part in slices(batches, "text"):
+                found = [(n, value(n, [s for s, _, _ in x])) for n, x in map(model.segments, part["text"].to_pylist())]
+                yield pa.record_batch(
+                    [pa.array([n for n, _ in found], pa.int64()), pa.array([v for _, v in found], pa.float64()), part["label"]],
+                    names=["n", "value", "label"],
+                )
 
+        return rows.filter("NOT fit").mapInArrow(run, "n long, value double, label int").collect()
 
-def _fit_law(model: ToxicityModel, seen: list[tuple[int, list[float], int]]) -> ToxicityModel:
-    """Fit the law to clean rows and set the level that separates the labels best."""
-    clean = [(n, max(s, default=0.0)) for n, s, y in seen if y == 0]
     # the tail of segment scores in clean text is exponential: its mean excess gives the decay
+    clean = [(n, best) for n, best, y in seen(lambda n, scores: max(scores, default=0.0)) if y == 0]
     tail = [s for _, s in clean if s > 0]
     words = sum(n for n, _ in clean) or 1
     model.decay = min(1.0, max(0.2, len(tail) / sum(tail))) if tail else 1.0
     model.chance = (len(tail) + 0.5) / words
-    model.even = 1.0
-    ranked = sorted(((model.score(n, s), y) for n, s, y in seen), reverse=True)
+    return _set_level(model, [(model.score_of(excess), y) for _, excess, y in seen(model.excess)])
+
+
+def _set_level(model: ToxicityModel, scored: list[tuple[float, int]]) -> ToxicityModel:
+    """Set the level at which both labels are as likely to what separates them best."""
+    ranked = sorted(scored, reverse=True)
     if not ranked or not any(y for _, y in ranked):
         return model
     # cut between two neighbouring scores so that the fewest rows lie on the wrong side
@@ -207,11 +215,12 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text",
 
     Null and empty texts score as texts without any toxic word.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)  # at most max_features entries
+    # as many entries as max_rows texts can teach
+    shared = df.sparkSession.sparkContext.broadcast([{f: v for f, v in vars(model).items() if f != "_words"}])
     kind = pa.list_(pa.struct([("score", pa.float64()), ("first", pa.int64()), ("last", pa.int64())]))
 
     def prepare():
-        model = shared.value
+        model = built_once(shared, lambda fields: ToxicityModel(**fields))
 
         def compute(texts):
             seen = [model.segments(t) for t in texts.to_pylist()]
