@@ -50,9 +50,13 @@ def build_history(parsed: DataFrame, key: str = "month") -> DataFrame:
 
 def merge_history(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two histories of :func:`build_history` as one: each month's newest page counts."""
+    return newest_slots(old.unionByName(new))
+
+
+def newest_slots(history: DataFrame) -> DataFrame:
+    """Each month's slots from the newest page that ``history`` has for it."""
     return (
-        old.unionByName(new)
-        .groupBy("source", "month", "slot")
+        history.groupBy("source", "month", "slot")
         .agg(F.max(F.struct("snapshot_ts", "page_id", "Model", "Sales")).alias("w"))
         .select("source", "month", "slot", "w.Model", "w.Sales", "w.snapshot_ts", "w.page_id")
     )

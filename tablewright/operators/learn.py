@@ -1,7 +1,7 @@
 """Tabular learning on Spark: labels, seeded data, exact splits, MLlib fits, scoring.
 
 Split.  The test set must hold exactly ceil(test_size * n) rows chosen by a seeded
-pseudo-random function of the row.  Each row gets a 64-bit hash of (seed, row); the
+pseudo-random function of their ids.  Each row gets a 64-bit hash of (seed, id); the
 rows with the smallest hashes are the test set.  Instead of a global sort, rows are
 counted per hash prefix (a bounded table of 2**16 buckets, broadcast), the bucket
 holding the cut is found from running counts, and only that one bucket is ranked.
@@ -72,10 +72,11 @@ def exact_split(
 ) -> DataFrame:
     """Tag every row 'test' or 'train'; exactly ceil(test_size * n) rows are 'test'.
 
-    The choice depends only on (seed, key columns), so it is the same for any
-    partitioning or row order.  ``key_cols`` must identify a row.
+    The choice depends only on the seed and the first of ``key_cols``, the id, so it is the
+    same for any partitioning or row order and tells nothing about features or labels.  The
+    other key columns put rows that share an id in order; together they identify a row.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
+    h = F.xxhash64(F.lit(seed), F.col(key_cols[0]))
     staged = df.withColumn("_h", h).withColumn("_b", F.shiftrightunsigned("_h", 64 - SPLIT_BUCKET_BITS))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,13 +5,15 @@ transaction of one company.  Over tables this is: filter at the scan, reduce the
 open transactions to one row per order (``min`` of a struct, partially aggregated
 so the standing order that holds a large share of the rows costs no more than any
 other), then a left join of all requests at once.  The join side grows with the
-number of orders, so it is not broadcast as a whole; only the answers of hot orders
-(a bounded number of keys) are broadcast, and adaptive execution chooses the
-strategy for the rest from runtime sizes.
+number of orders, so adaptive execution chooses the strategy from runtime sizes.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,38 +157,56 @@ def _as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _invoice_text(value: Column) -> Column:
-    """A JSON string's decoded text, a JSON number's text, otherwise null."""
-    kind = F.schema_of_variant(value)
-    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).when(is_number, F.to_json(value))
+class _Number(str):
+    """A number of a JSON document, as it is written there."""
+
+
+def _elements(body: str | None) -> tuple[str | None, list[tuple[bool, str | None]] | None]:
+    """(reason, None) for a body that is no JSON array, else (None, has_field and invoice
+    number of each element).  The last of repeated keys counts."""
+    if body is None:
+        return "null_body", None
+
+    def refuse(name: str):
+        raise ValueError(name)  # NaN and infinities aren't JSON
+
+    try:
+        found = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return "bad_json", None
+    if not isinstance(found, list):
+        return "not_list", None
+    values = [(isinstance(e, dict) and "invoiceNumber" in e, e.get("invoiceNumber") if isinstance(e, dict) else None) for e in found]
+    # half of a surrogate pair can't be stored
+    return None, [(has, v.encode("utf-8", "replace").decode() if isinstance(v, str) else None) for has, v in values]
+
+
+def decode_bodies(responses: DataFrame) -> DataFrame:
+    """response_id, request_id, status, reason and elements of each status-200 response, see
+    :func:`decode_lookup_responses` and :func:`undecodable_responses`."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            decoded = [_elements(body) for body in batch.pop("body")]
+            batch["reason"] = pd.Series([reason for reason, _ in decoded], dtype=object, index=batch.index)
+            elements = [found and [{"has_field": has, "invoice_number": value} for has, value in found] for _, found in decoded]
+            yield batch.assign(elements=pd.Series(elements, dtype=object, index=batch.index))
+
+    answered = responses.filter(F.col("status") == 200).select("response_id", "request_id", "status", "body")
+    schema = "response_id long, request_id long, status int, reason string, elements array<struct<has_field:boolean,invoice_number:string>>"
+    return answered.mapInPandas(run, schema)
 
 
 def decode_lookup_responses(responses: DataFrame) -> DataFrame:
     """One row per element of each status-200 response whose body is a JSON array:
-    response_id, request_id, position, has_field, invoice_number."""
-    rows = _decoded(responses.filter(F.col("status") == 200), "response_id", "request_id").select(
-        "response_id", "request_id", F.posexplode("_arr").alias("position", "elem")
-    )
-    obj = _as_object(F.col("elem"))
-    value = F.element_at(obj, F.lit("invoiceNumber"))
-    return rows.select(
-        "response_id", "request_id", F.col("position").cast("int").alias("position"),
-        F.coalesce(F.map_contains_key(obj, "invoiceNumber"), F.lit(False)).alias("has_field"),
-        _invoice_text(value).alias("invoice_number"),
-    )
+    response_id, request_id, position, has_field, invoice_number (a string's text, or a number
+    as it is written in the body)."""
+    rows = decode_bodies(responses).select("response_id", "request_id", F.posexplode("elements").alias("position", "e"))
+    return rows.select("response_id", "request_id", F.col("position").cast("int").alias("position"), "e.has_field", "e.invoice_number")
 
 
 def undecodable_responses(responses: DataFrame) -> DataFrame:
     """Status-200 responses whose body is null, not JSON, or not a top-level array."""
-    reason = F.when(F.col("body").isNull(), "null_body").when(F.col("_v").isNull(), "bad_json").when(
-        F.col("_arr").isNull(), "not_list"
-    )
-    return (
-        _decoded(responses.filter(F.col("status") == 200), "response_id", "request_id")
-        .select("response_id", "request_id", "status", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return decode_bodies(responses).filter("reason IS NOT NULL").select("response_id", "request_id", "status", "reason")
 
 
 def _decoded(responses: DataFrame, *keep: str) -> DataFrame:

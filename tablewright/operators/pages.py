@@ -3,11 +3,9 @@ ranking and daily pages yield.
 
 Plan shape.  Captures are filtered and projected before the Python pass (Catalyst
 cannot push anything through ``mapInPandas``), and only status-200 bodies are sent
-to it.  The pass runs on the scan's own splits and before de-duplication, so raw
-HTML is not shuffled: replayed copies (equal ``page_id``) are collapsed on the
-compact parse result instead.  Only an input with fewer splits than cores is spread
-first (see :func:`spread_for_python`).  Everything after the pass is built-in array
-expressions.
+to it.  Pages are dealt evenly to tasks (see :func:`spread_for_python`), whose number grows
+with the data.  Replayed copies (equal ``page_id``) are collapsed on the compact parse
+result.  Everything after the pass is built-in array expressions.
 """
 
 from __future__ import annotations
@@ -33,6 +31,8 @@ PARSED_SCHEMA = (
 BLOCK_FIRST_ROW_POS = 64
 BLOCK_SLOTS = 20
 TOP20_COLUMNS = ("Rank", "Model", "Sales")
+TASK_BYTES = 256 << 20
+UNKNOWN_BYTES = 1 << 56  # Spark's estimate for input that it can't measure is larger
 
 
 def distinct_pages(snapshots: DataFrame) -> DataFrame:
@@ -118,13 +118,16 @@ def parse_pages(snapshots: DataFrame, page_type: str | None = None, collapse: bo
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Deal the rows evenly to as many tasks as the session shuffles to.
+    """Deal the rows evenly to tasks: as many as the session shuffles to, and more for input
+    that would give a task over ``TASK_BYTES``.
 
     Parsing a page takes far longer than moving it, and neither large files nor many
     copies of one page may leave the pass to a few tasks.  Spark sorts the rows first, so
     a task that runs again sees the same ones.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    needed = -(-size // TASK_BYTES) if size < UNKNOWN_BYTES else 1
+    return df.repartition(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), needed))
 
 
 # -- any stored documents ----------------------------------------------------------
@@ -400,3 +403,42 @@ def daily_model_series(parsed: DataFrame) -> DataFrame:
         "source", "day", F.col("pos").cast("int").alias("position"), F.get("cells", F.lit(0)).alias("Model"),
         parse_units(F.get("cells", F.lit(1))).alias("units"), "page_id",
     ).filter(F.col("units").isNotNull())
+
+
+def _clear_names(names: Column) -> Column:
+    return ~F.array_contains(names, "") & (F.size(F.array_distinct(names)) == F.size(names))
+
+
+def table_names(headers: Column, rows: Column) -> Column:
+    """The column names of a daily table: its headers, or '0', '1', ... up to the widest row."""
+    width = F.coalesce(F.array_max(F.transform(_body_rows_expr(rows), lambda r: F.size(r["cells"]))), F.lit(0))
+    return F.when(F.size(headers) > 0, headers).otherwise(F.transform(F.array_repeat(F.lit(""), width), lambda _, i: i.cast("string")))
+
+
+def today_columns(parsed: DataFrame) -> DataFrame:
+    """source, columns: the names of all daily tables of a source whose names are clear (none
+    empty, none twice), in the order in which they first appeared."""
+    pages = parsed.filter(today_yields()).withColumn("names", table_names(F.col("third_headers"), F.col("third_rows"))).filter(_clear_names(F.col("names")))
+    # few header lists, so names are counted once for each list and not for each page
+    first = pages.groupBy("source", "names").agg(F.min(F.struct("snapshot_ts", "page_id")).alias("at"))
+    named = first.select("source", "at", F.posexplode("names").alias("place", "name")).groupBy("source", "name").agg(F.min(F.struct("at", "place")).alias("at"))
+    return named.groupBy("source").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "name"))), lambda c: c["name"]).alias("columns"))
+
+
+def align_today_tables(parsed: DataFrame, columns: DataFrame) -> DataFrame:
+    """The rows of all daily tables with clear names: page_id, row_pos, source and cells, one
+    for each of the source's ``columns``; null where the page lacks the column."""
+    names = table_names(F.col("third_headers"), F.col("third_rows"))
+    pages = parsed.filter(today_yields()).withColumn("names", names).filter(_clear_names(F.col("names"))).join(columns, "source")
+    places = F.transform("columns", lambda c: F.array_position("names", c).cast("int"))
+    rows = pages.withColumn("places", places).select(
+        "page_id", "source", "places", (F.size("third_headers") > 0).alias("_padded"), F.inline(_body_rows_expr(F.col("third_rows")))
+    )
+    cell = lambda at: F.when(at > 0, F.coalesce(F.get("cells", at - 1), F.when(F.col("_padded"), "")))
+    return rows.select("page_id", F.col("pos").cast("int").alias("row_pos"), "source", F.transform("places", cell).alias("cells"))
+
+
+def unclear_today_tables(parsed: DataFrame) -> DataFrame:
+    """Daily tables with an empty or a repeated name: page_id, source, snapshot_ts, headers."""
+    pages = parsed.filter(today_yields()).filter(~_clear_names(table_names(F.col("third_headers"), F.col("third_rows"))))
+    return pages.select("page_id", "source", "snapshot_ts", F.col("third_headers").alias("headers"))

@@ -87,6 +87,16 @@ def today_header_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.today_header_versions(_parsed(spark, tables_dir, "today"))
 
 
+def align_today_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All daily tables of each source as one table with fixed columns.  The names of the
+    columns and the pages with unclear headers are committed next to it."""
+    run = new_run_dir(spark, "aligned_today")
+    parsed = write_table(_parsed(spark, tables_dir, "today"), f"{run}/parsed")
+    write_table(P.unclear_today_tables(parsed), f"{run}/unclear")
+    columns = write_table(P.today_columns(parsed), f"{run}/columns")
+    return write_table(P.align_today_tables(parsed, columns), f"{run}/rows")
+
+
 def top20_sheet_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each source's Top20 table with its latest valid page's rows."""
     path = f"{new_run_dir(spark, 'top20_state')}/top20"

@@ -1,16 +1,24 @@
 """Table sinks: per-partition replacement, JSON record export and publishing.
 
-All writes are single distributed ``DataFrame.write`` calls.  The only driver-side
-loop is the retry of a whole write in :func:`publish`.
+Tables are written by single distributed ``DataFrame.write`` calls; publishing copies the
+exported files in tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import new_run_dir
+
+COPY_BYTES = 8 << 20
+
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (e.g. one source's table);
@@ -76,17 +84,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
-def _write_with_retries(write, attempts: int) -> tuple[bool, int, str | None]:
-    """Run ``write(mode)`` up to ``attempts`` times.  The first try refuses an
-    existing target; later tries may replace what an earlier try of this call left."""
+def open_folder(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path or URI, as tasks use it, and the path in it."""
+    scheme, _, rest = path.partition(":/")
+    return FileSystem.from_uri(f"file:///{rest.lstrip('/')}" if scheme == "file" else path)
+
+
+def copy_file(source: str, target: str) -> None:
+    """Copy a file under a temporary name, compare what was stored, then give it its name."""
+    (files, path), (out, final) = open_folder(source), open_folder(target)
+    out.create_dir(final.rpartition("/")[0])
+    temporary = f"{final}.{uuid.uuid4().hex[:8]}.tmp"
+
+    def digest(system: FileSystem, name: str, copy=None) -> str:
+        found = hashlib.sha256()
+        with system.open_input_stream(name, compression=None) as stream:
+            while part := stream.read(COPY_BYTES):
+                found.update(part)
+                if copy:
+                    copy.write(part)
+        return found.hexdigest()
+
+    with out.open_output_stream(temporary, compression=None) as copy:
+        sent = digest(files, path, copy)
+    if digest(out, temporary) != sent:
+        raise OSError(f"{target} was stored with other content")
+    out.move(temporary, final)
+
+
+def _copy_with_retries(paths: list[tuple[str, str]], attempts: int) -> tuple[str, int, str | None]:
+    """Copy the parts of one export, each pair from source to target, up to ``attempts`` times."""
     error = None
     for attempt in range(1, attempts + 1):
         try:
-            write("errorifexists" if attempt == 1 else "overwrite")
-            return True, attempt, None
-        except Exception as exc:  # any failure of the write is retried
+            for source, target in paths:
+                copy_file(source, target)
+            return "ok", attempt, None
+        except Exception as exc:  # any failure of the copy is retried
             error = f"{type(exc).__name__}: {exc}"
-    return False, attempts, error
+    return "failed", attempts, error
 
 
 def publish(
@@ -97,42 +133,39 @@ def publish(
     mirror: str | None,
     attempts: int = 3,
 ) -> DataFrame:
-    """Copy an export folder to the primary target and, only when that succeeded, to
-    the mirror; ``attempts`` tries of the whole copy each.
+    """Copy every exported file to the primary target and, where that succeeded, from there to
+    the mirror.
 
-    Copies are distributed reads and writes that keep the folder layout.  Returns one
-    row per exported file (the ``by`` columns) and target ('primary', 'mirror'):
-    status ('ok', 'failed' or 'skipped'), attempts and error.
+    Each file is copied by itself, with ``attempts`` tries for each target and a comparison of
+    checksums, so one that fails changes nothing for the others.  A target that exists already
+    is left untouched.  Returns one row per exported file (the ``by`` columns) and target
+    ('primary', 'mirror'): status ('ok', 'failed' or 'skipped'), attempts and error.
     """
-    def copy(src: str, dst: str):
-        def run(mode: str):
-            read_export(spark, src, by).write.mode(mode).partitionBy(*by).text(dst)
-        return run
-
-    def refuse(target: str) -> tuple[bool, int, str]:
-        return False, 0, f"target {target} already exists; it is left untouched"
-
-    if path_exists(spark, primary):
-        ok_primary, n_primary, err_primary = refuse(primary)
-    else:
-        ok_primary, n_primary, err_primary = _write_with_retries(copy(exports_root, primary), attempts)
-    results = [("primary", "ok" if ok_primary else "failed", n_primary, err_primary)]
-    if mirror is not None:
-        if ok_primary:
-            # The mirror is filled from the committed primary copy.
-            if path_exists(spark, mirror):
-                ok_mirror, n_mirror, err_mirror = refuse(mirror)
-            else:
-                ok_mirror, n_mirror, err_mirror = _write_with_retries(copy(primary, mirror), attempts)
-            results.append(("mirror", "ok" if ok_mirror else "failed", n_mirror, err_mirror))
-        else:
-            results.append(("mirror", "skipped", 0, None))
-    outcome = F.array(*[
-        F.struct(
-            F.lit(target).alias("target"), F.lit(status).alias("status"),
-            F.lit(n).cast("int").alias("attempts"), F.lit(err).cast("string").alias("error"),
-        )
-        for target, status, n, err in results
-    ])
-    files = read_export(spark, exports_root, by).select(*by).distinct()
-    return files.select(*by, F.inline(outcome))
+    targets = {name: path for name, path in (("primary", primary), ("mirror", mirror)) if path is not None}
+    taken = {name for name, path in targets.items() if path_exists(spark, path)}
+    schema = ", ".join([*(f"{c} string" for c in by), "target string", "status string", "attempts int", "error string"])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for *keys, paths in batch.itertuples(index=False):
+                # the folders that name the export keep their names in the targets
+                inside = [path[path.index(f"/{by[0]}=") :] for path in paths]
+                status, source = "ok", None
+                for name, root in targets.items():
+                    if status != "ok":
+                        status, tries, error = "skipped", 0, None
+                    elif name in taken:
+                        status, tries, error = "failed", 0, f"target {root} already exists; it is left untouched"
+                    else:
+                        sources = paths if source is None else [source + part for part in inside]
+                        status, tries, error = _copy_with_retries([(s, root + part) for s, part in zip(sources, inside)], attempts)
+                    source = root
+                    rows.append((*keys, name, status, tries, error))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    fields = ["path string", "modificationTime timestamp", "length long", "content binary", *(f"{c} string" for c in by)]
+    files = spark.read.format("binaryFile").schema(", ".join(fields)).load(exports_root)  # the content isn't read
+    exports = files.groupBy(*by).agg(F.collect_list("path").alias("paths"))
+    # stored, so that reading the outcome twice doesn't copy twice
+    return write_table(exports.mapInPandas(run, schema), f"{new_run_dir(spark, 'publish')}/outcome")

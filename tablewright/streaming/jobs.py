@@ -95,29 +95,14 @@ def snapshot_ingest(stream: DataFrame, out: str, checkpoint: str):
 
 # -- incremental refresh ---------------------------------------------------------------
 
-def _latest_history(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    if not path_exists(spark, root):
-        return None
-    versions = spark.read.parquet(root)
-    latest = versions.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return versions.filter(F.col("batch_id") == latest).drop("batch_id")
-
-
 def refresh_batch(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: quarantine the batch's rejected pages and fold its winning
-    blocks into the history.  The merge is a ``max`` over (snapshot_ts, page_id), so
-    older or replayed captures change nothing and batch boundaries do not matter."""
+    """foreachBatch body: parse the batch once, quarantine its rejected pages and keep the
+    newest block of each month it touches.  Other months aren't read or written."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = P.parse_pages(batch)
+        parsed = P.parse_pages(batch).persist()
         write_batch(P.reject_malformed_pages(parsed), f"{out}/quarantine", batch_id)
-        hist_root = f"{out}/history"
-        if _committed(spark, f"{hist_root}/batch_id={batch_id}"):
-            return
-        new = H.build_history(parsed, "month")
-        old = _latest_history(spark, hist_root, batch_id)
-        write_batch(new if old is None else H.merge_history(old.select(*H.HISTORY_COLUMNS), new), hist_root, batch_id)
+        write_batch(H.build_history(parsed, "month"), f"{out}/history", batch_id)
+        parsed.unpersist()
     return apply
 
 
@@ -131,9 +116,10 @@ def refresh_stream(stream: DataFrame, out: str, checkpoint: str):
 
 
 def current_history(spark: SparkSession, out: str) -> DataFrame:
-    """The history after the last committed batch (empty before the first)."""
-    latest = _latest_history(spark, f"{out}/history", before=2**62)
-    return latest.select(*H.HISTORY_COLUMNS) if latest is not None else spark.createDataFrame([], HISTORY_SCHEMA)
+    """The history after all committed batches (empty before the first): each month's newest
+    block.  That is a maximum, so older or replayed captures change nothing and the batch
+    boundaries don't matter."""
+    return H.newest_slots(read_batches(spark, f"{out}/history", HISTORY_SCHEMA))
 
 
 # -- answers and scores ----------------------------------------------------------------

@@ -10,7 +10,7 @@ from tablewright.functions.text import format_currency
 from tablewright.operators import forms as V
 from tablewright.operators import learn as ML
 from tablewright.operators import stats as S
-from tablewright.plans import training
+from tablewright.plans import pricing, training
 
 
 def test_threshold_boundaries(spark):
@@ -164,3 +164,21 @@ def test_price_model_quality_on_the_hold_out(spark, data_dir):
     assert result.n_test == math.ceil(0.2 * n) and result.n_train == n - result.n_test
     spread = houses.agg(F.stddev("Price")).first()[0]
     assert result.mae <= result.rmse <= spread / 4
+
+
+def test_the_split_ignores_features(spark):
+    ids = spark.range(500).withColumnRenamed("id", "k")
+    parts = [{r.k: r.split for r in ML.exact_split(ids.withColumn("x", x), ["k", "x"], 0.2, 42).collect()} for x in (F.lit(1), F.rand(3))]
+    assert parts[0] == parts[1] and list(parts[0].values()).count("test") == 100
+
+
+def test_scores_worked_out_by_hand(spark, scratch):
+    # made-up model: 1 - 0.5 a + 2 b, and prices 1000 + 2 Size exactly
+    rows = spark.createDataFrame([(4.0, 0.5), (4.0, 0.6), (0.0, None)], "a double, b double")
+    found = ML.predict_class(rows, 1.0, [-0.5, 2.0], ["a", "b"]).collect()
+    assert [(r.score and round(r.score, 9), r.prediction) for r in found] == [(0.0, 0), (0.2, 1), (None, None)]
+    houses = spark.createDataFrame([(size, 1 + size % 3, size % 7, 1000.0 + 2 * size) for size in range(500, 3500, 50)], "Size long, Bedrooms long, Age long, Price double")
+    ML.save_model(ML.fit_regressor(houses, pricing.FEATURES, "Price"), f"{scratch}/model")
+    forms = spark.createDataFrame([(1, 1000, 2, 3, True), (2, 99, 2, 3, False)], "form_id long, Size long, Bedrooms long, Age long, valid boolean")
+    priced = {r.form_id: (r.prediction_label and round(r.prediction_label, 4), r.price_text) for r in pricing.score_checked(forms, ML.load_model(f"{scratch}/model")).collect()}
+    assert priced == {1: (3000.0, "$3,000.00"), 2: (None, None)}

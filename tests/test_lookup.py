@@ -1,5 +1,7 @@
 """Lookup semantics on small made-up ledgers, keys and service bodies."""
 
+import datetime as dt
+
 from helpers import rows_of
 from tablewright.operators import lookup as L
 from tablewright.sources.tables import SCHEMAS
@@ -72,3 +74,13 @@ def test_lookup_answers_every_request(spark):
     txns = _txns(spark, [(1, "TF", 10, "A", True, 1), (2, "TF", 12, None, True, 1)])
     got = {r.request_id: (r.invoice_number, r.found) for r in L.invoice_lookup(keys, L.first_invoice_per_order(L.open_invoices(txns))).collect()}
     assert got == {1: ("A", True), 2: ("", False), 3: ("", False), 4: ("", False), 5: ("A", True)}
+
+
+def test_decoded_numbers_keep_their_text(spark):
+    # made-up bodies
+    body = '[{"invoiceNumber": 1.50}, {"invoiceNumber": 1e3}, {"invoiceNumber": "a", "invoiceNumber": "z\\u00e9"}, {"invoiceNumber": true}, {"x": 1}, 7]'
+    bodies = [(1, 200, body), (2, 200, "[NaN]"), (3, 200, None), (4, 200, "{}"), (5, 500, "[1]"), (6, 200, "[" * 100_000)]
+    responses = spark.createDataFrame([(i, i, status, b, dt.datetime(2024, 1, 1)) for i, status, b in bodies], SCHEMAS["lookup_responses"])
+    got = [(r.position, r.has_field, r.invoice_number) for r in L.decode_lookup_responses(responses).orderBy("position").collect()]
+    assert got == [(0, True, "1.50"), (1, True, "1e3"), (2, True, "zé"), (3, True, None), (4, False, None), (5, False, None)]
+    assert {r.response_id: r.reason for r in L.undecodable_responses(responses).collect()} == {2: "bad_json", 3: "null_body", 4: "not_list", 6: "bad_json"}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from helpers import ranking_page, snapshots_df, ts
 from tablewright.operators import history as H
 from tablewright.operators import pages as P
+from tablewright.sources.tables import read_table
 
 # All sources, models and pages below are made up for the tests.
 SRC = "stats.example.net"
@@ -168,3 +169,35 @@ def test_refreshed_workbooks_read_like_re_read_sheets(spark, captures, scratch):
     newest = pages.filter(pages.source == SRC).first().ranking.snapshot_ts.strftime("%B")
     slots = records[(SRC, "data.json", 1)]
     assert slots[newest] and sum(v is not None for v in slots.values()) == 2
+
+
+def test_daily_tables_align_under_fixed_columns(spark):
+    # made-up daily tables of one source whose headers changed
+    def page(n, headers, *rows):
+        head = "".join(f"<th>{h}</th>" for h in headers)
+        body = "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) + "</tr>" for r in rows)
+        return (n, "a", "today", ts(n), ts(n), 200, f"<body><table></table><table></table><table><tr>{head}</tr>{body}</table></body>")
+    pages = [page(3, ["Model", "Year", "Day"], ["x", "7", "1"]), page(1, ["Model", "Day"], ["y", "2"], ["z"]), page(2, ["Model", "Model"], ["u"]),
+             page(4, ["Model", ""], ["u"]), page(5, [], ["p", "q"]), page(6, ["New"])]
+    parsed = P.parse_pages(snapshots_df(spark, pages))
+    columns = P.today_columns(parsed)
+    assert columns.first().columns == ["Model", "Day", "Year", "0", "1", "New"]
+    got = {(r.page_id, r.row_pos): r.cells for r in P.align_today_tables(parsed, columns).collect()}
+    none = [None] * 3
+    assert got == {(3, 1): ["x", "1", "7", *none], (1, 1): ["y", "2", None, *none], (1, 2): ["z", "", None, *none], (5, 1): [*none, "p", "q", None]}
+    assert {r.page_id for r in P.unclear_today_tables(parsed).collect()} == {2, 4}
+
+
+def test_aligned_cells_equal_the_extracted_ones(spark, data_dir):
+    from tablewright.plans import ranking
+
+    tables = f"{data_dir}/sf0.01"
+    cells, pages = {}, {}
+    for r in ranking.extract_today_rows(spark, tables).collect():
+        pages.setdefault(r.page_id, {})[r.col_pos] = r.header
+        cells.setdefault((r.page_id, r.row_pos), {})[r.header] = r.value
+    unclear = {p for p, names in pages.items() if "" in names.values() or len(set(names.values())) < len(names)}
+    columns = {r.source: r.columns for r in P.today_columns(P.parse_pages(read_table(spark, tables, "snapshots"), "today")).collect()}
+    got = {(r.page_id, r.row_pos): {c: v for c, v in zip(columns[r.source], r.cells, strict=True) if c in pages[r.page_id].values()}
+           for r in ranking.align_today_tables(spark, tables).collect()}
+    assert got == {k: v for k, v in cells.items() if k[0] not in unclear}

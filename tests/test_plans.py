@@ -1,5 +1,5 @@
 """Plan shape: filters and column pruning reach the scan, no Python in relational
-jobs, no cartesian products, and HTML never crosses a shuffle."""
+jobs, no cartesian products, and HTML crosses no shuffle but the one that deals it out."""
 
 import re
 

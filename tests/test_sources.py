@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.sources import sinks
 from tablewright.sources.sinks import export_json, publish
 from tablewright.sources.tables import SchemaMismatch, read_table
 
@@ -66,3 +67,16 @@ def test_publish_leaves_an_existing_target_untouched(spark, scratch):
     status = publish(spark, f"{scratch}/export", ("workbook", "export_name"), f"{scratch}/primary", f"{scratch}/mirror")
     assert {r.target: r.status for r in status.collect()} == {"primary": "failed", "mirror": "skipped"}
     assert open(f"{scratch}/primary/keep.txt").read() == "kept"
+
+
+def test_a_failing_file_leaves_the_others_alone(spark, scratch, monkeypatch):
+    # made-up exports; a folder stands where the second one's file would go
+    records = spark.createDataFrame([(w, "top20.json", 0, "{}") for w in ("w1", "w2")], "workbook string, export_name string, position int, record string")
+    export_json(records, f"{scratch}/export")
+    monkeypatch.setattr(sinks, "path_exists", lambda spark, path: False)
+    os.makedirs(f"{scratch}/primary")
+    with open(f"{scratch}/primary/workbook=w2", "w") as f:
+        f.write("in the way")
+    status = sinks.publish(spark, f"{scratch}/export", ("workbook", "export_name"), f"{scratch}/primary", f"{scratch}/mirror", attempts=2)
+    got = {(r.workbook, r.target): (r.status, r.attempts) for r in status.collect()}
+    assert got == {("w1", "primary"): ("ok", 1), ("w1", "mirror"): ("ok", 1), ("w2", "primary"): ("failed", 2), ("w2", "mirror"): ("skipped", 0)}
