@@ -19,12 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.stored import stored
+from tablewright.sources.sinks import open_folder
 
 RANGE_BYTES = 128 << 20  # payload in a range of ids, on average
 FILE_BYTES = 64 << 20  # a file ends with the record that takes it beyond this size
@@ -41,12 +42,6 @@ def sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def open_folder(path: str) -> tuple[FileSystem, str]:
-    """The file system of a path or URI and the path in it."""
-    scheme, _, rest = path.partition(":/")
-    return FileSystem.from_uri(f"file:///{rest.lstrip('/')}" if scheme == "file" else path)
-
-
 def record(kind: str, fields: list[tuple[str, object]], block: bytes) -> bytes:
     """One compressed record; fields with the value None are left out."""
     fields = [("WARC-Type", kind), *fields, ("WARC-Block-Digest", f"sha1:{sha1(block)}"), ("Content-Length", len(block))]
