@@ -135,7 +135,7 @@ class WordEncoder:
     _CONTROL = re.compile(r"[\x1c-\x1f]")
     _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
-    def __init__(self, tokenizer: str, remember: int = 64 << 20):
+    def __init__(self, tokenizer: str, remember: int = 224 << 20):
         from tokenizers import Tokenizer
 
         self.remember = remember
