@@ -120,13 +120,17 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[
 
 def fit_toxicity(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_rows: int = 20_000, min_rows: int = 3, prior: float = 20.0, min_z: float = 3.0,
+    max_rows: int = 20_000, min_rows: int = 3, prior: float = 20.0, min_z: float = 3.0, min_ratio: float = 4.0,
 ) -> ToxicityModel:
     """A model learned from the rows of ``labelled`` with label 0 or 1.
 
     At most ``max_rows`` rows are used, those with the smallest hash of their id.  Two
     thirds of them give the log-odds, the others fit the extreme-value law.  Without rows
     of both labels every text scores below one half.
+
+    A word counts if it raises the odds of the toxic label ``min_ratio`` times or more, and does
+    so beyond chance (``min_z``).  The more rows there are, the more common words pass the second
+    test with odds near one; they would add up over any long text.
     """
     known = labelled.filter(F.col(label_col).isin(0, 1))
     chosen = F.broadcast(known.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
@@ -162,7 +166,7 @@ def fit_toxicity(
     z = odds / F.sqrt(1 / toxic + 1 / clean)
     found = (
         counts.filter((F.col("feature") != "") & (F.col("clean") + F.col("toxic") >= min_rows) & (rate < 0.5))
-        .select("feature", odds.alias("odds"), z.alias("z")).filter(F.col("z") >= min_z)
+        .select("feature", odds.alias("odds"), z.alias("z")).filter((F.col("z") >= min_z) & (F.col("odds") >= math.log(min_ratio)))
         .orderBy(F.desc("z"), "feature").collect()
     )
     counts.unpersist()

@@ -227,3 +227,15 @@ def test_hashes_agree_across_slices():
     assert at.tolist() == [0, 2, 2, 4, 5] and one[0] == one[3] and one[1] == one[2] and len(set(one.tolist())) == 3
     assert word_hashes(pa.array(["zz", "b a"]).slice(1))[0].tolist() == one[2:4].tolist()
     assert zlib.crc32(one.tobytes()) == zlib.crc32(word_hashes(pa.array(["a b  b a", "ab"]))[0].tobytes())
+
+
+def test_common_words_dont_make_long_texts_toxic(spark):
+    # made-up labelled texts: "slur" marks the toxic ones, "and" is a little more frequent there
+    draw = random.Random(1)
+    def text(toxic):
+        words = ["and"] * 5 * (draw.random() < (0.6 if toxic else 0.4)) + [draw.choice(WORDS) for _ in range(30)]
+        return " ".join(words + ["slur"] * toxic)
+    rows = [(i, text(i % 10 == 0), int(i % 10 == 0)) for i in range(6000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    score = lambda text: model.score(*(lambda n, found: (n, [s for s, _, _ in found]))(*model.segments(text)))
+    assert score("and " * 2000) < 0.5 < score("mine and slur yours")
