@@ -24,6 +24,11 @@ def strip_text(col: Column | str) -> Column:
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WS, "")
 
 
+def without_spaces(col: Column | str) -> Column:
+    """Remove all Unicode whitespace, also between words."""
+    return F.regexp_replace(col, f"(?U){_WS}+", "")
+
+
 def month_name(ts: Column | str) -> Column:
     """Full English month name of a timestamp, without the year.
 

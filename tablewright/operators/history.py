@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import MONTHS, month_name, parse_units, year_month
-from tablewright.operators.pages import block_slots, top20_valid, valid_blocks
+from tablewright.functions.text import MONTHS, month_name, parse_units, without_spaces, year_month
+from tablewright.operators.pages import block_slots, daily_model_series, top20_valid, valid_blocks
 from tablewright.operators.scan import prior_max
 
 HISTORY_COLUMNS = ("source", "month", "slot", "Model", "Sales", "snapshot_ts", "page_id")
@@ -266,3 +266,56 @@ def source_outages(outcomes: DataFrame) -> DataFrame:
         *keys, F.col("first.page_id").alias("first_page_id"), F.col("first.snapshot_ts").alias("started_ts"),
         "last_failed_ts", "pages", "reasons", "recovered_ts",
     )
+
+
+def new_registrations(parsed: DataFrame) -> DataFrame:
+    """What each ranking page adds to the month-to-date figures before it: page_id, Model,
+    source, snapshot_ts, units, since_ts and new_units.
+
+    The figure before is the model's last one of the same source and month; without one the
+    month counts from its start.  Corrections downwards give negative numbers.  Pages of the
+    same moment count as one, that with the largest page_id, and a model listed twice has its
+    higher place.
+    """
+    pages = valid_blocks(parsed).groupBy("source", "snapshot_ts").agg(F.max(F.struct("page_id", "block")).alias("w"))
+    known = F.filter(
+        F.transform("w.block", lambda s: F.struct(s["slot"].alias("slot"), s["Model"].alias("Model"), parse_units(s["Sales"]).alias("units"))),
+        lambda s: s["Model"].isNotNull() & s["units"].isNotNull(),
+    )
+    once = F.filter("known", lambda s: ~F.exists("known", lambda o: (o["Model"] == s["Model"]) & (o["slot"] < s["slot"])))
+    rows = pages.select("source", "snapshot_ts", "w.page_id", known.alias("known")).select("source", "snapshot_ts", "page_id", F.inline(once))
+    month = F.trunc("snapshot_ts", "month").cast("timestamp_ntz")
+    before = Window.partitionBy("source", "Model", "month").orderBy("snapshot_ts")
+    return rows.withColumn("month", month).select(
+        "page_id", "Model", "source", "snapshot_ts", "units",
+        F.coalesce(F.lag("snapshot_ts").over(before), F.col("month")).alias("since_ts"),
+        (F.col("units") - F.coalesce(F.lag("units").over(before), F.lit(0))).alias("new_units"),
+    )
+
+
+def daily_counts_in_ranking(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_model_series` with the model's place in the month's ranking as
+    it stood then: source, day, position, Model, units, ranking_page_id, slot, ranked_model and
+    month_units.
+
+    The ranking is that of the latest valid page of the same month up to the daily page.  Names
+    match without regard to spaces, since daily pages leave some out; of several matches the
+    highest place counts.  ``parsed`` should be a stored table, as it is read several times.
+    """
+    daily = daily_model_series(parsed)
+    blocks = valid_blocks(parsed).select("source", "snapshot_ts", "page_id", "block").dropDuplicates(["page_id"])
+    shown = parsed.join(daily.select("page_id").distinct(), "page_id", "left_semi").select("source", "snapshot_ts", "page_id").distinct()
+    # rankings come before daily pages of the same moment
+    events = blocks.select("source", "snapshot_ts", "page_id", F.lit(0).alias("kind")).unionByName(shown.withColumn("kind", F.lit(1)))
+    ranking = F.when(F.col("kind") == 0, F.struct("snapshot_ts", "page_id"))
+    seen = prior_max(events.withColumn("month", year_month("snapshot_ts")), ["source", "month"], ["snapshot_ts", "kind", "page_id"], ranking, "latest")
+    seen = seen.filter("kind = 1").select("page_id", F.col("latest.page_id").alias("ranking_page_id"))
+    name = without_spaces("Model")
+    listed = blocks.select(
+        F.col("page_id").alias("ranking_page_id"), F.posexplode("block").alias("_", "s")
+    ).select("ranking_page_id", without_spaces("s.Model").alias("name"), F.struct("s.slot", "s.Model", "s.Sales").alias("s"))
+    places = listed.filter("name IS NOT NULL").groupBy("ranking_page_id", "name").agg(F.min("s").alias("s"))
+    return daily.join(seen, "page_id", "left").withColumn("name", name).join(places, ["ranking_page_id", "name"], "left").select(
+        "source", "day", "position", "Model", "units", "ranking_page_id", "s.slot", F.col("s.Model").alias("ranked_model"),
+        parse_units("s.Sales").alias("month_units"),
+    )

@@ -18,8 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,6 +137,51 @@ def fit_regressor(train: DataFrame, features: Sequence[str], label: str) -> Pipe
     return Pipeline(stages=[assembler, lin]).fit(data)
 
 
+def regressors(features: Sequence[str], label: str) -> dict[str, Pipeline]:
+    """Kinds of regression model by name: 'mean' (a tree without a branch), 'linear',
+    'quadratic' (squares and products of the features too) and 'tree'."""
+    gather = VectorAssembler(inputCols=list(features), outputCol="features")
+    squares = PolynomialExpansion(degree=2, inputCol="features", outputCol="expanded")
+    linear = lambda column: LinearRegression(featuresCol=column, labelCol=label, solver="normal", regParam=0.0)
+    tree = lambda depth: DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=depth, minInstancesPerNode=5, seed=42)
+    return {
+        "linear": Pipeline(stages=[gather, linear("features")]), "mean": Pipeline(stages=[gather, tree(0)]),
+        "quadratic": Pipeline(stages=[gather, squares, linear("expanded")]), "tree": Pipeline(stages=[gather, tree(8)]),
+    }
+
+
+def cross_validate(rows: DataFrame, kinds: dict[str, Pipeline], key: str, label: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """model, n, rmse, mae, r2 and chosen for each of ``kinds``, over predictions of all ``rows``.
+
+    The rows fall into seeded folds by their ``key``, and each is predicted by models fitted on
+    the other folds.  ``chosen`` marks the smallest rmse, of equal ones the first name.  The
+    folds are read many times, so ``rows`` should be a stored table.
+    """
+    rows = rows.withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds)))
+    present = [r[0] for r in rows.select("_fold").distinct().sort("_fold").collect()]
+    if len(present) < 2:
+        raise ValueError("too few rows for a fold to learn from")
+    predicted = None
+    for fold in present:
+        train, part = rows.filter(F.col("_fold") != fold), rows.filter(F.col("_fold") == fold).select(key, label, "_fold", *_inputs(kinds))
+        for name, kind in kinds.items():
+            part = kind.fit(train).transform(part).select(*part.columns, F.col("prediction").alias(f"_{name}"))
+        predicted = part if predicted is None else predicted.unionByName(part)
+    error = lambda name: F.col(f"_{name}") - F.col(label)
+    spread = F.var_pop(label)
+    scores = [F.struct(
+        F.lit(name).alias("model"), F.count("*").alias("n"), F.sqrt(F.avg(error(name) ** 2)).alias("rmse"), F.avg(F.abs(error(name))).alias("mae"),
+        F.when(spread > 0, 1 - F.avg(error(name) ** 2) / spread).alias("r2"),
+    ) for name in kinds]
+    best = lambda s: F.struct(s["rmse"], s["model"])
+    table = predicted.agg(F.array(*scores).alias("s")).withColumn("best", F.array_min(F.transform("s", best)))
+    return table.select("best", F.inline("s")).select("model", "n", "rmse", "mae", "r2", (F.col("model") == F.col("best.model")).alias("chosen"))
+
+
+def _inputs(kinds: dict[str, Pipeline]) -> list[str]:
+    return sorted({c for kind in kinds.values() for c in kind.getStages()[0].getInputCols()})
+
+
 def coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
     """(term, coefficient) pairs: the intercept, then each feature in order."""
     last = model.stages[-1]

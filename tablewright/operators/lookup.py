@@ -276,3 +276,39 @@ def txn_quality_report(txns: DataFrame) -> DataFrame:
         F.sum("_null_unmatched").cast("bigint").alias("null_unmatched"),
         F.coalesce(F.sum("_open"), F.lit(0)).cast("bigint").alias("open"),
     )
+
+
+def compare_answer_lists(responses: DataFrame, keys: DataFrame, open_rows: DataFrame) -> DataFrame:
+    """Every decoded answer list against the open invoices of its order: response_id,
+    request_id, order_number, n_answered, n_open, only_answered, only_open and result ('same',
+    'reordered' or 'different').
+
+    Equal entries pair up one to one wherever they stand, and null is an entry.  Pairs are
+    counted per distinct entry, so a busy order isn't listed once for each answer.  The order
+    of entries is compared only where an answer is as long as the list, so no list is
+    gathered that is longer than a stored answer.
+    """
+    values = F.transform("elements", lambda e: e["invoice_number"])
+    answers = decode_bodies(responses).filter("elements IS NOT NULL").select("response_id", "request_id", values.alias("answered"))
+    open_rows = open_rows.filter("order_number IS NOT NULL")
+    sizes = open_rows.groupBy("order_number").agg(F.count("*").alias("n_open"))
+    asked = (
+        answers.join(keys.select("request_id", "order_number"), "request_id", "left").join(sizes, "order_number", "left")
+        .withColumn("n_answered", F.size("answered").cast("bigint")).withColumn("n_open", F.coalesce("n_open", F.lit(0)))
+    )
+    entries = asked.filter("n_open > 0").select("response_id", "order_number", F.explode("answered").alias("entry"))
+    entries = entries.groupBy("response_id", "order_number", "entry").agg(F.count("*").alias("there"))
+    listed = open_rows.groupBy(F.col("order_number").alias("order"), "invoice_number").agg(F.count("*").alias("here"))
+    same_entry = (F.col("order_number") == F.col("order")) & F.col("entry").eqNullSafe(F.col("invoice_number"))
+    paired = entries.join(listed, same_entry).groupBy("response_id").agg(F.sum(F.least("there", "here")).alias("paired"))
+
+    as_long = asked.filter("n_answered = n_open").select("order_number").distinct()
+    lists = open_rows.join(as_long, "order_number", "left_semi").groupBy("order_number").agg(
+        F.transform(F.array_sort(F.collect_list(_lookup_order())), lambda r: r["invoice_number"]).alias("opened")
+    )
+    left = F.col("n_answered") + F.col("n_open") - 2 * F.col("paired")
+    result = F.when(left > 0, "different").when((F.col("n_open") == 0) | (F.col("answered") == F.col("opened")), "same").otherwise("reordered")
+    return asked.join(paired, "response_id", "left").join(lists, "order_number", "left").withColumn("paired", F.coalesce("paired", F.lit(0))).select(
+        "response_id", "request_id", "order_number", "n_answered", "n_open", (F.col("n_answered") - F.col("paired")).alias("only_answered"),
+        (F.col("n_open") - F.col("paired")).alias("only_open"), result.alias("result"),
+    )

@@ -70,6 +70,12 @@ def reconcile_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFram
     return L.reconcile_lookup_responses(answers, computed)
 
 
+def compare_answer_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored service answers against the open invoices of their orders, entry by entry."""
+    responses = read_table(spark, tables_dir, "lookup_responses")
+    return L.compare_answer_lists(responses, _keys(spark, tables_dir), _open(spark, tables_dir))
+
+
 def orders_without_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with transactions but no open TF invoice, so their lookup is empty."""
     return L.orders_without_invoice(read_table(spark, tables_dir, "customer_txns"))
@@ -193,3 +199,21 @@ SELECT response_id, request_id, CAST(position AS INTEGER) AS position,
             END AS invoice_number
 FROM p
 """
+
+# 'v' before each text keeps a null apart from a text
+COMPARE_ANSWER_LISTS_SQL = f"""
+WITH d AS ({DECODE_LOOKUP_RESPONSES_SQL}), k AS ({CLEAN_LOOKUP_KEYS_SQL}), o AS ({OPEN_INVOICES_SQL}),
+r AS (SELECT response_id, request_id FROM lookup_responses
+      WHERE status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'),
+a AS (SELECT response_id, list(coalesce('v' || invoice_number, '') ORDER BY position) AS x FROM d GROUP BY response_id),
+q AS (SELECT order_number, list(coalesce('v' || invoice_number, '') ORDER BY line_seq, invoice_number NULLS FIRST, txn_id) AS y
+      FROM o WHERE order_number IS NOT NULL GROUP BY order_number),
+b AS (SELECT r.response_id, r.request_id, k.order_number, coalesce(a.x, []) AS x, coalesce(q.y, []) AS y
+      FROM r LEFT JOIN a USING (response_id) LEFT JOIN k ON k.request_id = r.request_id LEFT JOIN q ON q.order_number = k.order_number),
+p AS (SELECT *, CAST(coalesce(list_sum(list_transform(list_distinct(x), lambda e:
+          least(len(list_filter(x, lambda f: f = e)), len(list_filter(y, lambda f: f = e))))), 0) AS BIGINT) AS paired FROM b)
+SELECT response_id, request_id, order_number, len(x) AS n_answered, len(y) AS n_open, len(x) - paired AS only_answered,
+       len(y) - paired AS only_open,
+       CASE WHEN x = y THEN 'same' WHEN len(x) = paired AND len(y) = paired THEN 'reordered' ELSE 'different' END AS result
+FROM p
+"""

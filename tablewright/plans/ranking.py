@@ -171,6 +171,16 @@ def daily_model_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.daily_model_series(_parsed(spark, tables_dir, "today", collapse=False))
 
 
+def daily_counts_in_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily counts per model next to its place in the month's ranking of that time."""
+    return H.daily_counts_in_ranking(write_table(_parsed(spark, tables_dir), f"{new_run_dir(spark, 'daily_places')}/parsed"))
+
+
+def new_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New registrations of each model between one ranking page and the next."""
+    return H.new_registrations(_rankings(spark, tables_dir))
+
+
 def source_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which a source's captures yielded nothing, and when it recovered."""
     outcomes = _parsed(spark, tables_dir).select("page_id", "source", "page_type", "snapshot_ts", P.reject_reason().alias("reason"))

@@ -1,6 +1,7 @@
 """Rankings over months, years and days, and outages, on made-up captures."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pandas as pd
@@ -72,3 +73,38 @@ def test_outages_equal_a_walk_over_the_captures(spark, data_dir, folder):
            for r in ranking.source_outages(spark, tables).collect()}
     assert got == {k: [*v[:5], sorted(v[5]), v[6]] for k, v in expected.items()}
     assert sum(v[4] for v in got.values()) == len(reasons)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_registrations_and_daily_places_equal_a_walk_over_the_pages(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    captures = pd.read_parquet(f"{tables}/snapshots.parquet", columns=["page_id", "source", "snapshot_ts"]).drop_duplicates("page_id")
+    page = {r.page_id: (r.source, r.snapshot_ts) for r in captures.itertuples()}
+    number = lambda text: int(t) if text is not None and (t := re.sub(r"[\s,]", "", text)).isascii() and t.isdigit() else None
+    blocks = defaultdict(dict)
+    for r in ranking.current_month_block(spark, tables).collect():
+        blocks[r.page_id][r.slot] = (r.Model, number(r.Sales))
+
+    newest = {page[i]: i for i in sorted(blocks)}
+    last, expected = {}, {}
+    for (source, at), i in sorted(newest.items()):
+        for slot, (model, units) in sorted(blocks[i].items()):
+            if model is None or units is None or (i, model) in expected:
+                continue
+            since, before = last.get((source, model, at.year, at.month), (dt.datetime(at.year, at.month, 1), 0))
+            expected[i, model] = (source, at, units, since, units - before)
+            last[source, model, at.year, at.month] = (at, units)
+    got = ranking.new_registrations(spark, tables).collect()
+    assert {(r.page_id, r.Model): tuple(r[2:]) for r in got} == expected and len(got) == len(expected)
+
+    places = {(r.source, r.day, r.position): r for r in ranking.daily_counts_in_ranking(spark, tables).collect()}
+    daily = ranking.daily_model_series(spark, tables).collect()
+    assert len(places) == len(daily) > 0
+    bare = lambda text: "".join(text.split())
+    for r in daily:
+        at = page[r.page_id][1]
+        seen = [(t, i) for i in blocks for s, t in [page[i]] if s == r.source and t <= at and (t.year, t.month) == (at.year, at.month)]
+        i = max(seen)[1] if seen else None
+        match = next(((s, m, u) for s, (m, u) in sorted(blocks.get(i, {}).items()) if m is not None and bare(m) == bare(r.Model)), (None,) * 3)
+        found = places[r.source, r.day, r.position]
+        assert tuple(found[3:]) == (r.Model, r.units, i, *match)
