@@ -83,10 +83,10 @@ def fit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_price(spark, tables_dir)[0]
 
 
-def choose_price_model(spark: SparkSession, tables_dir: str, run: str) -> tuple[DataFrame, str]:
+def choose_price_model(houses: DataFrame, run: str) -> tuple[DataFrame, str]:
     """Cross-validate all kinds of price model, then fit the best on all records and save it.
     Returns the comparison and the path of the model."""
-    rows = write_table(training_rows(read_table(spark, tables_dir, "houses")), f"{run}/records")
+    rows = write_table(training_rows(houses), f"{run}/records")
     kinds = ML.regressors(FEATURES, "Price")
     compared = write_table(ML.cross_validate(rows, kinds, "house_id", "Price"), f"{run}/comparison")
     best = compared.filter("chosen").first().model
@@ -96,7 +96,7 @@ def choose_price_model(spark: SparkSession, tables_dir: str, run: str) -> tuple[
 
 def select_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each kind of price model predicts houses it hasn't seen; the best one is saved."""
-    return choose_price_model(spark, tables_dir, new_run_dir(spark, "price_choice"))[0]
+    return choose_price_model(read_table(spark, tables_dir, "houses"), new_run_dir(spark, "price_choice"))[0]
 
 
 def score_checked(checked: DataFrame, model) -> DataFrame:

@@ -188,8 +188,7 @@ def test_the_best_price_model_is_chosen_and_saved(spark, scratch):
     # made-up houses whose price depends on a product of features
     rows = [(i, 500 + i * 37 % 3000 // 50 * 50, 1 + i % 5, i * 7 % 31) for i in range(400)]
     houses = spark.createDataFrame([(*r, float(r[1] * r[2])) for r in rows], "house_id long, Size long, Bedrooms long, Age long, Price double")
-    houses.unionByName(houses.limit(9)).write.parquet(f"{scratch}/houses.parquet")
-    compared, path = pricing.choose_price_model(spark, scratch, f"{scratch}/run")
+    compared, path = pricing.choose_price_model(houses.unionByName(houses.limit(9)), f"{scratch}/run")
     got = {r.model: r for r in compared.collect()}
     assert [name for name, r in got.items() if r.chosen] == ["quadratic"] and {r.n for r in got.values()} == {400}
     assert got["quadratic"].r2 > 0.999 > got["linear"].r2 and got["mean"].r2 < 0
