@@ -3,8 +3,10 @@ are made up for the tests or copied from the small tables."""
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablewright.plans import workbooks
 from tablewright.sources.sinks import export_json
 
 
@@ -18,3 +20,15 @@ def made_up_exports(spark, n):
 def test_an_export_has_one_file_for_each_small_folder(spark, scratch):
     export_json(made_up_exports(spark, 20), f"{scratch}/export")
     assert len(glob.glob(f"{scratch}/export/*/*/part-*")) == 20
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [
+    workbooks.history_from_archives,
+])
+def test_stored_tables_are_not_broadcast_by_the_size_of_their_files(spark, small, job):
+    text = plan(job(spark, small))
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
