@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import workbooks
-from tablewright.sources.sinks import export_json
+from tablewright.sources.sinks import export_json, publish
 
 
 def made_up_exports(spark, n):
@@ -32,3 +32,10 @@ def plan(df) -> str:
 def test_stored_tables_are_not_broadcast_by_the_size_of_their_files(spark, small, job):
     text = plan(job(spark, small))
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_exports_are_copied_by_several_tasks(spark, scratch):
+    export_json(made_up_exports(spark, 20), f"{scratch}/export")
+    outcome = publish(spark, f"{scratch}/export", ("workbook", "export_name"), f"{scratch}/primary", f"{scratch}/mirror")
+    assert outcome.filter("status = 'ok'").count() == 40
+    assert len(outcome.inputFiles()) > 1
