@@ -27,7 +27,7 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    workbooks.history_from_archives,
+    workbooks.history_from_archives, workbooks.seed_history_from_workbooks,
 ])
 def test_stored_tables_are_not_broadcast_by_the_size_of_their_files(spark, small, job):
     text = plan(job(spark, small))
