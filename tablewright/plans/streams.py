@@ -14,7 +14,7 @@ from tablewright.operators import lookup as L
 from tablewright.plans import pricing, training
 from tablewright.session import new_run_dir
 from tablewright.sources.sinks import committed, write_table
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, too_large_to_broadcast
 from tablewright.streaming import jobs as S
 
 SNAPSHOT_COLUMNS = ["page_id", "source", "page_type", "url", "snapshot_ts", "ingested_ts", "status", "html"]
@@ -44,7 +44,7 @@ def lookup_requests_stream(spark: SparkSession, tables_dir: str, run: str | None
         f"{run}/first_invoices",
     )
     stream = S.read_stream(spark, tables_dir, "lookup_requests")
-    S.run_until_done(S.lookup_requests_stream(stream, firsts, f"{run}/out", f"{run}/checkpoint"))
+    S.run_until_done(S.lookup_requests_stream(stream, too_large_to_broadcast(firsts), f"{run}/out", f"{run}/checkpoint"))
     return S.read_batches(
         spark, f"{run}/out/answers", "request_id bigint, order_number bigint, invoice_number string, found boolean"
     )

@@ -36,13 +36,18 @@ HISTORY_SCHEMA = (
 )
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Each batch loads and saves the whole de-duplication state and may read a lookup table, so
+# batches are bounded by their size: their number must not grow with the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A file stream of stored table ``name`` (a file or a folder of part files) with
-    its declared schema; files are taken oldest first."""
+    its declared schema; files are taken oldest first, up to ``bytes_per_batch`` at a time."""
     root = tables_dir.rstrip("/")
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("basePath", root)
         .parquet(f"{root}/{name}.parque[t]")
     )

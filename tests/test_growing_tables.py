@@ -6,7 +6,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.plans import workbooks
+from tablewright.plans import streams, workbooks
 from tablewright.sources.sinks import export_json, publish
 
 
@@ -39,3 +39,13 @@ def test_exports_are_copied_by_several_tasks(spark, scratch):
     outcome = publish(spark, f"{scratch}/export", ("workbook", "export_name"), f"{scratch}/primary", f"{scratch}/mirror")
     assert outcome.filter("status = 'ok'").count() == 40
     assert len(outcome.inputFiles()) > 1
+
+
+@pytest.mark.parametrize(("job", "tables"), [
+    (streams.lookup_requests_stream, ["lookup_requests", "customer_txns"]),
+])
+def test_small_files_arrive_in_one_batch(spark, small, scratch, job, tables):
+    for name in tables:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert job(spark, scratch, f"{scratch}/run").count() > 0
+    assert len(glob.glob(f"{scratch}/run/checkpoint/commits/[0-9]*")) == 1
