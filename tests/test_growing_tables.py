@@ -44,6 +44,7 @@ def test_exports_are_copied_by_several_tasks(spark, scratch):
 @pytest.mark.parametrize(("job", "tables"), [
     (streams.lookup_requests_stream, ["lookup_requests", "customer_txns"]),
     (streams.snapshot_ingest_stream, ["snapshots"]),
+    (streams.score_house_forms_stream, ["house_forms", "houses"]),
 ])
 def test_small_files_arrive_in_one_batch(spark, small, scratch, job, tables):
     for name in tables:
