@@ -45,6 +45,7 @@ def test_exports_are_copied_by_several_tasks(spark, scratch):
     (streams.lookup_requests_stream, ["lookup_requests", "customer_txns"]),
     (streams.snapshot_ingest_stream, ["snapshots"]),
     (streams.score_house_forms_stream, ["house_forms", "houses"]),
+    (streams.score_student_forms_stream, ["student_forms", "students"]),
 ])
 def test_small_files_arrive_in_one_batch(spark, small, scratch, job, tables):
     for name in tables:
