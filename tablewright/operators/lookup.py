@@ -305,7 +305,7 @@ def compare_answer_lists(responses: DataFrame, keys: DataFrame, open_rows: DataF
     as_long = asked.filter("n_answered = n_open").select("order_number").distinct()
     lists = open_rows.join(as_long, "order_number", "left_semi").groupBy("order_number").agg(
         F.transform(F.array_sort(F.collect_list(_lookup_order())), lambda r: r["invoice_number"]).alias("opened")
-    )
+    ).hint("merge")  # no broadcast: the size of compressed files says little about the lists
     left = F.col("n_answered") + F.col("n_open") - 2 * F.col("paired")
     result = F.when(left > 0, "different").when((F.col("n_open") == 0) | (F.col("answered") == F.col("opened")), "same").otherwise("reordered")
     return asked.join(paired, "response_id", "left").join(lists, "order_number", "left").withColumn("paired", F.coalesce("paired", F.lit(0))).select(

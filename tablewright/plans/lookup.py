@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators import lookup as L
 from tablewright.session import new_run_dir
 from tablewright.sources.sinks import write_table
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, too_large_to_broadcast
 
 
 def _open(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.open_invoices(read_table(spark, tables_dir, "customer_txns"))
+    return L.open_invoices(too_large_to_broadcast(read_table(spark, tables_dir, "customer_txns")))
 
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.clean_lookup_keys(read_table(spark, tables_dir, "lookup_requests"))
+    return L.clean_lookup_keys(too_large_to_broadcast(read_table(spark, tables_dir, "lookup_requests")))
 
 
 def clean_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

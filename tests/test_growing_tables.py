@@ -6,7 +6,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.plans import streams, workbooks
+from tablewright.plans import lookup, streams, workbooks
 from tablewright.sources.sinks import export_json, publish
 
 
@@ -27,7 +27,7 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    workbooks.history_from_archives, workbooks.seed_history_from_workbooks,
+    workbooks.history_from_archives, workbooks.seed_history_from_workbooks, lookup.compare_answer_lists,
 ])
 def test_stored_tables_are_not_broadcast_by_the_size_of_their_files(spark, small, job):
     text = plan(job(spark, small))
