@@ -297,7 +297,9 @@ def workbook_copy_changes(cells: DataFrame) -> DataFrame:
         F.struct(F.col("workbook"), F.col("before").alias("previous_workbook"), F.lit(None).cast("string").alias("old_value"), F.col("value").alias("new_value")),
         F.struct(F.col("after").alias("workbook"), F.col("workbook").alias("previous_workbook"), F.col("value").alias("old_value"), F.lit(None).cast("string").alias("new_value")),
     )))
-    compared = sides.filter("workbook IS NOT NULL AND previous_workbook IS NOT NULL").groupBy("workbook", "sheet", "row", "col", "previous_workbook").agg(
+    # dealt out first: texts are aggregated by sorting, and one compressed file may hold all cells
+    sides = sides.filter("workbook IS NOT NULL AND previous_workbook IS NOT NULL").repartition("workbook", "sheet", "row", "col")
+    compared = sides.groupBy("workbook", "sheet", "row", "col", "previous_workbook").agg(
         F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value")
     )
     return compared.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -52,3 +52,8 @@ def test_small_files_arrive_in_one_batch(spark, small, scratch, job, tables):
         spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     assert job(spark, scratch, f"{scratch}/run").count() > 0
     assert len(glob.glob(f"{scratch}/run/checkpoint/commits/[0-9]*")) == 1
+
+
+def test_cells_of_copies_are_dealt_out_before_they_are_sorted(spark, small):
+    text = plan(workbooks.workbook_copy_changes(spark, small))
+    assert "REPARTITION_BY_COL" in text[text.rindex("SortAggregate") :]
