@@ -46,6 +46,7 @@ def test_exports_are_copied_by_several_tasks(spark, scratch):
     (streams.snapshot_ingest_stream, ["snapshots"]),
     (streams.score_house_forms_stream, ["house_forms", "houses"]),
     (streams.score_student_forms_stream, ["student_forms", "students"]),
+    (streams.refresh_stream, ["snapshots"]),
 ])
 def test_small_files_arrive_in_one_batch(spark, small, scratch, job, tables):
     for name in tables:
