@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import lookup, streams, workbooks
+from tablewright.sources import sinks
 from tablewright.sources.sinks import export_json, publish
 
 
@@ -58,3 +59,12 @@ def test_small_files_arrive_in_one_batch(spark, small, scratch, job, tables):
 def test_cells_of_copies_are_dealt_out_before_they_are_sorted(spark, small):
     text = plan(workbooks.workbook_copy_changes(spark, small))
     assert "REPARTITION_BY_COL" in text[text.rindex("SortAggregate") :]
+
+
+def test_written_sheets_are_not_listed_again(spark, scratch, monkeypatch):
+    listed, read = [], sinks.read_committed
+    monkeypatch.setattr(sinks, "read_committed", lambda df, path: listed.append(path) or read(df, path))
+    cells = spark.createDataFrame([("w", "s", r, 1, str(r), "n") for r in (1, 2)], "workbook string, sheet string, row int, col int, value string, kind string")
+    workbooks.write_sheets(cells, f"{scratch}/sheets")
+    assert workbooks.read_sheet(spark, f"{scratch}/sheets", "w", "s").collect() == [(2,)]
+    assert not [path for path in listed if "/tables/" in path]
