@@ -13,7 +13,7 @@ from tablewright.sources.sinks import export_json, publish
 
 def made_up_exports(spark, n):
     return spark.range(n * 10).repartition(16).select(
-        F.concat(F.lit("book"), (F.col("id") % n).cast("string")).alias("workbook"), F.lit("data.json").alias("export_name"),
+        F.concat(F.lit("state/book"), (F.col("id") % n).cast("string")).alias("workbook"), F.lit("data.json").alias("export_name"),
         F.col("id").cast("int").alias("position"), F.lit("{}").alias("record"),
     )
 
