@@ -2,7 +2,9 @@
 
 # Every document below is made up for the tests.
 
-from tablewright.functions.markup import scan_page
+import pytest
+
+from tablewright.functions.markup import RANKING_CONTAINER, _PageScan, scan_page
 
 
 def test_outer_and_each_text_modes():
@@ -61,3 +63,24 @@ def test_nested_tables_count_in_document_order():
 def test_fewer_than_three_tables():
     found = scan_page("<body><table></table><table></table></body>")
     assert found["n_tables"] == 2 and found["third_headers"] is None and found["third_rows"] is None
+
+
+def test_plain_markup_is_not_left_to_the_slow_parser(monkeypatch):
+    fed, feed = [], _PageScan.feed
+    monkeypatch.setattr(_PageScan, "feed", lambda scan, text: fed.append(text) or feed(scan, text))
+    rows = '<tr><td class="v"> A&amp;B </td><!-- note --><td>1</td></tr>' * 50
+    page = f'<!DOCTYPE html><title>t</title><body><div class="row justify-content-center"><table>{rows}</table></div></body>'
+    assert scan_page(page)["container_rows"] == [["A&B", "1"]] * 50
+    assert "".join(fed) == "<!DOCTYPE html><title>t</title>"
+
+
+@pytest.mark.parametrize("odd", [
+    "a < b <b> c </b>", "<script>'</td>'</script>x", "<SCRIPT><td></SCRIPT>", "<script><td>", "<title><td></title>", "<!-- a-b > -->", "<!--<td>",
+    "<br/>1<td/>2", "<a title='>'>x</a>", '<a title="</td>">x</a>', "&lt;&ampx<b>&#32</b>&", "<1>", "</ td>", "<textarea><td></textarea>", "<![CDATA[ <td> ]]>",
+])
+def test_unusual_markup_is_read_as_the_parser_reads_it(monkeypatch, odd):
+    tables = f"<table><tr><th>h{odd}</th></tr><tr><td>1{odd}</td><td>2</td></tr></table>" * 3
+    page = f'<body><div class="row justify-content-center">{tables}</div></body>'
+    found = scan_page(page, RANKING_CONTAINER)
+    monkeypatch.setattr(_PageScan, "read", lambda scan, text: (scan.feed(text), scan.close()))
+    assert found == scan_page(page, RANKING_CONTAINER)
